@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions import DateLike, decimal_lit, within
+from stayspark.functions.numbering import number_rows
 from stayspark.schema import TOTAL
 from stayspark.tables import Tables
 
@@ -66,34 +67,14 @@ def average_booking_amount(t: Tables, start: DateLike = dt.date(2025, 6, 1), end
 def number_bookings(t: Tables) -> DataFrame:
     """Number every booking 1..n by check-in, then check-out, then id; NULL dates last.
 
-    A single global window would pull the whole table into one task. Instead the
-    rows are range-partitioned on the full sort key (the id makes it unique, so a
-    hot check-in day is split across partitions), each partition is sorted, and a
-    row's number is its position in its partition plus the sizes of all earlier
-    partitions. The per-partition size table has one row per partition, so
-    broadcasting it is bounded by the partition count, not by the data.
+    A single global window would pull the whole table into one task, so the
+    numbering is distributed (see ``number_rows``); the id ends the sort key,
+    which lets a busy check-in day spread over several partitions.
     """
     order = [F.col("datecheckin").asc_nulls_last(), F.col("datecheckout").asc_nulls_last(),
              F.col("bookingid").asc()]
-    ranked = (
-        t.bookings.select("bookingid", "datecheckin", "datecheckout", "amount")
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    offsets = sizes.select(
-        "_part", "_first",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    )
-    return (
-        ranked.join(F.broadcast(offsets), "_part")
-        .select(
-            "bookingid", "datecheckin", "datecheckout", "amount",
-            (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") - F.col("_first") + 1).cast("int").alias("row_num"),
-        )
-    )
+    b = t.bookings.select("bookingid", "datecheckin", "datecheckout", "amount")
+    return number_rows(b, order).withColumn("row_num", F.col("row_num").cast("int"))
 
 
 def hotel_room_types(t: Tables, sep: str = ", ") -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 
 from compare import assert_same
-from stayspark.operators import lookups, reports, views
+from stayspark.operators import changes, lookups, pricing, quality, reports, views
+from stayspark.plans import repricing
 from stayspark.tables import Tables
 
 CASES = {
@@ -41,6 +42,30 @@ CASES = {
     "booking_info": (views.booking_info, views.BOOKING_INFO_SQL),
     "booking_info_extended": (views.booking_info_extended, views.BOOKING_INFO_EXTENDED_SQL),
     "client_booking_history": (views.client_booking_history, views.CLIENT_BOOKING_HISTORY_SQL),
+    "service_charges": (pricing.service_charges, pricing.SERVICE_CHARGES_SQL),
+    "loyalty_tiers": (pricing.loyalty_tiers, pricing.LOYALTY_TIERS_SQL),
+    "quote_bookings": (pricing.quote_bookings, pricing.QUOTE_BOOKINGS_SQL),
+    "reprice_bookings": (pricing.reprice_bookings, pricing.REPRICE_BOOKINGS_SQL),
+    "apply_seasonal_discount": (pricing.apply_seasonal_discount, pricing.APPLY_SEASONAL_DISCOUNT_SQL),
+    "base_booking_total": (pricing.base_booking_total, pricing.BASE_BOOKING_TOTAL_SQL),
+    "room_type_and_price": (pricing.room_type_and_price, pricing.ROOM_TYPE_AND_PRICE_SQL),
+    "guest_bookings": (pricing.guest_bookings, pricing.GUEST_BOOKINGS_SQL),
+    "guest_loyalty_report": (pricing.guest_loyalty_report, pricing.GUEST_LOYALTY_REPORT_SQL),
+    "repriced_hotel_revenue": (repricing.repriced_hotel_revenue, pricing.REPRICED_HOTEL_REVENUE_SQL),
+    "check_not_null": (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    "check_domains": (quality.check_domains, quality.CHECK_DOMAINS_SQL),
+    "check_ranges": (quality.check_ranges, quality.CHECK_RANGES_SQL),
+    "check_adult": (quality.check_adult, quality.CHECK_ADULT_SQL),
+    "check_unique": (quality.check_unique, quality.CHECK_UNIQUE_SQL),
+    "check_foreign_keys": (quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
+    "validate_hotel_tables": (quality.validate_hotel_tables, quality.VALIDATE_HOTEL_TABLES_SQL),
+    "assign_ids": (changes.assign_ids, changes.ASSIGN_IDS_SQL),
+    "admit_bookings": (changes.admit_bookings, changes.ADMIT_BOOKINGS_SQL),
+    "update_booking_status": (changes.update_booking_status, changes.UPDATE_BOOKING_STATUS_SQL),
+    "update_room_prices": (changes.update_room_prices, changes.UPDATE_ROOM_PRICES_SQL),
+    "delete_guests": (changes.delete_guests, changes.DELETE_GUESTS_SQL),
+    "conform_types": (changes.conform_types, changes.CONFORM_TYPES_SQL),
+    "derive_nights": (lambda t: changes.derive_nights(t.booking), changes.DERIVE_NIGHTS_SQL),
 }
 
 
