@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayspark.operators import lookups, reports, views
+from stayspark.operators import changes, lookups, pricing, quality, reports, views
+from stayspark.plans import publish, repricing
+from stayspark.session import new_run_dir
+from stayspark.streaming import feed as streams
 from stayspark.tables import Tables
 
 
@@ -152,3 +155,150 @@ def booking_info_extended(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_booking_history(spark: SparkSession, folder: str) -> DataFrame:
     return views.client_booking_history(_t(spark, folder))
+
+
+# Pricing
+def service_charges(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.service_charges(_t(spark, folder))
+
+
+def loyalty_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.loyalty_tiers(_t(spark, folder))
+
+
+def quote_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.quote_bookings(_t(spark, folder))
+
+
+def base_booking_total(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.base_booking_total(_t(spark, folder))
+
+
+def room_type_and_price(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.room_type_and_price(_t(spark, folder))
+
+
+def guest_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.guest_bookings(_t(spark, folder))
+
+
+def guest_loyalty_report(spark: SparkSession, folder: str) -> DataFrame:
+    return pricing.guest_loyalty_report(_t(spark, folder))
+
+
+def reprice_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Reprice every booking and publish the result as a new booking version."""
+    return repricing.publish_repriced(spark, _t(spark, folder), new_run_dir(spark, "reprice_bookings"))
+
+
+def apply_seasonal_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount the summer stays and publish the result as a new booking version."""
+    return repricing.publish_discounted(spark, _t(spark, folder), new_run_dir(spark, "apply_seasonal_discount"))
+
+
+def reprice_then_discount(spark: SparkSession, folder: str) -> DataFrame:
+    return repricing.reprice_then_discount(spark, _t(spark, folder), new_run_dir(spark, "reprice_then_discount"))
+
+
+def repriced_hotel_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return repricing.repriced_hotel_revenue(_t(spark, folder))
+
+
+# Validation and loading
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_t(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(_t(spark, folder))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ranges(_t(spark, folder))
+
+
+def check_adult(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_adult(_t(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(_t(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(_t(spark, folder))
+
+
+def validate_hotel_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_hotel_tables(_t(spark, folder))
+
+
+def load_hotel_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.load_hotel_tables(spark, _t(spark, folder), new_run_dir(spark, "load_hotel_tables"))
+
+
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.conform_types(_t(spark, folder))
+
+
+def derive_nights(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.derive_nights(_t(spark, folder).booking)
+
+
+def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.table_roundtrip(spark, _t(spark, folder), new_run_dir(spark, "table_roundtrip"))
+
+
+def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.csv_ingest(spark, _t(spark, folder), new_run_dir(spark, "csv_ingest"))
+
+
+# Change feed
+def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.assign_ids(_t(spark, folder))
+
+
+def admit_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_admissions(spark, _t(spark, folder), new_run_dir(spark, "admit_bookings"))
+
+
+def update_booking_status(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_status_changes(spark, _t(spark, folder), new_run_dir(spark, "update_booking_status"))
+
+
+def update_room_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_price_changes(spark, _t(spark, folder), new_run_dir(spark, "update_room_prices"))
+
+
+def delete_guests(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_guest_deletions(spark, _t(spark, folder), new_run_dir(spark, "delete_guests"))
+
+
+# Streaming over the change feed
+def _feed(folder: str) -> str:
+    return f"{folder.rstrip('/')}/change_feed.parquet"
+
+
+def stream_status_notices(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_status_notices(spark, _t(spark, folder), _feed(folder),
+                                         new_run_dir(spark, "stream_status_notices"))
+
+
+def stream_guest_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_guest_deletions(spark, _t(spark, folder), _feed(folder),
+                                          new_run_dir(spark, "stream_guest_deletions"))
+
+
+def stream_room_price_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_room_price_audit(spark, _t(spark, folder), _feed(folder),
+                                           new_run_dir(spark, "stream_room_price_audit"))
+
+
+def stream_admit_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.stream_admit_bookings(spark, _t(spark, folder), _feed(folder),
+                                         new_run_dir(spark, "stream_admit_bookings"))
+
+
+def booking_change_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.booking_change_stream(spark, _t(spark, folder), _feed(folder),
+                                         new_run_dir(spark, "booking_change_stream"))
