@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.operators import changes, lookups, pricing, quality, reports, views
-from stayspark.plans import publish, repricing
+from stayspark.plans import publish, repricing, sql_surface
 from stayspark.session import new_run_dir
 from stayspark.streaming import feed as streams
 from stayspark.tables import Tables
@@ -302,3 +302,8 @@ def stream_admit_bookings(spark: SparkSession, folder: str) -> DataFrame:
 def booking_change_stream(spark: SparkSession, folder: str) -> DataFrame:
     return streams.booking_change_stream(spark, _t(spark, folder), _feed(folder),
                                          new_run_dir(spark, "booking_change_stream"))
+
+
+# SQL surface
+def sql_booking_functions(spark: SparkSession, folder: str) -> DataFrame:
+    return sql_surface.sql_booking_functions(spark, _t(spark, folder))
