@@ -51,7 +51,8 @@ def guests_by_initial(t: Tables, prefixes: Sequence[str] = ("A", "E"),
 def promo_stays(t: Tables, nights_over: int = 3,
                 statuses: Sequence[str] = ("Confirmed", "CheckedIn")) -> DataFrame:
     """Long active stays carrying a promo code."""
-    b = t.bookings.withColumn("numberofnights", nights())
+    b = t.bookings_with("datecheckin", "datecheckout", "status", "promocode", "amount").withColumn(
+        "numberofnights", nights())
     return b.where(
         (F.col("numberofnights") > nights_over)
         & F.col("status").isin(list(statuses))
@@ -79,7 +80,7 @@ def guests_age_multiple(t: Tables, as_of: DateLike = dt.date(2025, 12, 31), n: i
 
 def arrivals_in_months(t: Tables, months: Sequence[int] = (6, 7, 8)) -> DataFrame:
     """Bookings whose check-in month is in ``months``, any year."""
-    return t.bookings.where(F.month("datecheckin").isin(list(months))).select(
+    return t.bookings_with("datecheckin", "status", "amount").where(F.month("datecheckin").isin(list(months))).select(
         "bookingid", "datecheckin", "status", "amount")
 
 
@@ -150,7 +151,7 @@ def guests_by_location(t: Tables, fragment: str = "Kyiv") -> DataFrame:
         "hotelid", "title", "numberofstars", "address")
     rooms = t.room.select("roomid", "hotelid").join(hotels, "hotelid")
     return (
-        t.bookings.select("roomid", "guestid")
+        t.bookings_with("roomid", "guestid")
         .join(rooms, "roomid")
         .join(t.guest.select("guestid", "firstname", "surname"), "guestid")
         .select("title", "numberofstars", "address", "firstname", "surname")
@@ -160,7 +161,7 @@ def guests_by_location(t: Tables, fragment: str = "Kyiv") -> DataFrame:
 def manager_bookings(t: Tables) -> DataFrame:
     """Managers and the bookings they handled, ordered by manager first name (binary order)."""
     return (
-        t.bookings.select("managerid", "bookingid", "status")
+        t.bookings_with("managerid", "status")
         .join(t.bounded("manager").select("managerid", "firstname", "surname"), "managerid")
         .select("firstname", "surname", "bookingid", "status")
         .orderBy("firstname")
@@ -176,7 +177,7 @@ def guests_without_bookings(t: Tables) -> DataFrame:
 def bookings_of_available_rooms(t: Tables, room_status: str = "Available") -> DataFrame:
     """Bookings of rooms whose current status is ``room_status``."""
     rooms = t.room.where(F.col("status") == room_status).select("roomid", "roomtype")
-    return t.bookings.select("roomid", "bookingid").join(rooms, "roomid").select(
+    return t.bookings_with("roomid").join(rooms, "roomid").select(
         "roomid", "roomtype", "bookingid")
 
 
@@ -210,7 +211,8 @@ def free_rooms(t: Tables, start: DateLike = dt.date(2025, 7, 1), end: DateLike =
 def no_show_guests(t: Tables, start: DateLike = dt.date(2025, 1, 1), end: DateLike = dt.date(2025, 12, 31),
                    statuses: Sequence[str] = ("Pending", "Confirmed", "Cancelled")) -> DataFrame:
     """Guests whose booking arrives in the period and was never checked in or out; one row per booking."""
-    b = t.bookings.where(arrives(start, end) & F.col("status").isin(list(statuses))).select("guestid")
+    b = t.bookings_with("guestid", "datecheckin", "status").where(
+        arrives(start, end) & F.col("status").isin(list(statuses))).select("guestid")
     return b.join(t.guest.select("guestid", "firstname", "surname", "patronymic"), "guestid").select(
         "firstname", "surname", "patronymic")
 

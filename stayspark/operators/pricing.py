@@ -94,7 +94,7 @@ def service_totals(t: Tables) -> DataFrame:
 
 def service_charges(t: Tables, ids: Ids = None) -> DataFrame:
     """Per booking: number and total price of additional services, each charged once per stay."""
-    booked = pick_ids(t.bookings.select("bookingid"), "bookingid", ids)
+    booked = pick_ids(t.booking.select("bookingid").distinct(), "bookingid", ids)
     return booked.join(service_totals(t), "bookingid", "left").select(
         "bookingid",
         F.coalesce("service_count", F.lit(0).cast("long")).alias("service_count"),
@@ -104,7 +104,7 @@ def service_charges(t: Tables, ids: Ids = None) -> DataFrame:
 
 def loyalty_tiers(t: Tables) -> DataFrame:
     """Per guest, including guests without bookings: Confirmed bookings and the factor they earn."""
-    counts = confirmed_counts(t.bookings)
+    counts = confirmed_counts(t.bookings_with("guestid", "status"))
     confirmed = F.coalesce("confirmed_bookings", F.lit(0).cast("long"))
     return t.guest.select("guestid").join(counts, "guestid", "left").select(
         "guestid", confirmed.alias("confirmed_bookings"), loyalty_factor(confirmed).alias("factor"))
@@ -114,7 +114,7 @@ def _quotes(t: Tables, bookings: DataFrame) -> DataFrame:
     """bookings plus a ``quote`` column: (nights x price + services) x loyalty factor, to the cent."""
     rooms = t.room.select("roomid", "pricepernight")
     services = service_totals(t).select("bookingid", "service_total")
-    factors = confirmed_counts(t.bookings).select(
+    factors = confirmed_counts(t.bookings_with("guestid", "status")).select(
         "guestid", loyalty_factor(F.col("confirmed_bookings")).alias("factor"))
     priced = (
         bookings.join(rooms, "roomid", "left")
@@ -129,8 +129,7 @@ def _quotes(t: Tables, bookings: DataFrame) -> DataFrame:
 
 def quote_bookings(t: Tables, ids: Ids = None) -> DataFrame:
     """Price quote per distinct booking id, writing nothing; discounts and stored amounts are not read."""
-    b = pick_ids(t.bookings.select("bookingid", "guestid", "roomid", "datecheckin", "datecheckout"),
-                 "bookingid", ids)
+    b = pick_ids(t.bookings_with("guestid", "roomid", "datecheckin", "datecheckout"), "bookingid", ids)
     return _quotes(t, b).select("bookingid", F.col("quote").alias("amount"))
 
 
@@ -176,7 +175,7 @@ def apply_seasonal_discount(t: Tables, percent: int | str = 10, start: DateLike
 def base_booking_total(t: Tables, ids: Ids = None) -> DataFrame:
     """Per requested booking id: nights x the room's current price; NULL when unknown."""
     wanted = requested_ids(t, "bookingid", ids, t.booking)
-    b = t.bookings.select("bookingid", "roomid", "datecheckin", "datecheckout")
+    b = t.bookings_with("roomid", "datecheckin", "datecheckout")
     rooms = t.room.select("roomid", "pricepernight")
     return (
         wanted.join(b, "bookingid", "left")
@@ -192,8 +191,7 @@ def room_type_and_price(t: Tables, ids: Ids = (3,)) -> DataFrame:
 
 def guest_bookings(t: Tables, ids: Ids = (18,)) -> DataFrame:
     """Every booking of the requested (existing) guests with the guest's name."""
-    b = pick_ids(t.bookings, "guestid", ids).select(
-        "bookingid", "guestid", "datecheckin", "datecheckout", "status", "amount")
+    b = pick_ids(t.bookings_with("guestid", "datecheckin", "datecheckout", "status", "amount"), "guestid", ids)
     g = pick_ids(t.guest.select("guestid", "firstname", "surname"), "guestid", ids)
     return b.join(g, "guestid").select(
         "bookingid", "firstname", "surname", "datecheckin", "datecheckout", "status", "amount")
@@ -201,7 +199,7 @@ def guest_bookings(t: Tables, ids: Ids = (18,)) -> DataFrame:
 
 def guest_loyalty_report(t: Tables, more_than: int = 2) -> DataFrame:
     """Every guest's booking count (any status) and whether, with the notice text, the guest is loyal."""
-    counts = t.bookings.groupBy("guestid").agg(F.count(F.lit(1)).alias("bookings_count"))
+    counts = t.bookings_with("guestid").groupBy("guestid").agg(F.count(F.lit(1)).alias("bookings_count"))
     n = F.coalesce("bookings_count", F.lit(0).cast("long"))
     loyal = n > more_than
     message = F.when(

@@ -29,7 +29,7 @@ def _stays(t: Tables, bookings: DataFrame | None = None) -> DataFrame:
 def period_totals(t: Tables, start: DateLike = dt.date(2025, 11, 1),
                   end: DateLike = dt.date(2025, 11, 30)) -> DataFrame:
     """Count and total amount of all bookings lying wholly within the period; always one row."""
-    return t.bookings.where(within(start, end)).agg(
+    return t.bookings_with("datecheckin", "datecheckout", "amount").where(within(start, end)).agg(
         F.count(F.lit(1)).alias("total_bookings"),
         F.sum("amount").cast(TOTAL).alias("total_revenue"),
     )
@@ -38,7 +38,8 @@ def period_totals(t: Tables, start: DateLike = dt.date(2025, 11, 1),
 def hotel_revenue(t: Tables, start: DateLike = dt.date(2025, 6, 1), end: DateLike = dt.date(2025, 11, 30),
                   status: str = "Confirmed", bookings: DataFrame | None = None) -> DataFrame:
     """Revenue of bookings in ``status`` lying within the period, per hotel title."""
-    b = (t.bookings if bookings is None else bookings).where(within(start, end) & (F.col("status") == status))
+    b = t.bookings_with("roomid", "datecheckin", "datecheckout", "status", "amount") if bookings is None else bookings
+    b = b.where(within(start, end) & (F.col("status") == status))
     return (
         _stays(t, b.select("roomid", "amount"))
         .groupBy("title")
@@ -49,7 +50,7 @@ def hotel_revenue(t: Tables, start: DateLike = dt.date(2025, 6, 1), end: DateLik
 
 def repeat_guests(t: Tables, more_than: int = 1) -> DataFrame:
     """Guests with more than ``more_than`` distinct bookings; namesakes stay apart."""
-    counts = t.bookings.groupBy("guestid").agg(F.count(F.lit(1)).alias("total_bookings"))
+    counts = t.bookings_with("guestid").groupBy("guestid").agg(F.count(F.lit(1)).alias("total_bookings"))
     return (
         counts.where(F.col("total_bookings") > more_than)
         .join(t.guest.select("guestid", "firstname", "surname"), "guestid")
@@ -60,7 +61,7 @@ def repeat_guests(t: Tables, more_than: int = 1) -> DataFrame:
 def average_booking_amount(t: Tables, start: DateLike = dt.date(2025, 6, 1), end: DateLike = dt.date(2025, 8, 31),
                            over: int | str = 500) -> DataFrame:
     """Mean amount of bookings within the period, as one row only when it exceeds ``over``."""
-    avg = t.bookings.where(within(start, end)).agg(F.avg("amount").alias("average_booking_amount"))
+    avg = t.bookings_with("datecheckin", "datecheckout", "amount").where(within(start, end)).agg(F.avg("amount").alias("average_booking_amount"))
     return avg.where(F.col("average_booking_amount") > decimal_lit(over))
 
 
@@ -73,7 +74,7 @@ def number_bookings(t: Tables) -> DataFrame:
     """
     order = [F.col("datecheckin").asc_nulls_last(), F.col("datecheckout").asc_nulls_last(),
              F.col("bookingid").asc()]
-    b = t.bookings.select("bookingid", "datecheckin", "datecheckout", "amount")
+    b = t.bookings_with("datecheckin", "datecheckout", "amount")
     return number_rows(b, order).withColumn("row_num", F.col("row_num").cast("int"))
 
 
@@ -90,7 +91,7 @@ def hotel_room_types(t: Tables, sep: str = ", ") -> DataFrame:
 def bookings_by_hotel(t: Tables) -> DataFrame:
     """All bookings with hotel title and room type, by title, then amount highest first (NULL first)."""
     return (
-        _stays(t, t.bookings.select("roomid", "status", "amount"))
+        _stays(t, t.bookings_with("roomid", "status", "amount"))
         .select("title", "roomtype", "status", "amount")
         .orderBy(F.col("title").asc(), F.col("amount").desc_nulls_first())
     )
@@ -99,7 +100,7 @@ def bookings_by_hotel(t: Tables) -> DataFrame:
 def most_booked_room(t: Tables, start: DateLike = dt.date(2025, 1, 1), end: DateLike = dt.date(2025, 12, 31),
                      k: int = 1) -> DataFrame:
     """The ``k`` rooms with the most bookings within the period; ties go to the smaller room id."""
-    counts = t.bookings.where(within(start, end)).groupBy("roomid").agg(
+    counts = t.bookings_with("roomid", "datecheckin", "datecheckout").where(within(start, end)).groupBy("roomid").agg(
         F.count(F.lit(1)).alias("total_bookings"))
     return (
         _stays(t, counts)
@@ -114,7 +115,8 @@ def frequent_discount_guests(t: Tables, start: DateLike = dt.date(2025, 1, 1), e
     """Hotel-title and guest-name groups with more than ``more_than`` bookings carrying a discount kind."""
     discounts = t.bounded("discount").where(F.col("dsccondition") == condition).select(
         "discountid", "dsccondition")
-    b = t.bookings.where(within(start, end)).select("roomid", "guestid", "discountid").join(discounts, "discountid")
+    b = (t.bookings_with("roomid", "guestid", "discountid", "datecheckin", "datecheckout")
+         .where(within(start, end)).select("roomid", "guestid", "discountid").join(discounts, "discountid"))
     keys = ["hotel_title", "firstname", "surname", "patronymic", "dsccondition"]
     return (
         _stays(t, b)

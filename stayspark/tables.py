@@ -54,7 +54,17 @@ class Tables:
     @property
     def bookings(self) -> DataFrame:
         """Booking rows taken once per bookingid (rows sharing a bookingid are re-sent copies)."""
-        return once_per_key(self.booking, "bookingid")
+        return self.booking.distinct()
+
+    def bookings_with(self, *cols: str) -> DataFrame:
+        """bookingid and ``cols`` of the bookings, once per bookingid.
+
+        Re-sent copies are equal in every column, so a distinct over the id and
+        the needed columns keeps exactly one row per booking. Unlike a
+        de-duplication on the id alone, it lets later filters on those columns
+        reach the Parquet scan and shuffles only the columns a query needs.
+        """
+        return self.booking.select(*dict.fromkeys(("bookingid", *cols))).distinct()
 
     def bounded(self, name: str) -> DataFrame:
         """A reference table of bounded size, marked for broadcast joins."""
