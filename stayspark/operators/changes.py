@@ -9,11 +9,12 @@ rows (same ``change_id``) are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.functions import money, nights
 from stayspark.functions.numbering import number_rows
+from stayspark.functions.sequences import last_valid_before
 from stayspark.schema import BOOKING_COLUMNS, BOOKING_STATUSES, DEFAULTS, PASSPORT_LENGTH
 from stayspark.tables import Tables, once_per_key
 
@@ -242,12 +243,13 @@ def price_decisions(t: Tables, changes: DataFrame | None = None) -> DataFrame:
     j = ch.join(rooms, "roomid", "left")
     known = _known("_room")
     accepted = ~known | (F.col("new_price").isNotNull() & (F.col("new_price") >= 0))
-    before = Window.partitionBy("roomid").orderBy("seq", "change_id").rowsBetween(Window.unboundedPreceding, -1)
-    last_price = F.last(F.when(accepted, F.col("new_price")), ignorenulls=True).over(before)
-    return j.select(
+    j = j.withColumn("_known_room", known).withColumn("_accepted", accepted)
+    prior = last_valid_before(j, "roomid", ["seq", "change_id"], "new_price",
+                              F.col("_accepted") & F.col("_known_room"), name="_last_price")
+    return prior.select(
         "change_id", "seq", "roomid",
-        F.when(known, F.coalesce(last_price, F.col("_stored"))).alias("old_price"),
-        "new_price", accepted.alias("accepted"), known.alias("known_room"),
+        F.when(F.col("_known_room"), F.coalesce("_last_price", "_stored")).alias("old_price"),
+        "new_price", F.col("_accepted").alias("accepted"), F.col("_known_room").alias("known_room"),
     )
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stayspark.operators import views
 from stayspark.tables import Tables
 
-# Stay price before services and discounts; NULL for an unknown booking or room.
+# Stay price before services and discounts; NULL for an unknown booking or room. The id matches at
+# most one booking and one room; the aggregate states that, so the optimizer turns a call per row
+# into an equi-join instead of a nested-loop join that checks for several matches.
 BOOKING_TOTAL_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION booking_total(p_bookingid BIGINT) RETURNS DECIMAL(10,2)
-RETURN (SELECT CAST(datediff(b.datecheckout, b.datecheckin) * r.pricepernight AS DECIMAL(10,2))
+RETURN (SELECT max(CAST(datediff(b.datecheckout, b.datecheckin) * r.pricepernight AS DECIMAL(10,2)))
         FROM booking b JOIN room r ON r.roomid = b.roomid WHERE b.bookingid = p_bookingid)
 """
 

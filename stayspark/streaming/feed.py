@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from stayspark.operators import changes
 from stayspark.plans.feed import apply_change_feed
 from stayspark.schema import CHANGE_FEED_SCHEMA
-from stayspark.sources.parquet import write_version
 from stayspark.tables import Tables
 
 FINAL_BATCH = "final"
@@ -67,12 +66,21 @@ class StreamRun:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame | None:
-        """All written batches of output ``name``, or None before the first one."""
+    def read(self, name: str, except_batch: int | str | None = None) -> DataFrame | None:
+        """All written batches of output ``name`` (but ``except_batch``), or None before the first one."""
         path = os.path.join(self.root, name)
         if not _is_dir(self.spark, path):
             return None
-        return self.spark.read.option("basePath", path).parquet(os.path.join(path, "batch_id=*")).drop("batch_id")
+        df = self.spark.read.option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
+        if except_batch is not None:
+            df = df.where(F.col("batch_id").cast("string") != str(except_batch))
+        return df.drop("batch_id")
+
+    def write_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a current table derived when the feed is finished (a re-run rewrites it)."""
+        path = os.path.join(self.root, "tables", name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def log(self) -> DataFrame:
         log = self.read("change_log")
@@ -100,8 +108,9 @@ def _horizon(log: DataFrame, lateness: dt.timedelta):
     return log.agg(F.max("arrival_time") - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")).scalar()
 
 
-def _not_yet(run: StreamRun, decided: DataFrame, name: str) -> DataFrame:
-    done = run.read(name)
+def _not_yet(run: StreamRun, decided: DataFrame, name: str, batch_id: int | str) -> DataFrame:
+    """Decisions not written by an earlier batch (a re-run of ``batch_id`` writes its rows again)."""
+    done = run.read(name, except_batch=batch_id)
     return decided if done is None else decided.join(done.select("change_id"), "change_id", "left_anti")
 
 
@@ -122,10 +131,12 @@ def stream_status_notices(spark: SparkSession, t: Tables, feed_path: str, root:
 
     run_stream(run, stream, handle)
     notices = run.read("status_notices")
+    if notices is None:
+        return spark.createDataFrame([], changes.update_booking_status(t, t.change_feed.limit(0)).schema)
     partials = run.read("status_partials")
     if partials is not None:
         current = partials.groupBy("bookingid").agg(F.max_by("_new_status", "_status_seq").alias("_new_status"))
-        write_version(changes.with_statuses(t.bookings, current), os.path.join(root, "tables"), "booking")
+        run.write_table(changes.with_statuses(t.bookings, current), "booking")
     return notices.select(*changes.STATUS_COLUMNS)
 
 
@@ -144,7 +155,9 @@ def stream_guest_deletions(spark: SparkSession, t: Tables, feed_path: str, root:
 
     run_stream(run, stream, handle)
     decisions = run.read("guest_decisions")
-    write_version(changes.remaining_guests(t.guest, decisions), os.path.join(root, "tables"), "guest")
+    if decisions is None:
+        return spark.createDataFrame([], changes.delete_guests(t, t.guest.limit(0).select("guestid")).schema)
+    run.write_table(changes.remaining_guests(t.guest, decisions), "guest")
     return decisions.select(*changes.DELETE_COLUMNS)
 
 
@@ -152,8 +165,14 @@ def stream_guest_deletions(spark: SparkSession, t: Tables, feed_path: str, root:
 
 def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root: str,
                             max_files_per_trigger: int | None = None,
-                            allowed_lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Room price changes audited in seq order; a change is emitted once every earlier change has arrived."""
+                            allowed_lateness: dt.timedelta = DEFAULT_LATENESS, finish: bool = True) -> DataFrame:
+    """Room price changes audited in seq order; a change is emitted once every earlier change has arrived.
+
+    With ``finish`` the feed is taken as complete once the available input is
+    consumed: the remaining changes are decided and the current room table is
+    written. Without it the run only advances the stream (a later run resumes
+    from the checkpoint).
+    """
     run = StreamRun(spark, root)
     stream = feed_source(spark, feed_path, max_files_per_trigger).where(_kind("room", "update")).dropDuplicates(
         ["change_id"])
@@ -164,22 +183,28 @@ def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root
         if not final:
             ready = log.where(F.col("event_time") <= _horizon(log, allowed_lateness)).select("change_id")
             decided = decided.join(ready, "change_id", "left_semi")
-        run.write(_not_yet(run, decided, "room_price_audit"), "room_price_audit", batch_id)
+        run.write(_not_yet(run, decided, "room_price_audit", batch_id), "room_price_audit", batch_id)
 
     run_stream(run, stream, lambda batch, batch_id: decide(batch_id, final=False))
-    decide(FINAL_BATCH, final=True)
+    if finish:
+        decide(FINAL_BATCH, final=True)
     audit = run.read("room_price_audit")
-    write_version(changes.repriced_rooms(t.room, audit), os.path.join(root, "tables"), "room")
+    if audit is None:
+        return spark.createDataFrame([], "change_id bigint, roomid bigint, old_price decimal(10,2), "
+                                         "new_price decimal(10,2), accepted boolean")
+    if finish:
+        run.write_table(changes.repriced_rooms(t.room, audit), "room")
     return audit.select(*changes.PRICE_COLUMNS)
 
 
 def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root: str,
                           max_files_per_trigger: int | None = None,
-                          allowed_lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
+                          allowed_lateness: dt.timedelta = DEFAULT_LATENESS, finish: bool = True) -> DataFrame:
     """New bookings admitted from the stream, with notices and rejections per micro-batch.
 
     Inserts with a supplied id are decided once all earlier changes have
-    arrived; inserts without one get their ids when the input is consumed.
+    arrived; inserts without one get their ids when the feed is finished
+    (``finish``), because the ids continue after the largest supplied id.
     """
     run = StreamRun(spark, root)
     stream = feed_source(spark, feed_path, max_files_per_trigger).where(_kind("booking", "insert")).dropDuplicates(
@@ -192,18 +217,22 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
             ready = log.where((F.col("event_time") <= _horizon(log, allowed_lateness))
                               & F.col("bookingid").isNotNull()).select("change_id")
             decided = decided.join(ready, "change_id", "left_semi")
-        written = run.write(_not_yet(run, decided, "admissions"), "admissions", batch_id)
+        written = run.write(_not_yet(run, decided, "admissions", batch_id), "admissions", batch_id)
         run.write(changes.admitted_booking_rows(written), "booking_inserts", batch_id)
         run.write(changes.admission_notices(written), "booking_insert_audit", batch_id)
         run.write(changes.admission_rejections(written), "booking_insert_rejected", batch_id)
 
     run_stream(run, stream, lambda batch, batch_id: decide(batch_id, final=False))
-    decide(FINAL_BATCH, final=True)
-    return run.read("admissions").select(*changes.ADMIT_COLUMNS)
+    if finish:
+        decide(FINAL_BATCH, final=True)
+    admissions = run.read("admissions")
+    if admissions is None:
+        return spark.createDataFrame([], changes.admit_bookings(t, t.change_feed.limit(0)).schema)
+    return admissions.select(*changes.ADMIT_COLUMNS)
 
 
 def booking_change_stream(spark: SparkSession, t: Tables, feed_path: str, root: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame | None:
     """Keep booking, room and guest tables current from the whole feed, decided in seq order.
 
     Micro-batches append the de-duplicated changes to the change log; when the
@@ -214,19 +243,20 @@ def booking_change_stream(spark: SparkSession, t: Tables, feed_path: str, root:
     run = StreamRun(spark, root)
     stream = feed_source(spark, feed_path, max_files_per_trigger).dropDuplicates(["change_id"])
     run_stream(run, stream, lambda batch, batch_id: None)
+    if not finish:
+        return None
     outcome = apply_change_feed(t, run.log())
-    tables = os.path.join(root, "tables", FINAL_BATCH)
-    admissions = spark.read.parquet(write_version(outcome.admissions, tables, "admissions"))
-    write_version(changes.admission_notices(admissions), tables, "booking_insert_audit")
-    write_version(changes.admission_rejections(admissions), tables, "booking_insert_rejected")
-    statuses = spark.read.parquet(write_version(outcome.statuses, tables, "status_changes"))
-    write_version(statuses.where("accepted"), tables, "booking_status_audit")
-    write_version(statuses.where(~F.col("accepted")), tables, "booking_status_rejected")
-    write_version(outcome.prices, tables, "room_price_audit")
-    write_version(outcome.deletions, tables, "guest_decisions")
-    write_version(outcome.room, tables, "room")
-    write_version(outcome.guest, tables, "guest")
-    return spark.read.parquet(write_version(outcome.booking, tables, "booking"))
+    admissions = run.write_table(outcome.admissions, "admissions")
+    run.write_table(changes.admission_notices(admissions), "booking_insert_audit")
+    run.write_table(changes.admission_rejections(admissions), "booking_insert_rejected")
+    statuses = run.write_table(outcome.statuses, "status_changes")
+    run.write_table(statuses.where("accepted"), "booking_status_audit")
+    run.write_table(statuses.where(~F.col("accepted")), "booking_status_rejected")
+    run.write_table(outcome.prices, "room_price_audit")
+    run.write_table(outcome.deletions, "guest_decisions")
+    run.write_table(outcome.room, "room")
+    run.write_table(outcome.guest, "guest")
+    return run.write_table(outcome.booking, "booking")
 
 
 def _fs(spark: SparkSession, path: str):
