@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayspark.functions import DateLike, date_lit, decimal_lit, money, nights
+from stayspark.functions import DateLike, date_lit, money, nights
 from stayspark.schema import BOOKING_COLUMNS, TOTAL
 from stayspark.tables import Tables
 

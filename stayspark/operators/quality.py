@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stayspark.functions import DateLike, date_lit, key_text
 from stayspark.schema import (
     ADULT_YEARS,
+    BOUNDED_TABLES,
     DOMAINS,
     FOREIGN_KEYS,
     NULLABLE,
@@ -151,16 +152,31 @@ def check_unique(t: Tables) -> DataFrame:
     return _union(frames).distinct()
 
 
+def with_parent_flags(t: Tables, child: str, rows: DataFrame) -> tuple[DataFrame, RuleList]:
+    """``rows`` of ``child`` with one existence flag per foreign key, and the rules testing them.
+
+    Each flag comes from a left join to the parent's distinct keys (broadcast
+    for the bounded reference tables), so the child is scanned once for all of
+    its foreign keys.
+    """
+    rules = []
+    for i, (c, col, parent, pcol) in enumerate(FOREIGN_KEYS):
+        if c != child:
+            continue
+        keys = getattr(t, parent).select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
+        keys = keys.withColumn(f"_has{i}", F.lit(True))
+        rows = rows.join(F.broadcast(keys) if parent in BOUNDED_TABLES else keys, col, "left")
+        rules.append((f"foreign_key:{col}", F.col(col).isNotNull() & F.col(f"_has{i}").isNull()))
+    return rows, rules
+
+
 def check_foreign_keys(t: Tables) -> DataFrame:
     """References to parent rows that do not exist, over the twelve foreign keys; NULL passes."""
     frames = []
-    for child, col, parent, parent_col in FOREIGN_KEYS:
-        c = getattr(t, child)
-        keys = getattr(t, parent).select(F.col(parent_col).alias(col)).distinct()
-        orphans = c.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        frames.append(orphans.select(
-            F.lit(child).alias("table_name"), F.lit(f"foreign_key:{col}").alias("rule"),
-            key_text(*PRIMARY_KEYS[child]).alias("row_key")))
+    for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
+        cols = dict.fromkeys((*PRIMARY_KEYS[child], *[col for c, col, _, _ in FOREIGN_KEYS if c == child]))
+        rows, rules = with_parent_flags(t, child, getattr(t, child).select(*cols))
+        frames.append(row_violations(rows, child, rules))
     return _union(frames).distinct()
 
 
@@ -171,9 +187,16 @@ def row_rules(table: str, as_of: DateLike = AS_OF) -> RuleList:
 
 
 def validate_hotel_tables(t: Tables, as_of: DateLike = AS_OF) -> DataFrame:
-    """Every breach of the declared constraints across the eleven tables, as distinct rows."""
-    local = _union(row_violations(getattr(t, n), n, row_rules(n, as_of)) for n in TABLE_NAMES)
-    return _union([local, check_unique(t), check_foreign_keys(t)]).distinct()
+    """Every breach of the declared constraints across the eleven tables, as distinct rows.
+
+    Row-local rules and foreign keys share one scan per table; key rules add a
+    grouped count per key.
+    """
+    local = []
+    for name in TABLE_NAMES:
+        rows, fk_rules = with_parent_flags(t, name, getattr(t, name))
+        local.append(row_violations(rows, name, row_rules(name, as_of) + fk_rules))
+    return _union([*local, check_unique(t)]).distinct()
 
 
 _NN = {

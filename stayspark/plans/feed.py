@@ -3,10 +3,13 @@
 Admissions are decided as by ``admit_bookings``. Status changes and guest
 deletions also see bookings admitted from the feed, but only those admitted
 at an earlier seq; price changes are decided as by ``update_room_prices``.
+Each decision set can be staged (written and read back) before the steps that
+depend on it, so no step recomputes another's plan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +19,8 @@ from stayspark.operators import changes
 from stayspark.schema import BOOKING_COLUMNS, BOOKING_STATUSES
 from stayspark.tables import Tables, once_per_key
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
 
 @dataclass(frozen=True)
 class FeedOutcome:
@@ -29,47 +34,59 @@ class FeedOutcome:
 
 
 def _since(t: Tables, admissions: DataFrame, col: str) -> DataFrame:
-    """Per key value of ``col``: the seq from which a booking with it exists (-1 for stored bookings)."""
+    """Per value of ``col``: the seq from which a booking with it exists (-1 for stored bookings)."""
     stored = t.booking.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_since", F.lit(-1).cast("long"))
     admitted = admissions.where("accepted").groupBy(col).agg(F.min("seq").alias("_since"))
     return stored.unionByName(admitted).groupBy(col).agg(F.min("_since").alias("_since"))
 
 
-def apply_change_feed(t: Tables, feed: DataFrame) -> FeedOutcome:
-    """Decide every change of ``feed`` (once per change_id) and derive the next table versions."""
-    feed = once_per_key(feed, "change_id")
-    inserts = feed.where((F.col("entity") == "booking") & (F.col("op") == "insert"))
-    admissions = changes.admit_decisions(t, inserts)
+def _kind(feed: DataFrame, entity: str, op: str) -> DataFrame:
+    return feed.where((F.col("entity") == entity) & (F.col("op") == op))
+
 
-    status_changes = feed.where((F.col("entity") == "booking") & (F.col("op") == "update")).select(
-        "change_id", "seq", "bookingid", "status", "event_time")
-    booked_from = _since(t, admissions, "bookingid")
+def decide_statuses(t: Tables, feed: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Status changes, accepted when the booking exists at their seq and the status is valid."""
+    status_changes = _kind(feed, "booking", "update").select("change_id", "seq", "bookingid", "status", "event_time")
     tz = feed.sparkSession.conf.get("spark.sql.session.timeZone")
     accepted = F.coalesce(F.col("_since") < F.col("seq"), F.lit(False)) & F.coalesce(
         F.col("status").isin(*BOOKING_STATUSES), F.lit(False))
-    statuses = status_changes.join(booked_from, "bookingid", "left").select(
+    return status_changes.join(_since(t, admissions, "bookingid"), "bookingid", "left").select(
         "change_id", "seq", "bookingid", "status", "event_time", accepted.alias("accepted"),
         F.when(accepted, changes.status_notice(F.col("bookingid"), F.col("status"),
                                                changes.utc_text("event_time", tz))).alias("message"),
     )
 
-    prices = changes.price_decisions(t, feed.where((F.col("entity") == "room") & (F.col("op") == "update")).select(
-        "change_id", "seq", "roomid", "new_price"))
 
+def decide_deletions(t: Tables, feed: DataFrame, admissions: DataFrame) -> DataFrame:
+    """Deletion requests (once per guest, at its first seq), refused when the guest has a booking by then."""
     requests = (
-        feed.where((F.col("entity") == "guest") & (F.col("op") == "delete") & F.col("guestid").isNotNull())
+        _kind(feed, "guest", "delete").where(F.col("guestid").isNotNull())
         .groupBy("guestid").agg(F.min("seq").alias("seq"))
     )
-    guest_from = _since(t, admissions.select("guestid", "seq", "accepted"), "guestid")
     requested = t.guest.select("guestid", "firstname", "surname").join(requests, "guestid")
+    booked_from = _since(t, admissions.select("guestid", "seq", "accepted"), "guestid")
     refused = F.coalesce(F.col("_since") < F.col("seq"), F.lit(False))
-    deletions = requested.join(guest_from, "guestid", "left").select(
+    return requested.join(booked_from, "guestid", "left").select(
         "guestid", "firstname", "surname",
         F.when(refused, F.lit("refused")).otherwise(F.lit("deleted")).alias("outcome"),
         F.when(~refused, F.format_string("Guest with ID %d and Name %s %s was deleted.",
                                          "guestid", "firstname", "surname")).alias("message"),
     )
 
+
+def apply_change_feed(t: Tables, feed: DataFrame, stage: Stage | None = None) -> FeedOutcome:
+    """Decide every change of ``feed`` (once per change_id) and derive the next table versions.
+
+    ``stage(df, name)`` may write a decision set and return it read back; the
+    later steps then read the written rows instead of recomputing them.
+    """
+    keep = stage or (lambda df, name: df)
+    feed = keep(once_per_key(feed, "change_id"), "changes")
+    admissions = keep(changes.admit_decisions(t, _kind(feed, "booking", "insert")), "admissions")
+    statuses = keep(decide_statuses(t, feed, admissions), "status_changes")
+    prices = keep(changes.price_decisions(t, _kind(feed, "room", "update").select(
+        "change_id", "seq", "roomid", "new_price")), "room_price_audit")
+    deletions = keep(decide_deletions(t, feed, admissions), "guest_decisions")
     all_bookings = t.bookings.select(*BOOKING_COLUMNS).unionByName(changes.admitted_booking_rows(admissions))
     booking = changes.with_statuses(all_bookings, changes.latest_statuses(statuses))
     room = changes.repriced_rooms(t.room, prices)

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,6 @@ from stayspark.schema import BOOKING_COLUMNS, PASSPORT_LENGTH, PRIMARY_KEYS, TAB
 from stayspark.sources import csv as source_csv
 from stayspark.sources.parquet import (
     read_bookings_by_month,
-    read_version,
     write_bookings_by_month,
     write_version,
 )
@@ -89,15 +90,6 @@ def publish_guest_deletions(spark: SparkSession, t: Tables, root: str) -> DataFr
 
 # --- bulk load ------------------------------------------------------------------------------------
 
-LOAD_COLUMNS = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("rows_read", T.LongType()),
-    T.StructField("copies_dropped", T.LongType()),
-    T.StructField("accepted", T.LongType()),
-    T.StructField("rejected", T.LongType()),
-])
-
-
 def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool = False,
                       as_of: DateLike = dt.date(2025, 12, 31)) -> DataFrame:
     """Load the eleven tables: drop exact copies, check every rule, write accepted and quarantined rows.
@@ -111,23 +103,36 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     violations = _stage(spark, quality.validate_hotel_tables(deduped, as_of), root, "violations")
     if strict and violations.limit(1).count():
         raise RejectedRows("load_hotel_tables: rejected rows present; nothing was written")
-    counts = []
+    tallies = []
     for name in TABLE_NAMES:
         rows = getattr(deduped, name).withColumn("_row_key", key_text(*PRIMARY_KEYS[name]))
         broken = violations.where(F.col("table_name") == name).groupBy(F.col("row_key").alias("_row_key")).agg(
             F.sort_array(F.collect_set("rule")).alias("failed_rules"))
-        marked = rows.join(broken, "_row_key", "left")
+        # Both outputs come from one marking; keeping it (memory, then disk) saves recomputing the
+        # de-duplication for the second write, and a lost block is recomputed from the files.
+        marked = rows.join(broken, "_row_key", "left").persist(StorageLevel.MEMORY_AND_DISK)
         accepted = marked.where(F.col("failed_rules").isNull()).drop("_row_key", "failed_rules")
         if name == "guest":
             accepted = accepted.withColumn("passport", F.rpad("passport", PASSPORT_LENGTH, " "))
         if name == "booking":
             accepted = changes.derive_nights(accepted)
         rejected = marked.where(F.col("failed_rules").isNotNull()).withColumnRenamed("_row_key", "row_key")
-        n_acc = read_version(spark, write_version(accepted, os.path.join(root, "accepted"), name)).count()
-        n_rej = read_version(spark, write_version(rejected, os.path.join(root, "quarantine"), name)).count()
-        n_read = getattr(t, name).count()
-        counts.append((name, n_read, n_read - n_acc - n_rej, n_acc, n_rej))
-    return spark.createDataFrame(counts, LOAD_COLUMNS)
+        written = {
+            "accepted": write_version(accepted, os.path.join(root, "accepted"), name),
+            "rejected": write_version(rejected, os.path.join(root, "quarantine"), name),
+        }
+        marked.unpersist()
+        tallies.append(getattr(t, name).select(F.lit(name).alias("table_name"), F.lit("read").alias("kind")))
+        for kind, path in written.items():
+            tallies.append(spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")))
+    counts = reduce(DataFrame.unionByName, tallies).groupBy("table_name").agg(
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("read", "accepted", "rejected")])
+    order = F.array_position(F.array(*[F.lit(n) for n in TABLE_NAMES]), F.col("table_name"))
+    return counts.orderBy(order).select(
+        "table_name", F.col("read").alias("rows_read"),
+        (F.col("read") - F.col("accepted") - F.col("rejected")).alias("copies_dropped"),
+        "accepted", "rejected",
+    )
 
 
 # --- round trips ----------------------------------------------------------------------------------

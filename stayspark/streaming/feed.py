@@ -245,15 +245,11 @@ def booking_change_stream(spark: SparkSession, t: Tables, feed_path: str, root:
     run_stream(run, stream, lambda batch, batch_id: None)
     if not finish:
         return None
-    outcome = apply_change_feed(t, run.log())
-    admissions = run.write_table(outcome.admissions, "admissions")
-    run.write_table(changes.admission_notices(admissions), "booking_insert_audit")
-    run.write_table(changes.admission_rejections(admissions), "booking_insert_rejected")
-    statuses = run.write_table(outcome.statuses, "status_changes")
-    run.write_table(statuses.where("accepted"), "booking_status_audit")
-    run.write_table(statuses.where(~F.col("accepted")), "booking_status_rejected")
-    run.write_table(outcome.prices, "room_price_audit")
-    run.write_table(outcome.deletions, "guest_decisions")
+    outcome = apply_change_feed(t, run.log(), stage=lambda df, name: run.write_table(df, name))
+    run.write_table(changes.admission_notices(outcome.admissions), "booking_insert_audit")
+    run.write_table(changes.admission_rejections(outcome.admissions), "booking_insert_rejected")
+    run.write_table(outcome.statuses.where("accepted"), "booking_status_audit")
+    run.write_table(outcome.statuses.where(~F.col("accepted")), "booking_status_rejected")
     run.write_table(outcome.room, "room")
     run.write_table(outcome.guest, "guest")
     return run.write_table(outcome.booking, "booking")
