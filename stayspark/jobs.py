@@ -140,6 +140,10 @@ def most_booked_room(spark: SparkSession, folder: str) -> DataFrame:
     return reports.most_booked_room(_t(spark, folder))
 
 
+def hotel_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hotel_occupancy(_t(spark, folder))
+
+
 def frequent_discount_guests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.frequent_discount_guests(_t(spark, folder))
 
@@ -274,6 +278,10 @@ def delete_guests(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_guest_deletions(spark, _t(spark, folder), new_run_dir(spark, "delete_guests"))
 
 
+def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.publish_change_feed(spark, _t(spark, folder), new_run_dir(spark, "apply_change_feed"))
+
+
 # Streaming over the change feed
 def _feed(folder: str) -> str:
     return f"{folder.rstrip('/')}/change_feed.parquet"

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.functions import DateLike, decimal_lit, within
+from stayspark.functions import DateLike, date_lit, decimal_lit, within
 from stayspark.functions.numbering import number_rows
 from stayspark.schema import TOTAL
 from stayspark.tables import Tables
@@ -129,6 +129,58 @@ def frequent_discount_guests(t: Tables, start: DateLike = dt.date(2025, 1, 1), e
     )
 
 
+# Statuses of stays that hold their room: every valid status but Cancelled.
+OCCUPYING_STATUSES = ("Pending", "Confirmed", "CheckedIn", "CheckedOut")
+
+
+def hotel_occupancy(t: Tables, start: DateLike | None = None, end: DateLike | None = None,
+                    statuses: tuple[str, ...] = OCCUPYING_STATUSES) -> DataFrame:
+    """Booked room-nights per hotel and calendar month over the hotel's room count.
+
+    A stay holds its room on the nights from check-in up to the day before
+    check-out, so each stay is split into the months it touches (a bounded
+    ``explode(sequence)`` per stay, never a calendar product). Nights are summed
+    per (room, month) before the room join, so only one row per room and month
+    is shuffled, then per (hotel, month) with a map-side partial step: a busy
+    hotel never gathers its stays in one task. ``start`` and ``end`` keep the
+    whole months they fall in. Only months with a booked night appear.
+    occupancy is booked_nights / room_nights, where room_nights is the hotel's
+    room count times the days of the month; double bookings can push it above 1.
+    """
+    lo, hi = F.col("datecheckin"), F.col("datecheckout")
+    if start is not None:
+        lo = F.greatest(lo, F.trunc(date_lit(start), "month"))
+    if end is not None:
+        hi = F.least(hi, F.add_months(F.trunc(date_lit(end), "month"), 1))
+    stays = (
+        t.bookings_with("roomid", "datecheckin", "datecheckout", "status")
+        .where(F.col("status").isin(*statuses) & (F.col("datecheckout") > F.col("datecheckin")))
+        .select("roomid", lo.alias("_from"), hi.alias("_to"))
+        .where(F.col("_from") < F.col("_to"))
+    )
+    month = F.col("month")
+    per_room = (
+        stays.select("roomid", "_from", "_to", F.explode(F.sequence(
+            F.trunc("_from", "month"), F.trunc(F.date_sub("_to", 1), "month"), F.expr("INTERVAL 1 MONTH"),
+        )).alias("month"))
+        .select("roomid", "month", F.datediff(F.least("_to", F.add_months(month, 1)),
+                                              F.greatest("_from", month)).alias("_nights"))
+        .groupBy("roomid", "month").agg(F.sum("_nights").alias("_nights"))
+    )
+    rooms = t.room.select("roomid", "hotelid")
+    hotels = t.hotel.select("hotelid", "title")
+    capacity = rooms.join(hotels.select("hotelid"), "hotelid").groupBy("hotelid").agg(
+        F.count(F.lit(1)).alias("rooms"))
+    booked = per_room.join(rooms, "roomid").groupBy("hotelid", "month").agg(
+        F.sum("_nights").cast("long").alias("booked_nights"))
+    room_nights = (F.col("rooms") * F.dayofmonth(F.last_day(month))).cast("long")
+    return (
+        booked.join(capacity, "hotelid").join(hotels, "hotelid")
+        .select("hotelid", "title", "month", "rooms", "booked_nights", room_nights.alias("room_nights"),
+                (F.col("booked_nights") / room_nights).alias("occupancy"))
+    )
+
+
 _B = "(SELECT DISTINCT * FROM booking)"
 
 PERIOD_TOTALS_SQL = f"""
@@ -191,3 +243,22 @@ WHERE b.datecheckin >= DATE '2025-01-01' AND b.datecheckout <= DATE '2025-12-31'
 GROUP BY h.title, g.firstname, g.surname, g.patronymic, d.dsccondition
 HAVING count(*) > 3
 """
+
+HOTEL_OCCUPANCY_SQL = """
+WITH b AS (SELECT DISTINCT bookingid, roomid, datecheckin, datecheckout FROM booking
+           WHERE status IN ('Pending', 'Confirmed', 'CheckedIn', 'CheckedOut') AND datecheckout > datecheckin),
+m AS (SELECT roomid, datecheckin, datecheckout,
+        CAST(unnest(generate_series(date_trunc('month', datecheckin), date_trunc('month', datecheckout - 1),
+                                    INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM b),
+n AS (SELECT roomid, month,
+        datediff('day', greatest(datecheckin, month), least(datecheckout, CAST(month + INTERVAL 1 MONTH AS DATE)))
+          AS nights
+      FROM m),
+cap AS (SELECT r.hotelid, count(*) AS rooms FROM room r JOIN hotel h ON h.hotelid = r.hotelid GROUP BY r.hotelid)
+SELECT h.hotelid, h.title, n.month, CAST(cap.rooms AS BIGINT) AS rooms, CAST(sum(n.nights) AS BIGINT) AS booked_nights,
+  CAST(cap.rooms * day(last_day(n.month)) AS BIGINT) AS room_nights,
+  sum(n.nights) / (cap.rooms * day(last_day(n.month))) AS occupancy
+FROM n JOIN room r ON r.roomid = n.roomid JOIN hotel h ON h.hotelid = r.hotelid JOIN cap ON cap.hotelid = h.hotelid
+GROUP BY h.hotelid, h.title, n.month, cap.rooms
+"""

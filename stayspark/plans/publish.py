@@ -20,10 +20,12 @@ from pyspark.sql import types as T
 
 from stayspark.functions import DateLike, key_text
 from stayspark.operators import changes, quality
+from stayspark.plans.feed import apply_change_feed
 from stayspark.schema import BOOKING_COLUMNS, PASSPORT_LENGTH, PRIMARY_KEYS, TABLE_NAMES
 from stayspark.sources import csv as source_csv
 from stayspark.sources.parquet import (
     read_bookings_by_month,
+    read_version,
     write_bookings_by_month,
     write_version,
 )
@@ -88,6 +90,29 @@ def publish_guest_deletions(spark: SparkSession, t: Tables, root: str) -> DataFr
     return decisions.select(*changes.DELETE_COLUMNS)
 
 
+def publish_change_feed(spark: SparkSession, t: Tables, root: str) -> DataFrame:
+    """Apply the whole feed in seq order as one batch and publish every output.
+
+    Each decision set is staged before the steps that depend on it. Writes the
+    next booking, room and guest versions, the audit and rejected table of each
+    kind of change, and returns the new booking table as written.
+    """
+    outcome = apply_change_feed(t, t.change_feed, stage=lambda df, name: _stage(spark, df, root, name))
+    write_version(changes.admission_notices(outcome.admissions), root, "booking_insert_audit")
+    write_version(changes.admission_rejections(outcome.admissions), root, "booking_insert_rejected")
+    write_version(outcome.statuses.where("accepted").select(*changes.STATUS_COLUMNS), root, "booking_status_audit")
+    write_version(outcome.statuses.where(~F.col("accepted")).select(*changes.STATUS_COLUMNS), root,
+                  "booking_status_rejected")
+    write_version(outcome.prices.select(*changes.PRICE_COLUMNS), root, "room_price_audit")
+    write_version(outcome.prices.where(~F.col("accepted")).select(*changes.PRICE_COLUMNS), root,
+                  "room_price_rejected")
+    write_version(outcome.deletions.where(F.col("outcome") == "deleted"), root, "guest_deletion_audit")
+    write_version(outcome.deletions.where(F.col("outcome") == "refused"), root, "guest_deletion_rejected")
+    write_version(outcome.room, root, "room")
+    write_version(outcome.guest, root, "guest")
+    return read_version(spark, write_version(outcome.booking, root, "booking"), "booking")
+
+
 # --- bulk load ------------------------------------------------------------------------------------
 
 def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool = False,

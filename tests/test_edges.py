@@ -257,3 +257,31 @@ def test_guest_room_pairs_repeat_each_guest_once_per_room(spark):
     rows = lookups.guest_room_pairs(t).collect()
     assert sorted(r.firstname for r in rows) == ["Ada"] * 3 + ["Eli"] * 3
     assert lookups.guest_room_pairs(make_tables(spark, guest=[guest(1)])).count() == 0
+
+
+def test_hotel_occupancy_splits_stays_by_month(spark):
+    t = make_tables(
+        spark,
+        hotel=[hotel(1, title="Inn"), hotel(2, title="Lodge")],
+        room=[room(1, hotelid=1), room(2, hotelid=1), room(3, hotelid=2), room(4, hotelid=99)],
+        booking=[
+            booking(1, roomid=1, checkin="2025-01-30", checkout="2025-02-02"),   # 2 nights in Jan, 1 in Feb
+            booking(1, roomid=1, checkin="2025-01-30", checkout="2025-02-02"),   # a re-sent copy
+            booking(2, roomid=2, checkin="2025-02-01", checkout="2025-03-01", status="CheckedOut"),
+            booking(3, roomid=2, checkin="2025-02-10", checkout="2025-02-12", status="Cancelled"),
+            booking(4, roomid=3, checkin="2024-12-31", checkout="2025-01-01", status="Pending"),
+            booking(5, roomid=3, checkin="2025-03-05", checkout="2025-03-05"),   # no night
+            booking(6, roomid=3, checkin=None, checkout="2025-03-05"),
+            booking(7, roomid=4, checkin="2025-01-01", checkout="2025-01-05"),   # room of no hotel
+            booking(8, roomid=3, checkin="2025-01-10", checkout="2025-01-11", status="confirmed"),
+        ],
+    )
+    got = {(r.hotelid, r.month.isoformat()): r for r in reports.hotel_occupancy(t).collect()}
+    assert set(got) == {(1, "2025-01-01"), (1, "2025-02-01"), (2, "2024-12-01")}
+    jan, feb = got[(1, "2025-01-01")], got[(1, "2025-02-01")]
+    assert (jan.rooms, jan.booked_nights, jan.room_nights) == (2, 2, 62)
+    assert (feb.booked_nights, feb.room_nights) == (1 + 28, 56)
+    assert feb.occupancy == pytest.approx(29 / 56)
+    assert got[(2, "2024-12-01")].booked_nights == 1
+    clipped = reports.hotel_occupancy(t, start=dt.date(2025, 2, 15), end=dt.date(2025, 2, 20)).collect()
+    assert [(r.hotelid, r.month.isoformat(), r.booked_nights) for r in clipped] == [(1, "2025-02-01", 29)]
