@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -116,39 +117,52 @@ def publish_change_feed(spark: SparkSession, t: Tables, root: str) -> DataFrame:
 # --- bulk load ------------------------------------------------------------------------------------
 
 def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool = False,
-                      as_of: DateLike = dt.date(2025, 12, 31)) -> DataFrame:
+                      as_of: DateLike = dt.date(2025, 12, 31), parallel_tables: int = 4) -> DataFrame:
     """Load the eleven tables: drop exact copies, check every rule, write accepted and quarantined rows.
 
     Rules are evaluated on the de-duplicated tables, and a rejected parent does
-    not cascade to its children. Accepted guests get nine-character passports
-    (short ones right-padded); accepted bookings gain ``numberofnights``. The
-    quarantine keeps each rejected row with the sorted list of rules it broke.
+    not cascade to its children. Each row's failed rules are decided on the row
+    itself (see ``quality.mark_rows``). Accepted guests get nine-character
+    passports (short ones right-padded); accepted bookings gain
+    ``numberofnights``. The quarantine keeps each rejected row, led by its
+    ``row_key``, with the sorted list of rules it broke. Up to
+    ``parallel_tables`` tables are written at a time.
     """
     deduped = Tables(**{name: getattr(t, name).distinct() for name in TABLE_NAMES})
-    violations = _stage(spark, quality.validate_hotel_tables(deduped, as_of), root, "violations")
-    if strict and violations.limit(1).count():
-        raise RejectedRows("load_hotel_tables: rejected rows present; nothing was written")
-    tallies = []
-    for name in TABLE_NAMES:
-        rows = getattr(deduped, name).withColumn("_row_key", key_text(*PRIMARY_KEYS[name]))
-        broken = violations.where(F.col("table_name") == name).groupBy(F.col("row_key").alias("_row_key")).agg(
-            F.sort_array(F.collect_set("rule")).alias("failed_rules"))
+    marks = {name: quality.mark_rows(deduped, name, as_of) for name in TABLE_NAMES}
+    if strict:
+        broken = [name for name, marked in marks.items()
+                  if marked.where(F.size("failed_rules") > 0).limit(1).count()]
+        if broken:
+            raise RejectedRows(f"load_hotel_tables: rejected rows in {', '.join(broken)}; nothing was written")
+
+    def publish_table(name: str) -> dict[str, str]:
         # Both outputs come from one marking; keeping it (memory, then disk) saves recomputing the
-        # de-duplication for the second write, and a lost block is recomputed from the files.
-        marked = rows.join(broken, "_row_key", "left").persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = marked.where(F.col("failed_rules").isNull()).drop("_row_key", "failed_rules")
+        # de-duplication and the joins for the second write, and a lost block is recomputed.
+        marked = marks[name].persist(StorageLevel.MEMORY_AND_DISK)
+        accepted = marked.where(F.size("failed_rules") == 0).drop("failed_rules")
         if name == "guest":
             accepted = accepted.withColumn("passport", F.rpad("passport", PASSPORT_LENGTH, " "))
         if name == "booking":
             accepted = changes.derive_nights(accepted)
-        rejected = marked.where(F.col("failed_rules").isNotNull()).withColumnRenamed("_row_key", "row_key")
-        written = {
-            "accepted": write_version(accepted, os.path.join(root, "accepted"), name),
-            "rejected": write_version(rejected, os.path.join(root, "quarantine"), name),
-        }
-        marked.unpersist()
+        rejected = marked.where(F.size("failed_rules") > 0).select(
+            key_text(*PRIMARY_KEYS[name]).alias("row_key"), *marked.columns)
+        try:
+            return {
+                "accepted": write_version(accepted, os.path.join(root, "accepted"), name),
+                "rejected": write_version(rejected, os.path.join(root, "quarantine"), name),
+            }
+        finally:
+            marked.unpersist()
+
+    # The tables are independent, so their jobs are submitted side by side; small tables then
+    # share the cluster with the large ones instead of waiting behind them.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        written = dict(zip(TABLE_NAMES, pool.map(publish_table, TABLE_NAMES)))
+    tallies = []
+    for name in TABLE_NAMES:
         tallies.append(getattr(t, name).select(F.lit(name).alias("table_name"), F.lit("read").alias("kind")))
-        for kind, path in written.items():
+        for kind, path in written[name].items():
             tallies.append(spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")))
     counts = reduce(DataFrame.unionByName, tallies).groupBy("table_name").agg(
         *[F.count_if(F.col("kind") == k).alias(k) for k in ("read", "accepted", "rejected")])

@@ -10,9 +10,11 @@ from builders import booking, change, guest, hotel, make_tables, room
 from compare import spark_rows
 from pyspark.sql import functions as F
 
-from stayspark.operators import changes
+from stayspark.functions import key_text
+from stayspark.operators import changes, quality
 from stayspark.plans import publish
 from stayspark.plans.feed import apply_change_feed
+from stayspark.schema import PRIMARY_KEYS, TABLE_NAMES
 from stayspark.sources import csv as source_csv
 from stayspark.tables import Tables
 
@@ -136,3 +138,19 @@ def test_feed_batch_matches_separate_jobs_where_independent(spark, sf001):
     assert sorted(spark_rows(outcome.prices.select(*changes.PRICE_COLUMNS))[1], key=repr) == sorted(
         spark_rows(changes.update_room_prices(t))[1], key=repr)
     assert outcome.booking.count() == t.bookings.count() + outcome.admissions.where("accepted").count()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_row_marks_agree_with_the_violation_report(spark, folder_name, sf001, odd_dir):
+    folder = sf001 if folder_name == "sf0.01" else odd_dir
+    t = Tables.read(spark, folder)
+    deduped = Tables(**{name: getattr(t, name).distinct() for name in TABLE_NAMES})
+    report = quality.validate_hotel_tables(deduped).groupBy("table_name", "row_key").agg(
+        F.sort_array(F.collect_set("rule")).alias("rules"))
+    for name in TABLE_NAMES:
+        marked = quality.mark_rows(deduped, name).withColumn("row_key", key_text(*PRIMARY_KEYS[name]))
+        assert marked.count() == deduped.as_dict()[name].count()
+        got = marked.where(F.size("failed_rules") > 0).groupBy("row_key").agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("failed_rules")))).alias("rules"))
+        want = report.where(F.col("table_name") == name).select("row_key", "rules")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name
