@@ -62,15 +62,18 @@ def apply_defaults(batch: DataFrame, table: str) -> DataFrame:
     return out
 
 
-def assign_ids(t: Tables, inserts: DataFrame | None = None) -> DataFrame:
+def assign_ids(t: Tables, inserts: DataFrame | None = None, largest_supplied: Column | None = None) -> DataFrame:
     """Give inserts without a bookingid new ids m+1, m+2, ... in seq order.
 
     m is the largest bookingid in booking and among the supplied ids of the
-    inserts (0 if none). Output: change_id, bookingid, assigned.
+    inserts (0 if none). ``largest_supplied`` replaces the latter when the
+    inserts are only the undecided part of a longer feed. Output: change_id,
+    bookingid, assigned.
     """
     ins = booking_inserts(t) if inserts is None else inserts
     largest_existing = t.booking.select(F.max("bookingid")).scalar()
-    largest_supplied = ins.select(F.max("bookingid")).scalar()
+    if largest_supplied is None:
+        largest_supplied = ins.select(F.max("bookingid")).scalar()
     m = F.greatest(F.coalesce(largest_existing, F.lit(0).cast("long")),
                    F.coalesce(largest_supplied, F.lit(0).cast("long")))
     missing = ins.where(F.col("bookingid").isNull()).select("change_id", "seq")
@@ -83,7 +86,7 @@ def assign_ids(t: Tables, inserts: DataFrame | None = None) -> DataFrame:
 
 
 def admit_decisions(t: Tables, inserts: DataFrame | None = None,
-                    existing_ids: DataFrame | None = None) -> DataFrame:
+                    existing_ids: DataFrame | None = None, largest_supplied: Column | None = None) -> DataFrame:
     """Decide every booking insert: id, defaults, first failing reason, nights and amount.
 
     Reasons, the first that applies: null_date, dates, status, unknown_room,
@@ -91,10 +94,10 @@ def admit_decisions(t: Tables, inserts: DataFrame | None = None,
     already booked, or an earlier insert by seq with that id was accepted).
     Accepted stays are priced nights x the room's nightly price, overwriting a
     supplied amount. ``existing_ids`` (default: booking's ids) are the ids
-    already taken.
+    already taken; ``largest_supplied`` is passed on to ``assign_ids``.
     """
     ins = booking_inserts(t) if inserts is None else inserts
-    ids = assign_ids(t, ins)
+    ids = assign_ids(t, ins, largest_supplied)
     taken = t.booking.select("bookingid") if existing_ids is None else existing_ids
     rows = (
         apply_defaults(ins.drop("bookingid"), "booking")

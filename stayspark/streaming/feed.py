@@ -14,6 +14,11 @@ each micro-batch in ``foreachBatch``:
   room price audits and inserts with a supplied id depend only on earlier
   changes, which have all arrived once the change's event time is older than
   the newest arrival minus ``allowed_lateness``;
+* the order-dependent streams carry only what later batches need from one
+  batch to the next: the changes not yet decided, a one-row clock (newest
+  arrival, largest supplied id) and, for prices, the last accepted price per
+  room. A batch reads those of the batch before it, never the whole log, so
+  its work does not grow with the length of the stream;
 * what only the whole feed can decide (ids for inserts without one, which
   continue after the largest id anywhere in the feed) is written when the
   stream has consumed its input, as the final batch.
@@ -82,6 +87,25 @@ class StreamRun:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def batches(self, name: str) -> list[int]:
+        """Numeric batch ids with a committed folder of output ``name``."""
+        fs, p = _fs(self.spark, os.path.join(self.root, name))
+        if not fs.exists(p):
+            return []
+        ids = []
+        for status in fs.listStatus(p):
+            folder = status.getPath().getName()
+            if folder.startswith("batch_id=") and folder[9:].isdigit() and fs.exists(
+                    status.getPath().suffix("/_SUCCESS")):
+                ids.append(int(folder[9:]))
+        return sorted(ids)
+
+    def previous(self, name: str, batch_id: int | str) -> DataFrame | None:
+        """Output ``name`` of the latest numeric batch before ``batch_id`` (before the final batch: the
+        latest of all), or None. A re-run batch therefore reads what the batch before it left."""
+        ids = [i for i in self.batches(name) if batch_id == FINAL_BATCH or i < int(batch_id)]
+        return self.spark.read.parquet(self.batch_path(name, ids[-1])) if ids else None
+
     def log(self) -> DataFrame:
         log = self.read("change_log")
         return log if log is not None else self.spark.createDataFrame([], CHANGE_FEED_SCHEMA)
@@ -103,15 +127,30 @@ def _kind(entity: str, op: str):
     return (F.col("entity") == entity) & (F.col("op") == op)
 
 
-def _horizon(log: DataFrame, lateness: dt.timedelta):
-    """The event time up to which every change has arrived, as a scalar subquery."""
-    return log.agg(F.max("arrival_time") - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")).scalar()
+def _carry(run: StreamRun, name: str, batch_id: int | str, arrived: DataFrame | None) -> DataFrame | None:
+    """The undecided rows left by the previous batch plus the rows that arrived in this one."""
+    frames = [df for df in (run.previous(name, batch_id), arrived) if df is not None]
+    return frames[0].unionByName(frames[1]) if len(frames) == 2 else (frames[0] if frames else None)
+
+
+def _advance_clock(run: StreamRun, batch_id: int | str, arrived: DataFrame | None, **maxima: str) -> DataFrame:
+    """A one-row table of running maxima (newest arrival and ``maxima`` columns), written per batch."""
+    names = {"max_arrival": "arrival_time", **maxima}
+    now = [] if arrived is None else [arrived.agg(*[F.max(col).alias(n) for n, col in names.items()])]
+    before = run.previous("clock", batch_id)
+    frames = ([before] if before is not None else []) + now
+    if not frames:
+        return None
+    clock = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    clock = clock.agg(*[F.max(n).alias(n) for n in names])
+    return clock if arrived is None else run.write(clock, "clock", batch_id)
 
 
-def _not_yet(run: StreamRun, decided: DataFrame, name: str, batch_id: int | str) -> DataFrame:
-    """Decisions not written by an earlier batch (a re-run of ``batch_id`` writes its rows again)."""
-    done = run.read(name, except_batch=batch_id)
-    return decided if done is None else decided.join(done.select("change_id"), "change_id", "left_anti")
+def _ready(pending: DataFrame, clock: DataFrame, lateness: dt.timedelta) -> DataFrame:
+    """Changes older than the newest arrival minus ``lateness``: every change of a smaller seq has
+    arrived, since no change arrives later than ``lateness`` after its event time."""
+    horizon = clock.select(F.col("max_arrival") - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS"))
+    return pending.where(F.col("event_time") < horizon.scalar())
 
 
 # --- order-free streams ---------------------------------------------------------------------------
@@ -176,18 +215,33 @@ def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root
     run = StreamRun(spark, root)
     stream = feed_source(spark, feed_path, max_files_per_trigger).where(_kind("room", "update")).dropDuplicates(
         ["change_id"])
-
-    def decide(batch_id: int | str, final: bool) -> None:
-        log = run.log().select("change_id", "seq", "roomid", "new_price", "event_time", "arrival_time")
-        decided = changes.price_decisions(t, log.select("change_id", "seq", "roomid", "new_price"))
-        if not final:
-            ready = log.where(F.col("event_time") <= _horizon(log, allowed_lateness)).select("change_id")
-            decided = decided.join(ready, "change_id", "left_semi")
-        run.write(_not_yet(run, decided, "room_price_audit", batch_id), "room_price_audit", batch_id)
-
-    run_stream(run, stream, lambda batch, batch_id: decide(batch_id, final=False))
+    cols = ["change_id", "seq", "roomid", "new_price", "event_time", "arrival_time"]
+
+    def decide(batch: DataFrame | None, batch_id: int | str) -> None:
+        arrived = None if batch is None else batch.select(*cols)
+        pending = _carry(run, "price_pending", batch_id, arrived)
+        clock = _advance_clock(run, batch_id, arrived)
+        if pending is None:
+            return
+        ready = pending if batch is None else _ready(pending, clock, allowed_lateness)
+        state = run.previous("price_state", batch_id)
+        rooms = t.room
+        if state is not None:
+            rooms = rooms.join(state.select("roomid", "_price"), "roomid", "left").withColumn(
+                "pricepernight", F.coalesce("_price", "pricepernight")).select(*t.room.columns)
+        decided = run.write(changes.price_decisions(t.with_(room=rooms), ready.select(
+            "change_id", "seq", "roomid", "new_price")), "room_price_audit", batch_id)
+        latest = decided.where(F.col("accepted") & F.col("known_room")).select(
+            "roomid", F.col("new_price").alias("_price"), F.col("seq").alias("_seq"))
+        if state is not None:
+            latest = state.unionByName(latest)
+        run.write(latest.groupBy("roomid").agg(F.max_by("_price", "_seq").alias("_price"), F.max("_seq").alias("_seq")),
+                  "price_state", batch_id)
+        run.write(pending.join(ready.select("change_id"), "change_id", "left_anti"), "price_pending", batch_id)
+
+    run_stream(run, stream, decide)
     if finish:
-        decide(FINAL_BATCH, final=True)
+        decide(None, FINAL_BATCH)
     audit = run.read("room_price_audit")
     if audit is None:
         return spark.createDataFrame([], "change_id bigint, roomid bigint, old_price decimal(10,2), "
@@ -210,21 +264,36 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
     stream = feed_source(spark, feed_path, max_files_per_trigger).where(_kind("booking", "insert")).dropDuplicates(
         ["change_id"])
 
-    def decide(batch_id: int | str, final: bool) -> None:
-        log = run.log()
-        decided = changes.admit_decisions(t, log)
-        if not final:
-            ready = log.where((F.col("event_time") <= _horizon(log, allowed_lateness))
-                              & F.col("bookingid").isNotNull()).select("change_id")
-            decided = decided.join(ready, "change_id", "left_semi")
-        written = run.write(_not_yet(run, decided, "admissions", batch_id), "admissions", batch_id)
+    def decide(batch: DataFrame | None, batch_id: int | str) -> None:
+        if batch is not None:
+            # inserts without an id wait for the final batch in an append-only folder
+            run.write(batch.where(F.col("bookingid").isNull()), "idless_inserts", batch_id)
+        arrived = None if batch is None else batch.where(F.col("bookingid").isNotNull())
+        pending = _carry(run, "insert_pending", batch_id, arrived)
+        clock = _advance_clock(run, batch_id, arrived, max_supplied="bookingid")
+        if batch is None:
+            idless = run.read("idless_inserts")
+            ready = pending if idless is None else (idless if pending is None else pending.unionByName(idless))
+        else:
+            ready = _ready(pending, clock, allowed_lateness)
+        if ready is None:
+            return
+        admitted = run.read("admissions", except_batch=batch_id)
+        taken = t.booking.select("bookingid")
+        if admitted is not None:
+            taken = taken.unionByName(admitted.where("accepted").select("bookingid"))
+        largest = None if clock is None else clock.select("max_supplied").scalar()
+        written = run.write(changes.admit_decisions(t, ready, existing_ids=taken, largest_supplied=largest),
+                            "admissions", batch_id)
         run.write(changes.admitted_booking_rows(written), "booking_inserts", batch_id)
         run.write(changes.admission_notices(written), "booking_insert_audit", batch_id)
         run.write(changes.admission_rejections(written), "booking_insert_rejected", batch_id)
+        if batch is not None:
+            run.write(pending.join(ready.select("change_id"), "change_id", "left_anti"), "insert_pending", batch_id)
 
-    run_stream(run, stream, lambda batch, batch_id: decide(batch_id, final=False))
+    run_stream(run, stream, decide)
     if finish:
-        decide(FINAL_BATCH, final=True)
+        decide(None, FINAL_BATCH)
     admissions = run.read("admissions")
     if admissions is None:
         return spark.createDataFrame([], changes.admit_bookings(t, t.change_feed.limit(0)).schema)

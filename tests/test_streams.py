@@ -65,6 +65,11 @@ def test_stream_stopped_and_resumed_equals_batch(spark, feed_parts, name):
     resumed = stream_job(spark, t, source, root, max_files_per_trigger=1)
     _same(resumed, batch_job(t))
     assert resumed.count() == resumed.select("change_id" if "change_id" in resumed.columns else "guestid").distinct().count()
+    decided = {"stream_admit_bookings": "admissions", "stream_room_price_audit": "room_price_audit"}.get(name)
+    if decided:
+        # changes whose earlier changes have all arrived are decided before the feed is finished
+        early = spark.read.parquet(os.path.join(root, decided)).where(F.col("batch_id") != "final")
+        assert early.count() > 0
 
 
 def test_booking_change_stream_resumed_equals_batch(spark, feed_parts):
