@@ -133,14 +133,19 @@ def guest_room_pairs(t: Tables) -> DataFrame:
 
     Only the guest columns are shown, so each guest row is repeated once per room
     row. The room table contributes nothing but its row count (a scalar
-    subquery), and the repetition is generated inside each guest partition; no
-    room rows are shipped or paired.
+    subquery), and the repetition is generated per (guest, chunk of rooms); no
+    room rows are shipped or paired. The (guest, chunk) rows, far fewer than the
+    output, are spread over the shuffle partitions first (an explicit count, so
+    adaptive coalescing keeps them apart), so the expansion runs in parallel
+    even when the guest table is stored in few files.
     """
     n_rooms = t.room.select(F.count(F.lit(1))).scalar()
     last_chunk = (F.ceil(n_rooms / _PAIR_CHUNK) - 1).cast("long")
     chunks = F.when(n_rooms > 0, F.sequence(F.lit(0).cast("long"), last_chunk)).otherwise(
         F.array().cast("array<bigint>"))
-    g = t.guest.select("firstname", "surname", F.explode(chunks).alias("chunk"))
+    parts = int(t.guest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    g = (t.guest.select("guestid", "firstname", "surname", F.explode(chunks).alias("chunk"))
+         .repartition(parts, "guestid", "chunk"))
     size = F.least(F.lit(_PAIR_CHUNK).cast("long"), n_rooms - F.col("chunk") * _PAIR_CHUNK)
     return g.select("firstname", "surname", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("i")).drop("i")
 
