@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from stayspark.sources.parquet import (
     read_bookings_by_month,
     read_version,
     write_bookings_by_month,
+    write_side_by_side,
     write_version,
 )
 from stayspark.tables import Tables
@@ -41,6 +41,11 @@ def _stage(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFram
     return spark.read.parquet(write_version(df, os.path.join(root, "_staging"), name))
 
 
+def _write_all(root: str, outputs: dict[str, DataFrame]) -> dict[str, str]:
+    """Write independent outputs under ``root`` side by side; their paths by name."""
+    return write_side_by_side({name: partial(write_version, df, root, name) for name, df in outputs.items()})
+
+
 def _fail_if_rejected(decisions: DataFrame, accepted_col: str, what: str) -> None:
     bad = decisions.where(~F.col(accepted_col)).limit(1).count()
     if bad:
@@ -53,9 +58,11 @@ def publish_admissions(spark: SparkSession, t: Tables, root: str, strict: bool =
     if strict:
         _fail_if_rejected(decisions, "accepted", "admit_bookings")
     booking = t.bookings.select(*BOOKING_COLUMNS).unionByName(changes.admitted_booking_rows(decisions))
-    write_version(booking, root, "booking")
-    write_version(changes.admission_notices(decisions), root, "booking_insert_audit")
-    write_version(changes.admission_rejections(decisions), root, "booking_insert_rejected")
+    _write_all(root, {
+        "booking": booking,
+        "booking_insert_audit": changes.admission_notices(decisions),
+        "booking_insert_rejected": changes.admission_rejections(decisions),
+    })
     return decisions.select(*changes.ADMIT_COLUMNS)
 
 
@@ -64,10 +71,11 @@ def publish_status_changes(spark: SparkSession, t: Tables, root: str, strict: bo
     decisions = _stage(spark, changes.status_decisions(t), root, "status_changes")
     if strict:
         _fail_if_rejected(decisions, "accepted", "update_booking_status")
-    write_version(changes.with_statuses(t.bookings, changes.latest_statuses(decisions)), root, "booking")
-    write_version(decisions.where("accepted").select(*changes.STATUS_COLUMNS), root, "booking_status_audit")
-    write_version(decisions.where(~F.col("accepted")).select(*changes.STATUS_COLUMNS), root,
-                  "booking_status_rejected")
+    _write_all(root, {
+        "booking": changes.with_statuses(t.bookings, changes.latest_statuses(decisions)),
+        "booking_status_audit": decisions.where("accepted").select(*changes.STATUS_COLUMNS),
+        "booking_status_rejected": decisions.where(~F.col("accepted")).select(*changes.STATUS_COLUMNS),
+    })
     return decisions.select(*changes.STATUS_COLUMNS)
 
 
@@ -76,18 +84,22 @@ def publish_price_changes(spark: SparkSession, t: Tables, root: str, strict: boo
     decisions = _stage(spark, changes.price_decisions(t), root, "price_changes")
     if strict:
         _fail_if_rejected(decisions, "accepted", "update_room_prices")
-    write_version(changes.repriced_rooms(t.room, decisions), root, "room")
-    write_version(decisions.select(*changes.PRICE_COLUMNS), root, "room_price_audit")
-    write_version(decisions.where(~F.col("accepted")).select(*changes.PRICE_COLUMNS), root, "room_price_rejected")
+    _write_all(root, {
+        "room": changes.repriced_rooms(t.room, decisions),
+        "room_price_audit": decisions.select(*changes.PRICE_COLUMNS),
+        "room_price_rejected": decisions.where(~F.col("accepted")).select(*changes.PRICE_COLUMNS),
+    })
     return decisions.select(*changes.PRICE_COLUMNS)
 
 
 def publish_guest_deletions(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """Delete requested guests without bookings: a guest version, notices, refusals."""
     decisions = _stage(spark, changes.delete_guests(t), root, "guest_deletions")
-    write_version(changes.remaining_guests(t.guest, decisions), root, "guest")
-    write_version(decisions.where(F.col("outcome") == "deleted"), root, "guest_deletion_audit")
-    write_version(decisions.where(F.col("outcome") == "refused"), root, "guest_deletion_rejected")
+    _write_all(root, {
+        "guest": changes.remaining_guests(t.guest, decisions),
+        "guest_deletion_audit": decisions.where(F.col("outcome") == "deleted"),
+        "guest_deletion_rejected": decisions.where(F.col("outcome") == "refused"),
+    })
     return decisions.select(*changes.DELETE_COLUMNS)
 
 
@@ -99,19 +111,20 @@ def publish_change_feed(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     kind of change, and returns the new booking table as written.
     """
     outcome = apply_change_feed(t, t.change_feed, stage=lambda df, name: _stage(spark, df, root, name))
-    write_version(changes.admission_notices(outcome.admissions), root, "booking_insert_audit")
-    write_version(changes.admission_rejections(outcome.admissions), root, "booking_insert_rejected")
-    write_version(outcome.statuses.where("accepted").select(*changes.STATUS_COLUMNS), root, "booking_status_audit")
-    write_version(outcome.statuses.where(~F.col("accepted")).select(*changes.STATUS_COLUMNS), root,
-                  "booking_status_rejected")
-    write_version(outcome.prices.select(*changes.PRICE_COLUMNS), root, "room_price_audit")
-    write_version(outcome.prices.where(~F.col("accepted")).select(*changes.PRICE_COLUMNS), root,
-                  "room_price_rejected")
-    write_version(outcome.deletions.where(F.col("outcome") == "deleted"), root, "guest_deletion_audit")
-    write_version(outcome.deletions.where(F.col("outcome") == "refused"), root, "guest_deletion_rejected")
-    write_version(outcome.room, root, "room")
-    write_version(outcome.guest, root, "guest")
-    return read_version(spark, write_version(outcome.booking, root, "booking"), "booking")
+    outputs = {
+        "booking_insert_audit": changes.admission_notices(outcome.admissions),
+        "booking_insert_rejected": changes.admission_rejections(outcome.admissions),
+        "booking_status_audit": outcome.statuses.where("accepted").select(*changes.STATUS_COLUMNS),
+        "booking_status_rejected": outcome.statuses.where(~F.col("accepted")).select(*changes.STATUS_COLUMNS),
+        "room_price_audit": outcome.prices.select(*changes.PRICE_COLUMNS),
+        "room_price_rejected": outcome.prices.where(~F.col("accepted")).select(*changes.PRICE_COLUMNS),
+        "guest_deletion_audit": outcome.deletions.where(F.col("outcome") == "deleted"),
+        "guest_deletion_rejected": outcome.deletions.where(F.col("outcome") == "refused"),
+        "room": outcome.room,
+        "guest": outcome.guest,
+        "booking": outcome.booking,
+    }
+    return read_version(spark, _write_all(root, outputs)["booking"], "booking")
 
 
 # --- bulk load ------------------------------------------------------------------------------------
@@ -155,10 +168,7 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
         finally:
             marked.unpersist()
 
-    # The tables are independent, so their jobs are submitted side by side; small tables then
-    # share the cluster with the large ones instead of waiting behind them.
-    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
-        written = dict(zip(TABLE_NAMES, pool.map(publish_table, TABLE_NAMES)))
+    written = write_side_by_side({name: partial(publish_table, name) for name in TABLE_NAMES}, parallel_tables)
     tallies = []
     for name in TABLE_NAMES:
         tallies.append(getattr(t, name).select(F.lit(name).alias("table_name"), F.lit("read").alias("kind")))
@@ -193,16 +203,17 @@ CSV_INGEST_COLUMNS = T.StructType([
 
 def csv_ingest(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     """Export each table in the source CSV dialect, read it back typed, and compare as multisets."""
-    results = []
-    for name in TABLE_NAMES:
+    def roundtrip(name: str) -> tuple[str, int, int, bool]:
         table = getattr(t, name)
         path = os.path.join(root, "csv", name)
         source_csv.write_source_csv(table, path, name)
         back = source_csv.read_source_csv(spark, path, name)
         written, read = table.count(), back.count()
         same = written == read and back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
-        results.append((name, written, read, bool(same)))
-    return spark.createDataFrame(results, CSV_INGEST_COLUMNS)
+        return name, written, read, bool(same)
+
+    results = write_side_by_side({name: partial(roundtrip, name) for name in TABLE_NAMES})
+    return spark.createDataFrame([results[name] for name in TABLE_NAMES], CSV_INGEST_COLUMNS)
 
 
 # The round trip returns booking exactly as stored, copies included.

@@ -8,6 +8,8 @@ files it is reading.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,18 @@ def write_version(df: DataFrame, root: str, name: str, partition_by: tuple[str,
     return path
 
 
+def write_side_by_side(writes: dict[str, Callable[[], object]], parallel: int = 4) -> dict[str, object]:
+    """Run independent writes as concurrent Spark jobs and return each result by name.
+
+    Outputs derived from the same staged inputs do not depend on each other;
+    submitting them together lets small writes share the cluster with large
+    ones. The first failure is raised once every submitted write has ended.
+    """
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_version(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Scan a written table, with its declared schema when it is one of the eleven tables."""
     reader = spark.read

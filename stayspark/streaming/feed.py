@@ -31,6 +31,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ from pyspark.sql import functions as F
 from stayspark.operators import changes
 from stayspark.plans.feed import apply_change_feed
 from stayspark.schema import CHANGE_FEED_SCHEMA
+from stayspark.sources.parquet import write_side_by_side
 from stayspark.tables import Tables
 
 FINAL_BATCH = "final"
@@ -315,13 +317,16 @@ def booking_change_stream(spark: SparkSession, t: Tables, feed_path: str, root:
     if not finish:
         return None
     outcome = apply_change_feed(t, run.log(), stage=lambda df, name: run.write_table(df, name))
-    run.write_table(changes.admission_notices(outcome.admissions), "booking_insert_audit")
-    run.write_table(changes.admission_rejections(outcome.admissions), "booking_insert_rejected")
-    run.write_table(outcome.statuses.where("accepted"), "booking_status_audit")
-    run.write_table(outcome.statuses.where(~F.col("accepted")), "booking_status_rejected")
-    run.write_table(outcome.room, "room")
-    run.write_table(outcome.guest, "guest")
-    return run.write_table(outcome.booking, "booking")
+    tables = write_side_by_side({name: partial(run.write_table, df, name) for name, df in {
+        "booking_insert_audit": changes.admission_notices(outcome.admissions),
+        "booking_insert_rejected": changes.admission_rejections(outcome.admissions),
+        "booking_status_audit": outcome.statuses.where("accepted"),
+        "booking_status_rejected": outcome.statuses.where(~F.col("accepted")),
+        "room": outcome.room,
+        "guest": outcome.guest,
+        "booking": outcome.booking,
+    }.items()})
+    return tables["booking"]
 
 
 def _fs(spark: SparkSession, path: str):
