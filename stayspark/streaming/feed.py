@@ -83,6 +83,10 @@ class StreamRun:
             df = df.where(F.col("batch_id").cast("string") != str(except_batch))
         return df.drop("batch_id")
 
+    def write_all(self, batch_id: int | str, outputs: dict[str, DataFrame]) -> None:
+        """Write one batch's independent outputs side by side."""
+        write_side_by_side({name: partial(self.write, df, name, batch_id) for name, df in outputs.items()})
+
     def write_table(self, df: DataFrame, name: str) -> DataFrame:
         """Write a current table derived when the feed is finished (a re-run rewrites it)."""
         path = os.path.join(self.root, "tables", name)
@@ -191,8 +195,10 @@ def stream_guest_deletions(spark: SparkSession, t: Tables, feed_path: str, root:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decided = run.write(changes.delete_guests(t, batch.select("guestid")), "guest_decisions", batch_id)
-        run.write(decided.where(F.col("outcome") == "deleted"), "guest_deletion_audit", batch_id)
-        run.write(decided.where(F.col("outcome") == "refused"), "guest_deletion_rejected", batch_id)
+        run.write_all(batch_id, {
+            "guest_deletion_audit": decided.where(F.col("outcome") == "deleted"),
+            "guest_deletion_rejected": decided.where(F.col("outcome") == "refused"),
+        })
 
     run_stream(run, stream, handle)
     decisions = run.read("guest_decisions")
@@ -237,9 +243,11 @@ def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root
             "roomid", F.col("new_price").alias("_price"), F.col("seq").alias("_seq"))
         if state is not None:
             latest = state.unionByName(latest)
-        run.write(latest.groupBy("roomid").agg(F.max_by("_price", "_seq").alias("_price"), F.max("_seq").alias("_seq")),
-                  "price_state", batch_id)
-        run.write(pending.join(ready.select("change_id"), "change_id", "left_anti"), "price_pending", batch_id)
+        run.write_all(batch_id, {
+            "price_state": latest.groupBy("roomid").agg(F.max_by("_price", "_seq").alias("_price"),
+                                                        F.max("_seq").alias("_seq")),
+            "price_pending": pending.join(ready.select("change_id"), "change_id", "left_anti"),
+        })
 
     run_stream(run, stream, decide)
     if finish:
@@ -287,11 +295,14 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
         largest = None if clock is None else clock.select("max_supplied").scalar()
         written = run.write(changes.admit_decisions(t, ready, existing_ids=taken, largest_supplied=largest),
                             "admissions", batch_id)
-        run.write(changes.admitted_booking_rows(written), "booking_inserts", batch_id)
-        run.write(changes.admission_notices(written), "booking_insert_audit", batch_id)
-        run.write(changes.admission_rejections(written), "booking_insert_rejected", batch_id)
+        outputs = {
+            "booking_inserts": changes.admitted_booking_rows(written),
+            "booking_insert_audit": changes.admission_notices(written),
+            "booking_insert_rejected": changes.admission_rejections(written),
+        }
         if batch is not None:
-            run.write(pending.join(ready.select("change_id"), "change_id", "left_anti"), "insert_pending", batch_id)
+            outputs["insert_pending"] = pending.join(ready.select("change_id"), "change_id", "left_anti")
+        run.write_all(batch_id, outputs)
 
     run_stream(run, stream, decide)
     if finish:
