@@ -164,12 +164,16 @@ def guests_by_location(t: Tables, fragment: str = "Kyiv") -> DataFrame:
 
 
 def manager_bookings(t: Tables) -> DataFrame:
-    """Managers and the bookings they handled, ordered by manager first name (binary order)."""
+    """Managers and the bookings they handled, ordered by manager first name (binary order).
+
+    The booking id breaks ties, so the range partitioning of the sort can split
+    a common first name over several tasks.
+    """
     return (
         t.bookings_with("managerid", "status")
         .join(t.bounded("manager").select("managerid", "firstname", "surname"), "managerid")
         .select("firstname", "surname", "bookingid", "status")
-        .orderBy("firstname")
+        .orderBy("firstname", "bookingid")
     )
 
 

@@ -186,17 +186,18 @@ def row_rules(table: str, as_of: DateLike = AS_OF) -> RuleList:
             + adult_rules(table, as_of) + length_rules(table))
 
 
-def with_repeat_flags(rows: DataFrame, table: str) -> tuple[DataFrame, RuleList]:
-    """``rows`` with one flag per primary or unique key whose value another row also holds.
+def with_repeat_flags(rows: DataFrame, table: str, base: DataFrame) -> tuple[DataFrame, RuleList]:
+    """``rows`` with one flag per primary or unique key whose value another row of ``base`` also holds.
 
-    Each key's repeated values come from a grouped count with a partial step
-    and are joined back on the key; a NULL in the key never matches, so it
-    passes, as in ``key_violations``.
+    Each key's repeated values come from a grouped count over ``base`` (the
+    table's rows, before any other join) with a partial step, and are joined
+    back on the key; a NULL in the key never matches, so it passes, as in
+    ``key_violations``.
     """
     rules = []
     for i, key in enumerate((PRIMARY_KEYS[table], *UNIQUE_KEYS.get(table, ()))):
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        repeated = (rows.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = (base.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
                     .where(F.col("_n") > 1).select(*key, F.lit(True).alias(f"_rep{i}")))
         rows = rows.join(repeated, list(key), "left")
         rules.append(("unique:" + "+".join(key), F.col(f"_rep{i}").isNotNull()))
@@ -210,8 +211,9 @@ def mark_rows(t: Tables, table: str, as_of: DateLike = AS_OF) -> DataFrame:
     plan: row-local predicates, one flag per foreign key and one per repeated
     key, so no violation table is joined back on a text key.
     """
-    rows, fk_rules = with_parent_flags(t, table, getattr(t, table))
-    rows, key_rules = with_repeat_flags(rows, table)
+    base = getattr(t, table)
+    rows, fk_rules = with_parent_flags(t, table, base)
+    rows, key_rules = with_repeat_flags(rows, table, base)
     rules = row_rules(table, as_of) + fk_rules + key_rules
     failed = F.sort_array(F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules])))
     return rows.select(*SCHEMAS[table].fieldNames(), failed.alias("failed_rules"))

@@ -89,11 +89,16 @@ def hotel_room_types(t: Tables, sep: str = ", ") -> DataFrame:
 
 
 def bookings_by_hotel(t: Tables) -> DataFrame:
-    """All bookings with hotel title and room type, by title, then amount highest first (NULL first)."""
+    """All bookings with hotel title and room type, by title, then amount highest first (NULL first).
+
+    The booking id breaks the remaining ties before it is projected away, so
+    the range partitioning of the sort can split a hot (title, amount) value.
+    """
     return (
         _stays(t, t.bookings_with("roomid", "status", "amount"))
-        .select("title", "roomtype", "status", "amount")
-        .orderBy(F.col("title").asc(), F.col("amount").desc_nulls_first())
+        .select("title", "roomtype", "status", "amount", "bookingid")
+        .orderBy(F.col("title").asc(), F.col("amount").desc_nulls_first(), F.col("bookingid").asc())
+        .drop("bookingid")
     )
 
 

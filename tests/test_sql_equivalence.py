@@ -80,3 +80,13 @@ def test_matches_sql(spark, name, folder_name, sf001, odd_dir):
 
 def test_guest_room_pairs_matches_sql(spark, sf0001):
     assert_same(lookups.guest_room_pairs(Tables.read(spark, sf0001)), sf0001, lookups.GUEST_ROOM_PAIRS_SQL)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_sorted_listings_keep_their_order(spark, folder_name, sf001, odd_dir):
+    folder = sf001 if folder_name == "sf0.01" else odd_dir
+    t = Tables.read(spark, folder)
+    assert_same(lookups.manager_bookings(t), folder, lookups.MANAGER_BOOKINGS_SQL, ordered_by=1)
+    rows = reports.bookings_by_hotel(t).collect()
+    keys = [(r.title, r.amount is not None, -(r.amount or 0)) for r in rows]
+    assert keys == sorted(keys, key=lambda k: (k[0].encode("utf-8"), k[1], k[2]))
