@@ -144,6 +144,10 @@ def hotel_occupancy(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hotel_occupancy(_t(spark, folder))
 
 
+def hotel_revpar(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hotel_revpar(_t(spark, folder))
+
+
 def frequent_discount_guests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.frequent_discount_guests(_t(spark, folder))
 

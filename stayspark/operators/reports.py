@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.functions import DateLike, date_lit, decimal_lit, within
+from stayspark.functions import DateLike, date_lit, decimal_lit, nights, within
 from stayspark.functions.numbering import number_rows
 from stayspark.schema import TOTAL
 from stayspark.tables import Tables
@@ -138,19 +138,15 @@ def frequent_discount_guests(t: Tables, start: DateLike = dt.date(2025, 1, 1), e
 OCCUPYING_STATUSES = ("Pending", "Confirmed", "CheckedIn", "CheckedOut")
 
 
-def hotel_occupancy(t: Tables, start: DateLike | None = None, end: DateLike | None = None,
-                    statuses: tuple[str, ...] = OCCUPYING_STATUSES) -> DataFrame:
-    """Booked room-nights per hotel and calendar month over the hotel's room count.
+def _nights_by_month(t: Tables, start: DateLike | None, end: DateLike | None,
+                     statuses: tuple[str, ...]) -> DataFrame:
+    """Per stay and calendar month it touches: roomid, month, the stay's nights in that month
+    (``_nights``), all its nights (``_stay_nights``) and its amount.
 
     A stay holds its room on the nights from check-in up to the day before
-    check-out, so each stay is split into the months it touches (a bounded
-    ``explode(sequence)`` per stay, never a calendar product). Nights are summed
-    per (room, month) before the room join, so only one row per room and month
-    is shuffled, then per (hotel, month) with a map-side partial step: a busy
-    hotel never gathers its stays in one task. ``start`` and ``end`` keep the
-    whole months they fall in. Only months with a booked night appear.
-    occupancy is booked_nights / room_nights, where room_nights is the hotel's
-    room count times the days of the month; double bookings can push it above 1.
+    check-out. Each stay is split into the months it touches with a bounded
+    ``explode(sequence)``, never a calendar product. ``start`` and ``end`` keep
+    the whole months they fall in.
     """
     lo, hi = F.col("datecheckin"), F.col("datecheckout")
     if start is not None:
@@ -158,31 +154,80 @@ def hotel_occupancy(t: Tables, start: DateLike | None = None, end: DateLike | No
     if end is not None:
         hi = F.least(hi, F.add_months(F.trunc(date_lit(end), "month"), 1))
     stays = (
-        t.bookings_with("roomid", "datecheckin", "datecheckout", "status")
+        t.bookings_with("roomid", "datecheckin", "datecheckout", "status", "amount")
         .where(F.col("status").isin(*statuses) & (F.col("datecheckout") > F.col("datecheckin")))
-        .select("roomid", lo.alias("_from"), hi.alias("_to"))
+        .select("roomid", "amount", nights().alias("_stay_nights"), lo.alias("_from"), hi.alias("_to"))
         .where(F.col("_from") < F.col("_to"))
     )
     month = F.col("month")
-    per_room = (
-        stays.select("roomid", "_from", "_to", F.explode(F.sequence(
+    return (
+        stays.select("roomid", "amount", "_stay_nights", "_from", "_to", F.explode(F.sequence(
             F.trunc("_from", "month"), F.trunc(F.date_sub("_to", 1), "month"), F.expr("INTERVAL 1 MONTH"),
         )).alias("month"))
-        .select("roomid", "month", F.datediff(F.least("_to", F.add_months(month, 1)),
-                                              F.greatest("_from", month)).alias("_nights"))
-        .groupBy("roomid", "month").agg(F.sum("_nights").alias("_nights"))
+        .select("roomid", "month", "amount", "_stay_nights",
+                F.datediff(F.least("_to", F.add_months(month, 1)), F.greatest("_from", month)).alias("_nights"))
     )
+
+
+def _per_hotel_month(t: Tables, per_room: DataFrame, sums: list[str]) -> DataFrame:
+    """Room-level monthly sums rolled up per hotel and month, with the hotel's room count and title."""
     rooms = t.room.select("roomid", "hotelid")
     hotels = t.hotel.select("hotelid", "title")
     capacity = rooms.join(hotels.select("hotelid"), "hotelid").groupBy("hotelid").agg(
         F.count(F.lit(1)).alias("rooms"))
-    booked = per_room.join(rooms, "roomid").groupBy("hotelid", "month").agg(
+    booked = per_room.join(rooms, "roomid").groupBy("hotelid", "month").agg(*[F.sum(c).alias(c) for c in sums])
+    room_nights = (F.col("rooms") * F.dayofmonth(F.last_day("month"))).cast("long")
+    return booked.join(capacity, "hotelid").join(hotels, "hotelid").withColumn("room_nights", room_nights)
+
+
+def hotel_occupancy(t: Tables, start: DateLike | None = None, end: DateLike | None = None,
+                    statuses: tuple[str, ...] = OCCUPYING_STATUSES) -> DataFrame:
+    """Booked room-nights per hotel and calendar month over the hotel's room count.
+
+    Stays are split by month (see ``_nights_by_month``). Nights are summed per
+    (room, month) before the room join, so only one row per room and month is
+    shuffled, then per (hotel, month) with a map-side partial step: a busy
+    hotel never gathers its stays in one task. Only months with a booked night
+    appear. occupancy is booked_nights / room_nights, where room_nights is the
+    hotel's room count times the days of the month; double bookings can push it
+    above 1.
+    """
+    per_room = _nights_by_month(t, start, end, statuses).groupBy("roomid", "month").agg(
         F.sum("_nights").cast("long").alias("booked_nights"))
-    room_nights = (F.col("rooms") * F.dayofmonth(F.last_day(month))).cast("long")
-    return (
-        booked.join(capacity, "hotelid").join(hotels, "hotelid")
-        .select("hotelid", "title", "month", "rooms", "booked_nights", room_nights.alias("room_nights"),
-                (F.col("booked_nights") / room_nights).alias("occupancy"))
+    return _per_hotel_month(t, per_room, ["booked_nights"]).select(
+        "hotelid", "title", "month", "rooms", "booked_nights", "room_nights",
+        (F.col("booked_nights") / F.col("room_nights")).alias("occupancy"))
+
+
+def hotel_revpar(t: Tables, start: DateLike | None = None, end: DateLike | None = None,
+                 statuses: tuple[str, ...] = OCCUPYING_STATUSES) -> DataFrame:
+    """Room revenue, average daily rate and revenue per available room, per hotel and calendar month.
+
+    A stay's amount is spread evenly over its nights, so a month receives
+    amount x (nights in the month) / (nights of the stay), kept exact until the
+    monthly sum is rounded to cents. Stays with a NULL or negative amount hold
+    their room (booked_nights) but bring no revenue and no priced nights.
+    adr = revenue / priced_nights and revpar = revenue / room_nights, each
+    rounded to cents. As in ``hotel_occupancy``, sums are taken per (room,
+    month) first and only months with a booked night appear.
+    """
+    split = _nights_by_month(t, start, end, statuses)
+    priced = F.col("amount").isNotNull() & (F.col("amount") >= 0)
+    per_room = split.groupBy("roomid", "month").agg(
+        F.sum("_nights").cast("long").alias("booked_nights"),
+        F.sum(F.when(priced, F.col("_nights"))).cast("long").alias("priced_nights"),
+        F.sum(F.when(priced, F.col("amount") * F.col("_nights") / F.col("_stay_nights"))).alias("revenue"),
+    )
+    out = _per_hotel_month(t, per_room, ["booked_nights", "priced_nights", "revenue"])
+    revenue = F.coalesce(F.col("revenue").cast(TOTAL), decimal_lit("0.00").cast(TOTAL))
+    return out.select(
+        "hotelid", "title", "month", "rooms", "booked_nights",
+        F.coalesce("priced_nights", F.lit(0).cast("long")).alias("priced_nights"), "room_nights",
+        revenue.alias("revenue"),
+    ).select(
+        "*",
+        F.when(F.col("priced_nights") > 0, (F.col("revenue") / F.col("priced_nights")).cast(TOTAL)).alias("adr"),
+        (F.col("revenue") / F.col("room_nights")).cast(TOTAL).alias("revpar"),
     )
 
 

@@ -13,6 +13,8 @@ QUERIES = {
     "manager_bookings": lookups.manager_bookings,
     "number_bookings": reports.number_bookings,
     "hotel_revenue": reports.hotel_revenue,
+    "hotel_occupancy": reports.hotel_occupancy,
+    "hotel_revpar": reports.hotel_revpar,
     "most_booked_room": reports.most_booked_room,
     "frequent_discount_guests": reports.frequent_discount_guests,
     "client_booking_history": views.client_booking_history,
