@@ -4,19 +4,22 @@ Admissions are decided as by ``admit_bookings``. Status changes and guest
 deletions also see bookings admitted from the feed, but only those admitted
 at an earlier seq; price changes are decided as by ``update_room_prices``.
 Each decision set can be staged (written and read back) before the steps that
-depend on it, so no step recomputes another's plan.
+depend on it, so no step recomputes another's plan; sets that do not depend on
+each other are staged at the same time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.operators import changes
 from stayspark.schema import BOOKING_COLUMNS, BOOKING_STATUSES
+from stayspark.sources.parquet import write_side_by_side
 from stayspark.tables import Tables, once_per_key
 
 Stage = Callable[[DataFrame, str], DataFrame]
@@ -81,12 +84,23 @@ def apply_change_feed(t: Tables, feed: DataFrame, stage: Stage | None = None) ->
     later steps then read the written rows instead of recomputing them.
     """
     keep = stage or (lambda df, name: df)
+
+    def keep_all(sets: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        # decision sets that do not depend on each other are staged side by side
+        return write_side_by_side({name: partial(keep, df, name) for name, df in sets.items()})
+
     feed = keep(once_per_key(feed, "change_id"), "changes")
-    admissions = keep(changes.admit_decisions(t, _kind(feed, "booking", "insert")), "admissions")
-    statuses = keep(decide_statuses(t, feed, admissions), "status_changes")
-    prices = keep(changes.price_decisions(t, _kind(feed, "room", "update").select(
-        "change_id", "seq", "roomid", "new_price")), "room_price_audit")
-    deletions = keep(decide_deletions(t, feed, admissions), "guest_decisions")
+    first = keep_all({
+        "admissions": changes.admit_decisions(t, _kind(feed, "booking", "insert")),
+        "room_price_audit": changes.price_decisions(t, _kind(feed, "room", "update").select(
+            "change_id", "seq", "roomid", "new_price")),
+    })
+    admissions, prices = first["admissions"], first["room_price_audit"]
+    second = keep_all({
+        "status_changes": decide_statuses(t, feed, admissions),
+        "guest_decisions": decide_deletions(t, feed, admissions),
+    })
+    statuses, deletions = second["status_changes"], second["guest_decisions"]
     all_bookings = t.bookings.select(*BOOKING_COLUMNS).unionByName(changes.admitted_booking_rows(admissions))
     booking = changes.with_statuses(all_bookings, changes.latest_statuses(statuses))
     room = changes.repriced_rooms(t.room, prices)
