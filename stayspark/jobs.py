@@ -148,6 +148,10 @@ def hotel_revpar(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hotel_revpar(_t(spark, folder))
 
 
+def hotel_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hotel_cancellations(_t(spark, folder))
+
+
 def frequent_discount_guests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.frequent_discount_guests(_t(spark, folder))
 

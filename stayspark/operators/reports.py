@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stayspark.functions import DateLike, date_lit, decimal_lit, nights, within
 from stayspark.functions.numbering import number_rows
-from stayspark.schema import TOTAL
+from stayspark.schema import BOOKING_STATUSES, TOTAL
 from stayspark.tables import Tables
 
 
@@ -231,6 +231,33 @@ def hotel_revpar(t: Tables, start: DateLike | None = None, end: DateLike | None
     )
 
 
+def hotel_cancellations(t: Tables) -> DataFrame:
+    """Per hotel and check-in month: bookings, cancellations, their rate and the amount cancelled.
+
+    Bookings count once per id when their status is one of the five valid
+    values and the check-in date is known; the room and its hotel must exist.
+    Counts are taken per (room, month) before the room join, then per (hotel,
+    month), each with a map-side partial step. cancelled_amount sums the known
+    amounts of the cancelled bookings and is NULL when none has one.
+    """
+    month = F.trunc("datecheckin", "month")
+    cancelled = F.col("status") == "Cancelled"
+    per_room = (
+        t.bookings_with("roomid", "datecheckin", "status", "amount")
+        .where(F.col("status").isin(*BOOKING_STATUSES) & F.col("datecheckin").isNotNull())
+        .groupBy("roomid", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(cancelled).alias("cancelled"),
+             F.sum(F.when(cancelled, F.col("amount"))).alias("cancelled_amount"))
+    )
+    rooms = t.room.select("roomid", "hotelid")
+    per_hotel = per_room.join(rooms, "roomid").groupBy("hotelid", "month").agg(
+        F.sum("bookings").alias("bookings"), F.sum("cancelled").alias("cancelled"),
+        F.sum("cancelled_amount").cast(TOTAL).alias("cancelled_amount"))
+    return per_hotel.join(t.hotel.select("hotelid", "title"), "hotelid").select(
+        "hotelid", "title", "month", "bookings", "cancelled",
+        (F.col("cancelled") / F.col("bookings")).alias("cancellation_rate"), "cancelled_amount")
+
+
 _B = "(SELECT DISTINCT * FROM booking)"
 
 PERIOD_TOTALS_SQL = f"""
@@ -312,3 +339,16 @@ SELECT h.hotelid, h.title, n.month, CAST(cap.rooms AS BIGINT) AS rooms, CAST(sum
 FROM n JOIN room r ON r.roomid = n.roomid JOIN hotel h ON h.hotelid = r.hotelid JOIN cap ON cap.hotelid = h.hotelid
 GROUP BY h.hotelid, h.title, n.month, cap.rooms
 """
+
+HOTEL_CANCELLATIONS_SQL = """
+WITH b AS (SELECT DISTINCT bookingid, roomid, datecheckin, status, amount FROM booking
+           WHERE status IN ('Pending', 'Confirmed', 'CheckedIn', 'CheckedOut', 'Cancelled')
+             AND datecheckin IS NOT NULL)
+SELECT h.hotelid, h.title, CAST(date_trunc('month', b.datecheckin) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS bookings,
+  CAST(count(*) FILTER (WHERE b.status = 'Cancelled') AS BIGINT) AS cancelled,
+  count(*) FILTER (WHERE b.status = 'Cancelled') / count(*) AS cancellation_rate,
+  CAST(sum(b.amount) FILTER (WHERE b.status = 'Cancelled') AS DECIMAL(20,2)) AS cancelled_amount
+FROM b JOIN room r ON r.roomid = b.roomid JOIN hotel h ON h.hotelid = r.hotelid
+GROUP BY h.hotelid, h.title, date_trunc('month', b.datecheckin)
+"""

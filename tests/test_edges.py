@@ -285,3 +285,27 @@ def test_hotel_occupancy_splits_stays_by_month(spark):
     assert got[(2, "2024-12-01")].booked_nights == 1
     clipped = reports.hotel_occupancy(t, start=dt.date(2025, 2, 15), end=dt.date(2025, 2, 20)).collect()
     assert [(r.hotelid, r.month.isoformat(), r.booked_nights) for r in clipped] == [(1, "2025-02-01", 29)]
+
+
+def test_hotel_cancellations_count_each_booking_once(spark):
+    t = make_tables(
+        spark,
+        hotel=[hotel(1, title="Inn")],
+        room=[room(1, hotelid=1), room(2, hotelid=1), room(3, hotelid=9)],
+        booking=[
+            booking(1, roomid=1, checkin="2025-03-02", status="Cancelled", amount="120.00"),
+            booking(1, roomid=1, checkin="2025-03-02", status="Cancelled", amount="120.00"),  # a re-sent copy
+            booking(2, roomid=2, checkin="2025-03-30", checkout="2025-04-02", status="Confirmed"),
+            booking(3, roomid=2, checkin="2025-03-15", status="Cancelled", amount=None),
+            booking(4, roomid=2, checkin="2025-03-16", status="cancelled"),   # not a valid status
+            booking(5, roomid=1, checkin=None, status="Cancelled"),
+            booking(6, roomid=3, checkin="2025-03-03", status="Cancelled"),   # room of no hotel
+            booking(7, roomid=1, checkin="2025-04-01", status="CheckedOut"),
+        ],
+    )
+    got = {r.month.isoformat(): r for r in reports.hotel_cancellations(t).collect()}
+    assert set(got) == {"2025-03-01", "2025-04-01"}
+    march, april = got["2025-03-01"], got["2025-04-01"]
+    assert (march.bookings, march.cancelled, march.cancelled_amount) == (3, 2, Decimal("120.00"))
+    assert march.cancellation_rate == pytest.approx(2 / 3)
+    assert (april.bookings, april.cancelled, april.cancellation_rate, april.cancelled_amount) == (1, 0, 0.0, None)

@@ -15,6 +15,7 @@ QUERIES = {
     "hotel_revenue": reports.hotel_revenue,
     "hotel_occupancy": reports.hotel_occupancy,
     "hotel_revpar": reports.hotel_revpar,
+    "hotel_cancellations": reports.hotel_cancellations,
     "most_booked_room": reports.most_booked_room,
     "frequent_discount_guests": reports.frequent_discount_guests,
     "client_booking_history": views.client_booking_history,

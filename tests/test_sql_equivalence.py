@@ -40,6 +40,7 @@ CASES = {
     "most_booked_room": (reports.most_booked_room, reports.MOST_BOOKED_ROOM_SQL),
     "frequent_discount_guests": (reports.frequent_discount_guests, reports.FREQUENT_DISCOUNT_GUESTS_SQL),
     "hotel_occupancy": (reports.hotel_occupancy, reports.HOTEL_OCCUPANCY_SQL),
+    "hotel_cancellations": (reports.hotel_cancellations, reports.HOTEL_CANCELLATIONS_SQL),
     "booking_info": (views.booking_info, views.BOOKING_INFO_SQL),
     "booking_info_extended": (views.booking_info_extended, views.BOOKING_INFO_EXTENDED_SQL),
     "client_booking_history": (views.client_booking_history, views.CLIENT_BOOKING_HISTORY_SQL),
