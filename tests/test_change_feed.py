@@ -2,13 +2,15 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from builders import D, booking, change, day, guest, make_tables, room
 from compare import spark_rows
 from pyspark.errors import AnalysisException
 
 from stayspark.plans.publish import publish_change_feed
-from stayspark.schema import BOOKING_STATUSES
+from stayspark.schema import BOOKING_STATUSES, CHANGE_FEED_SCHEMA, SCHEMAS
+from stayspark.tables import Tables
 from stayspark.session import new_run_dir
 
 MANAGER = [(1, 1, "Ivan", "Koval", None, "ikoval", "ab12")]
@@ -49,6 +51,8 @@ FEED = [
            datecheckin="2025-10-01", datecheckout="2025-10-08", promocode="AUTUMN"),
     change(12, 12, "booking", "insert", bookingid=21, guestid=5, managerid=1, roomid=3,
            datecheckin="2025-10-01", datecheckout="2025-10-02"),
+    change(13, 31, "booking", "insert", bookingid=15, guestid=3, managerid=1, roomid=1, status="",
+           datecheckin="2025-11-01", datecheckout="2025-11-02"),
     # status changes: stored and admitted bookings, too early, invalid, unknown, repeated
     change(20, 13, "booking", "update", bookingid=10, status="CheckedIn"),
     change(21, 14, "booking", "update", bookingid=10, status="CheckedIn"),
@@ -85,11 +89,13 @@ def _values(row) -> dict:
     return dict(zip(VALUE_COLS, row[6:]))
 
 
-def replay(stored, rooms, guests, feed):
+def replay(stored, rooms, guests, feed, managers=MANAGER, discounts=DISCOUNT):
     """Apply the distinct changes one at a time in (seq, change_id) order."""
+    manager_ids, discount_ids = {m[0] for m in managers}, {d[0] for d in discounts}
     changes = sorted({r[F_ID]: r for r in feed}.values(), key=lambda r: (r[F_SEQ], r[F_ID]))
     bookings = {r[B_ID]: list(r) for r in stored}
     prices = {r[0]: r[4] for r in rooms}
+    stored_prices = dict(prices)
     guest_ids = {g[0] for g in guests}
     inserts = [r for r in changes if (r[F_ENTITY], r[F_OP]) == ("booking", "insert")]
     # ids for inserts without one continue after the largest id stored or supplied anywhere in the feed
@@ -100,18 +106,19 @@ def replay(stored, rooms, guests, feed):
     for r in changes:
         v, kind = _values(r), (r[F_ENTITY], r[F_OP])
         if kind == ("booking", "insert"):
-            bid = v["bookingid"] or new_ids[r[F_ID]]
-            status = v["status"] or "Pending"
+            bid = new_ids[r[F_ID]] if v["bookingid"] is None else v["bookingid"]
+            # only a missing status takes the default; an empty one is kept and refused
+            status = "Pending" if v["status"] is None else v["status"]
             ok = (v["datecheckin"] is not None and v["datecheckout"] is not None
                   and v["datecheckout"] > v["datecheckin"] and status in BOOKING_STATUSES
                   and v["roomid"] in prices and v["guestid"] in guest_ids
-                  and v["managerid"] in {m[0] for m in MANAGER}
-                  and (v["discountid"] is None or v["discountid"] in {d[0] for d in DISCOUNT})
+                  and v["managerid"] in manager_ids
+                  and (v["discountid"] is None or v["discountid"] in discount_ids)
                   and bid not in bookings)
             if ok:
                 n = (v["datecheckout"] - v["datecheckin"]).days
                 # admissions are priced with the stored nightly price
-                price = {x[0]: x[4] for x in rooms}[v["roomid"]]
+                price = stored_prices[v["roomid"]]
                 bookings[bid] = [bid, v["guestid"], v["managerid"], v["roomid"], v["discountid"], v["datecheckin"],
                                  v["datecheckout"], status, v["promocode"], (n * price).quantize(D("0.01"))]
                 booked_guests.add(v["guestid"])
@@ -162,7 +169,7 @@ def test_new_ids_and_statuses(spark, published):
     got = {r["bookingid"]: r for r in booking_table.collect()}
     # two id-less inserts: the first is admitted with an id after the largest supplied one (21)
     assert got[22]["status"] == "Confirmed" and got[22]["amount"] == D("161.00")
-    assert 23 not in got
+    assert 23 not in got and 15 not in got  # an empty status is not a missing one
     # the status change at seq 0 predates the admission of booking 20 and is refused
     assert got[20]["status"] == "Pending"
     assert got[10]["status"] == "CheckedOut" and got[11]["status"] == "Pending"
@@ -192,3 +199,22 @@ def test_rerun_is_a_new_version(spark, published):
         publish_change_feed(spark, t, root)
     # the first version stays whole after the refused rewrite
     assert spark.read.parquet(os.path.join(root, "booking")).count() == len(replay(STORED, ROOMS, GUESTS, FEED)[0])
+
+
+def _tuples(folder, name, schema):
+    cols = schema.fieldNames()
+    return [tuple(r[c] for c in cols) for r in pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()]
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_whole_feed_equals_the_replay(spark, folder_name, odd_dir, sf001):
+    folder = odd_dir if folder_name == "odd" else sf001
+    rows = {name: _tuples(folder, name, SCHEMAS[name]) for name in ("booking", "room", "guest", "manager", "discount")}
+    feed = _tuples(folder, "change_feed", CHANGE_FEED_SCHEMA)
+    want_bookings, want_rooms, want_guests = replay(rows["booking"], rows["room"], rows["guest"], feed,
+                                                    rows["manager"], rows["discount"])
+    root = new_run_dir(spark, "change-feed-replay")
+    booking_table = publish_change_feed(spark, Tables.read(spark, folder), root)
+    assert _rows(booking_table) == _expected(spark, want_bookings, "booking")
+    assert _rows(spark.read.parquet(os.path.join(root, "room"))) == _expected(spark, want_rooms, "room")
+    assert _rows(spark.read.parquet(os.path.join(root, "guest"))) == _expected(spark, want_guests, "guest")
