@@ -16,7 +16,6 @@ from functools import partial, reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stayspark.functions import DateLike, key_text
 from stayspark.operators import changes, quality
@@ -193,27 +192,42 @@ def table_roundtrip(spark: SparkSession, t: Tables, root: str) -> DataFrame:
     return read_bookings_by_month(spark, path)
 
 
-CSV_INGEST_COLUMNS = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("rows_written", T.LongType()),
-    T.StructField("rows_read", T.LongType()),
-    T.StructField("identical", T.BooleanType()),
-])
+def compare_rows(written: DataFrame, read: DataFrame) -> DataFrame:
+    """One row: rows_written, rows_read, and whether both hold the same rows as multisets.
+
+    The two sides are tagged and grouped on every column in one shuffle (NULLs
+    group together), with a partial step, so a row repeated many times costs
+    one partial row per task; the counts come from the same aggregation.
+    """
+    cols = written.columns
+    tagged = written.select(*cols, F.lit(True).alias("_written")).unionByName(
+        read.select(*cols, F.lit(False).alias("_written")))
+    per_row = tagged.groupBy(*cols).agg(F.count_if("_written").alias("_w"), F.count_if(~F.col("_written")).alias("_r"))
+    return per_row.agg(
+        F.coalesce(F.sum("_w"), F.lit(0).cast("long")).alias("rows_written"),
+        F.coalesce(F.sum("_r"), F.lit(0).cast("long")).alias("rows_read"),
+        (~F.coalesce(F.bool_or(F.col("_w") != F.col("_r")), F.lit(False))).alias("identical"),
+    )
 
 
 def csv_ingest(spark: SparkSession, t: Tables, root: str) -> DataFrame:
-    """Export each table in the source CSV dialect, read it back typed, and compare as multisets."""
-    def roundtrip(name: str) -> tuple[str, int, int, bool]:
-        table = getattr(t, name)
+    """Export each table in the source CSV dialect, read it back typed, and compare as multisets.
+
+    The exports are written side by side; the comparison is one lazy job over
+    all tables, and a malformed row fails it when it runs.
+    """
+    def export(name: str) -> str:
         path = os.path.join(root, "csv", name)
-        source_csv.write_source_csv(table, path, name)
-        back = source_csv.read_source_csv(spark, path, name)
-        written, read = table.count(), back.count()
-        same = written == read and back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
-        return name, written, read, bool(same)
-
-    results = write_side_by_side({name: partial(roundtrip, name) for name in TABLE_NAMES})
-    return spark.createDataFrame([results[name] for name in TABLE_NAMES], CSV_INGEST_COLUMNS)
+        source_csv.write_source_csv(getattr(t, name), path, name)
+        return path
+
+    paths = write_side_by_side({name: partial(export, name) for name in TABLE_NAMES})
+    results = [
+        compare_rows(getattr(t, name), source_csv.read_source_csv(spark, paths[name], name)).select(
+            F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical")
+        for name in TABLE_NAMES
+    ]
+    return reduce(DataFrame.unionByName, results)
 
 
 # The round trip returns booking exactly as stored, copies included.

@@ -154,3 +154,17 @@ def test_row_marks_agree_with_the_violation_report(spark, folder_name, sf001, od
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("failed_rules")))).alias("rules"))
         want = report.where(F.col("table_name") == name).select("row_key", "rules")
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name
+
+
+def test_compare_rows_is_a_multiset_comparison(spark):
+    def frame(rows):
+        return spark.createDataFrame(rows, "a bigint, b string")
+
+    one = frame([(1, "x"), (1, "x"), (2, None)])
+    same = frame([(2, None), (1, "x"), (1, "x")])
+    other = frame([(1, "x"), (2, None), (2, None)])  # equal size, different multiplicities
+    empty = frame([])
+    assert publish.compare_rows(one, same).first().asDict() == {"rows_written": 3, "rows_read": 3, "identical": True}
+    assert publish.compare_rows(one, other).first().identical is False
+    assert publish.compare_rows(empty, empty).first().asDict() == {"rows_written": 0, "rows_read": 0, "identical": True}
+    assert publish.compare_rows(one, empty).first().asDict() == {"rows_written": 3, "rows_read": 0, "identical": False}
