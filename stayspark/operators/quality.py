@@ -207,16 +207,34 @@ def with_repeat_flags(rows: DataFrame, table: str, base: DataFrame) -> tuple[Dat
 def mark_rows(t: Tables, table: str, as_of: DateLike = AS_OF) -> DataFrame:
     """Every row of ``table`` with ``failed_rules``, the sorted rules it breaks (empty if none).
 
-    The rules are those of ``validate_hotel_tables``, decided per row in one
-    plan: row-local predicates, one flag per foreign key and one per repeated
-    key, so no violation table is joined back on a text key.
+    The rules are those of ``validate_hotel_tables``. Row-local predicates are
+    evaluated on the full row. Foreign-key and repeated-key flags need joins,
+    so they are computed on a narrow projection (primary, foreign and unique
+    key columns only), and their failed rules are collected per primary-key
+    value as a set (partial aggregation keeps a hot key to one set per task).
+    That rule table holds only the breaking keys and is joined back once on
+    the primary key (NULL-safe), so full rows are shuffled at most once and not
+    at all when the rule table is small enough to broadcast. Rows sharing a
+    primary-key value also share these rules, as they share a row key in the
+    violation report; such rows break ``unique`` on that key anyway.
     """
     base = getattr(t, table)
-    rows, fk_rules = with_parent_flags(t, table, base)
-    rows, key_rules = with_repeat_flags(rows, table, base)
-    rules = row_rules(table, as_of) + fk_rules + key_rules
-    failed = F.sort_array(F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules])))
-    return rows.select(*SCHEMAS[table].fieldNames(), failed.alias("failed_rules"))
+    pk = PRIMARY_KEYS[table]
+    key_cols = [c for key in UNIQUE_KEYS.get(table, ()) for c in key]
+    fk_cols = [col for c, col, _, _ in FOREIGN_KEYS if c == table]
+    narrow = base.select(*dict.fromkeys((*pk, *fk_cols, *key_cols)))
+    flagged, fk_rules = with_parent_flags(t, table, narrow)
+    flagged, key_rules = with_repeat_flags(flagged, table, narrow)
+    joined_rules = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in fk_rules + key_rules]))
+    by_key = (
+        flagged.select(*[F.col(c).alias(f"_k_{c}") for c in pk], F.explode(joined_rules).alias("_rule"))
+        .groupBy(*[f"_k_{c}" for c in pk]).agg(F.collect_set("_rule").alias("_joined"))
+    )
+    local = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in row_rules(table, as_of)]))
+    on = [base[c].eqNullSafe(by_key[f"_k_{c}"]) for c in pk]
+    failed = F.sort_array(F.array_distinct(F.concat(local, F.coalesce("_joined", F.array().cast("array<string>")))))
+    return base.join(by_key, on, "left").select(*[base[c] for c in SCHEMAS[table].fieldNames()],
+                                                 failed.alias("failed_rules"))
 
 
 def validate_hotel_tables(t: Tables, as_of: DateLike = AS_OF) -> DataFrame:

@@ -40,6 +40,11 @@ def _stage(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFram
     return spark.read.parquet(write_version(df, os.path.join(root, "_staging"), name))
 
 
+def _stage_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Stage one of the eleven tables and scan it back with its declared schema."""
+    return read_version(spark, write_version(df, os.path.join(root, "_staging"), name), name)
+
+
 def _write_all(root: str, outputs: dict[str, DataFrame]) -> dict[str, str]:
     """Write independent outputs under ``root`` side by side; their paths by name."""
     return write_side_by_side({name: partial(write_version, df, root, name) for name, df in outputs.items()})
@@ -137,10 +142,16 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     itself (see ``quality.mark_rows``). Accepted guests get nine-character
     passports (short ones right-padded); accepted bookings gain
     ``numberofnights``. The quarantine keeps each rejected row, led by its
-    ``row_key``, with the sorted list of rules it broke. Up to
-    ``parallel_tables`` tables are written at a time.
+    ``row_key``, with the sorted list of rules it broke. The de-duplicated
+    tables are staged first; up to ``parallel_tables`` tables are written at a
+    time.
     """
-    deduped = Tables(**{name: getattr(t, name).distinct() for name in TABLE_NAMES})
+    # Copies are dropped once per table and staged: every rule reads the staged rows, so the
+    # full-row shuffle of the de-duplication runs once, whatever filters each rule pushes down.
+    staged = write_side_by_side({
+        name: partial(_stage_table, spark, getattr(t, name).distinct(), root, name) for name in TABLE_NAMES
+    }, parallel_tables)
+    deduped = Tables(**staged)
     marks = {name: quality.mark_rows(deduped, name, as_of) for name in TABLE_NAMES}
     if strict:
         broken = [name for name, marked in marks.items()

@@ -168,3 +168,12 @@ def test_compare_rows_is_a_multiset_comparison(spark):
     assert publish.compare_rows(one, other).first().identical is False
     assert publish.compare_rows(empty, empty).first().asDict() == {"rows_written": 0, "rows_read": 0, "identical": True}
     assert publish.compare_rows(one, empty).first().asDict() == {"rows_written": 3, "rows_read": 0, "identical": False}
+
+
+def test_strict_load_fails_before_publishing(spark):
+    t = make_tables(spark, room=[room(1, bedspace=0)], hotel=[hotel(1)],
+                    administrator=[(1, "Ora", "Hill", None, "a1", "x")])
+    root = tempfile.mkdtemp(prefix="strict-load-")
+    with pytest.raises(publish.RejectedRows):
+        publish.load_hotel_tables(spark, t, root, strict=True)
+    assert not os.path.exists(os.path.join(root, "accepted")) and not os.path.exists(os.path.join(root, "quarantine"))
