@@ -21,10 +21,10 @@ def _same(a, b):
     assert sorted(ra, key=repr) == sorted(rb, key=repr)
 
 
-@pytest.fixture(scope="module")
-def feed_parts(spark, sf0001):
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def feed_parts(request, spark, sf0001, odd_dir):
     """The feed split into four files in arrival order (replays stay where they arrived)."""
-    t = Tables.read(spark, sf0001)
+    t = Tables.read(spark, sf0001 if request.param == "sf0.001" else odd_dir)
     # A single-partition window is fine here: the test feed has a few hundred rows.
     feed = t.change_feed.withColumn("_part", F.ntile(4).over(Window.orderBy("arrival_time", "change_id")))
     parts = tempfile.mkdtemp(prefix="feed-parts-")
