@@ -240,14 +240,13 @@ def mark_rows(t: Tables, table: str, as_of: DateLike = AS_OF) -> DataFrame:
 def validate_hotel_tables(t: Tables, as_of: DateLike = AS_OF) -> DataFrame:
     """Every breach of the declared constraints across the eleven tables, as distinct rows.
 
-    Row-local rules and foreign keys share one scan per table; key rules add a
-    grouped count per key.
+    Row-local rules are one pass per table over the full rows, with no shuffle.
+    Foreign keys and key rules join only the key columns (a pruned scan), so
+    no full row is shuffled; the distinct at the end collapses the rows of
+    exact copies.
     """
-    local = []
-    for name in TABLE_NAMES:
-        rows, fk_rules = with_parent_flags(t, name, getattr(t, name))
-        local.append(row_violations(rows, name, row_rules(name, as_of) + fk_rules))
-    return _union([*local, check_unique(t)]).distinct()
+    local = [row_violations(getattr(t, name), name, row_rules(name, as_of)) for name in TABLE_NAMES]
+    return _union([*local, check_foreign_keys(t), check_unique(t)]).distinct()
 
 
 _NN = {
