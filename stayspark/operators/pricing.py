@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from stayspark.functions import DateLike, date_lit, money, nights
 from stayspark.schema import BOOKING_COLUMNS, TOTAL
-from stayspark.tables import Tables
+from stayspark.tables import Tables, once_per_key
 
 Ids = DataFrame | Sequence[int] | None
 
@@ -139,8 +139,15 @@ def reprice_bookings(t: Tables, ids: Ids = None) -> DataFrame:
     A NULL quote (unknown room or a missing date) gives a NULL amount; a negative
     quote keeps the old amount. Only the selected ids change. Running it again
     on its own output changes nothing.
+
+    Copies are collapsed per booking id (they are exact), which leaves the full
+    rows partitioned by id. The quote joins rooms, services and loyalty factors
+    on a narrow projection and is joined back on the id, so the full rows are
+    shuffled once.
     """
-    b = t.bookings
+    b = once_per_key(t.booking, "bookingid")
+    quotes = _quotes(t, b.select("bookingid", "guestid", "roomid", "datecheckin", "datecheckout")).select(
+        "bookingid", "quote")
     if ids is None:
         b = b.withColumn("_chosen", F.lit(True))
     elif isinstance(ids, DataFrame):
@@ -149,7 +156,7 @@ def reprice_bookings(t: Tables, ids: Ids = None) -> DataFrame:
             "_chosen", F.coalesce("_mark", F.lit(False)))
     else:
         b = b.withColumn("_chosen", F.col("bookingid").isin([int(i) for i in ids]))
-    q = _quotes(t, b)
+    q = b.join(quotes, "bookingid", "left")
     new_amount = (
         F.when(~F.col("_chosen"), F.col("amount"))
         .when(F.col("quote") < 0, F.col("amount"))
