@@ -53,8 +53,13 @@ class Tables:
 
     @property
     def bookings(self) -> DataFrame:
-        """Booking rows taken once per bookingid (rows sharing a bookingid are re-sent copies)."""
-        return self.booking.distinct()
+        """Booking rows taken once per bookingid (rows sharing a bookingid are re-sent copies).
+
+        Collapsing on the id alone gives the same rows as a full-row distinct, and
+        leaves them partitioned by id, so a later join on bookingid reuses that
+        partitioning instead of shuffling the full rows again.
+        """
+        return once_per_key(self.booking, "bookingid")
 
     def bookings_with(self, *cols: str) -> DataFrame:
         """bookingid and ``cols`` of the bookings, once per bookingid.
