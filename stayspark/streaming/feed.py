@@ -292,6 +292,10 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
         taken = t.booking.select("bookingid")
         if admitted is not None:
             taken = taken.unionByName(admitted.where("accepted").select("bookingid"))
+        # Only ids this batch decides can collide; the batch's ids are few, so the semi join filters
+        # the taken ids as they are scanned instead of shuffling all of them.
+        taken = taken.join(ready.select("bookingid").where(F.col("bookingid").isNotNull()).distinct(),
+                           "bookingid", "left_semi")
         largest = None if clock is None else clock.select("max_supplied").scalar()
         written = run.write(changes.admit_decisions(t, ready, existing_ids=taken, largest_supplied=largest),
                             "admissions", batch_id)
