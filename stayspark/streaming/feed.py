@@ -133,6 +133,12 @@ def _kind(entity: str, op: str):
     return (F.col("entity") == entity) & (F.col("op") == op)
 
 
+def _keys(batch: DataFrame, col: str) -> DataFrame:
+    """The batch's distinct non-NULL values of ``col``: a small side for semi joins that filter a
+    large table as it is scanned, instead of shuffling all of its keys every micro-batch."""
+    return batch.select(col).where(F.col(col).isNotNull()).distinct()
+
+
 def _carry(run: StreamRun, name: str, batch_id: int | str, arrived: DataFrame | None) -> DataFrame | None:
     """The undecided rows left by the previous batch plus the rows that arrived in this one."""
     frames = [df for df in (run.previous(name, batch_id), arrived) if df is not None]
@@ -170,8 +176,9 @@ def stream_status_notices(spark: SparkSession, t: Tables, feed_path: str, root:
         ["change_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = run.write(changes.status_decisions(t, batch.select(
-            "change_id", "seq", "bookingid", "status", "event_time")), "status_notices", batch_id)
+        status_changes = batch.select("change_id", "seq", "bookingid", "status", "event_time")
+        known = t.booking.select("bookingid").join(_keys(status_changes, "bookingid"), "bookingid", "left_semi")
+        decided = run.write(changes.status_decisions(t, status_changes, known_ids=known), "status_notices", batch_id)
         run.write(changes.latest_statuses(decided), "status_partials", batch_id)
 
     run_stream(run, stream, handle)
@@ -194,7 +201,9 @@ def stream_guest_deletions(spark: SparkSession, t: Tables, feed_path: str, root:
               .where(_kind("guest", "delete") & F.col("guestid").isNotNull()).dropDuplicates(["guestid"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = run.write(changes.delete_guests(t, batch.select("guestid")), "guest_decisions", batch_id)
+        requests = batch.select("guestid")
+        booked = t.booking.select("guestid").join(_keys(requests, "guestid"), "guestid", "left_semi")
+        decided = run.write(changes.delete_guests(t, requests, booked_guests=booked), "guest_decisions", batch_id)
         run.write_all(batch_id, {
             "guest_deletion_audit": decided.where(F.col("outcome") == "deleted"),
             "guest_deletion_rejected": decided.where(F.col("outcome") == "refused"),
@@ -294,8 +303,7 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
             taken = taken.unionByName(admitted.where("accepted").select("bookingid"))
         # Only ids this batch decides can collide; the batch's ids are few, so the semi join filters
         # the taken ids as they are scanned instead of shuffling all of them.
-        taken = taken.join(ready.select("bookingid").where(F.col("bookingid").isNotNull()).distinct(),
-                           "bookingid", "left_semi")
+        taken = taken.join(_keys(ready, "bookingid"), "bookingid", "left_semi")
         largest = None if clock is None else clock.select("max_supplied").scalar()
         written = run.write(changes.admit_decisions(t, ready, existing_ids=taken, largest_supplied=largest),
                             "admissions", batch_id)
