@@ -13,6 +13,9 @@ of at least ``threshold``; linked documents form groups (connected components).
    the threshold is below ``miss``. Survivors are verified on their full sets.
 4. Band values that still hold classes of different groups are compared in
    full, block against block, so no candidate pair across groups is skipped.
+   Each pair is looked at in the first band it shares. The tasks verify
+   survivors themselves and report only links that join two groups, so the
+   rows they emit grow with the classes and not with the pairs.
 
 Defined cases: texts without words (or NULL) have an empty set and link with
 nothing. Texts of fewer than five words have one shingle, the whole sequence.
@@ -39,7 +42,7 @@ BANDS, ROWS = 40, 5  # at a similarity of 0.75 a pair shares no band with probab
 THRESHOLD = 0.75
 MISS = 1e-6
 BATCH = 40
-BLOCK = 1024  # classes of one band value compared at a time
+BLOCK = 512  # classes of one band value compared at a time
 
 _HASHES = BANDS * ROWS
 _rng = np.random.default_rng(20240501)
@@ -115,17 +118,16 @@ def _survivors(bounds: list[tuple[int, int]]):
 def _verified(threshold: float):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in batches:
-            linked = [
-                100 * (both := len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)))
-                >= 100 * threshold * ((len(x) + len(y)) // 8 - both)
-                for x, y in zip(_slices(pairs.column("set_a")), _slices(pairs.column("set_b")), strict=True)
-            ]
+            linked = [_linked(np.frombuffer(x.tobytes(), np.uint64), np.frombuffer(y.tobytes(), np.uint64), threshold)
+                      for x, y in zip(text_bytes(pairs.column("set_a")), text_bytes(pairs.column("set_b")), strict=True)]
             yield pairs.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     return verify
 
 
-def _slices(column: pa.Array) -> list[np.ndarray]:
-    return [raw.tobytes() for raw in text_bytes(column)]
+def _linked(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    """Whether two shingle sets reach the threshold."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= 100 * threshold * (len(a) + len(b) - both)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,36 +136,79 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
 
-def _across_blocks(bounds: list[tuple[int, int]]):
-    """Compare the two blocks of each (band value, block pair), whose rows arrive together."""
+def _crossing_pairs(left: pd.DataFrame, right: pd.DataFrame, bounds: list[tuple[int, int]]) -> Iterator[tuple[int, np.ndarray]]:
+    """(i, js): the classes of ``right`` in other groups that may be similar to class i of ``left``.
 
-    def pairs_of(group: pd.DataFrame) -> pd.DataFrame | None:
-        left, right = group[group["side"] < 2], group[group["side"] != 1]  # 0: in both blocks, 1: left, 2: right
-        sig_l, sig_r = _stack(left["signature"]), _stack(right["signature"])
-        found_a, found_b = [], []
-        for i in range(len(left)):  # one class against a whole block at a time
-            other = np.flatnonzero(right["root"].to_numpy() != left["root"].iat[i])
-            hit = other[similar_enough(np.broadcast_to(sig_l[i], (len(other), _HASHES)), sig_r[other], bounds)]
-            found_a.append(np.full(len(hit), left["node"].iat[i]))
-            found_b.append(right["node"].to_numpy()[hit])
-        a, b = np.concatenate(found_a), np.concatenate(found_b)
-        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    Only pairs whose first shared band is the block's own, so other band values do not repeat them.
+    """
+    if not len(left) or not len(right):
+        return
+    sig_l, sig_r = _stack(left["signature"]), _stack(right["signature"])
+    root_l, root_r, band = left["root"].to_numpy(), right["root"].to_numpy(), left["band"].iat[0]
+    for i in range(len(left)):
+        js = np.flatnonzero(root_r != root_l[i])
+        js = js[similar_enough(np.broadcast_to(sig_l[i], (len(js), _HASHES)), sig_r[js], bounds)]
+        if len(js):
+            equal = (sig_r[js] == sig_l[i]).reshape(len(js), BANDS, ROWS).all(axis=2)
+            js = js[equal.argmax(axis=1) == band]
+        if len(js):
+            yield i, js
+
+
+def _suspects(bounds: list[tuple[int, int]]):
+    """The classes of a block pair that have a possible partner in another group."""
+
+    def find(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        a, b = np.zeros(len(left), dtype=bool), np.zeros(len(right), dtype=bool)
+        for i, js in _crossing_pairs(left, right, bounds):
+            a[i] = b[js] = True
+        return pd.concat([left[a], right[b]])[["value", "i", "j", "node"]].drop_duplicates()
+    return find
+
+
+def _joining_links(bounds: list[tuple[int, int]], threshold: float):
+    """Verified links between the groups of a block pair, at most one for each two groups it joins."""
+
+    def find(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        sets_l, sets_r = ([np.frombuffer(x, np.uint64) for x in side["shingles"]] for side in (left, right))
+        parent = {root: root for root in {*left["root"], *right["root"]}}
+
+        def top(root: int) -> int:
+            while parent[root] != root:
+                parent[root] = root = parent[parent[root]]
+            return root
+
+        found = []
+        for i, js in _crossing_pairs(left, right, bounds):
+            for j in js:
+                mine, other = top(left["root"].iat[i]), top(right["root"].iat[j])
+                if mine != other and _linked(sets_l[i], sets_r[j], threshold):
+                    parent[mine] = other
+                    found.append((left["node"].iat[i], right["node"].iat[j]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+    return find
+
+
+def _by_block(compare):
+    """Apply ``compare`` to the two sides of each block pair; the rows of one arrive together."""
+
+    def sides(rows: pd.DataFrame) -> pd.DataFrame:
+        return compare(rows[rows["side"] < 2], rows[rows["side"] != 1])  # 0: on both sides, 1: left, 2: right
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for rows in batches:
             if not len(rows):
                 continue
             rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-            key = rows["value"].to_numpy(), rows["i"].to_numpy(), rows["j"].to_numpy()
-            cut = np.flatnonzero(np.any([k[1:] != k[:-1] for k in key], axis=0)) + 1
-            starts = [0, *cut.tolist()]
+            keys = [rows[k].to_numpy() for k in ("value", "i", "j")]
+            starts = [0, *(np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1).tolist()]
             for start, end in zip(starts, starts[1:], strict=False):
-                yield pairs_of(rows.iloc[start:end])
+                yield sides(rows.iloc[start:end])
             held = rows.iloc[starts[-1]:]
         if held is not None:
-            yield pairs_of(held)
-    return compare
+            yield sides(held)
+    return run
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, miss: float = MISS) -> DataFrame:
@@ -187,9 +232,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, miss: f
         linkable.join(classes, ["high", "low"]).where("doc_id = node").groupBy("node").agg(F.min("signature").alias("signature")),
         "signatures")
 
-    values = F.explode(F.array(*[
-        F.xxhash64(F.lit(k), F.expr(f"substring(signature, {2 * ROWS * k + 1}, {2 * ROWS})")) for k in range(BANDS)]))
-    banded = signatures.select("node", values.alias("value"))
+    banded = signatures.select("node", F.posexplode(F.array(*[
+        F.xxhash64(F.lit(k), F.expr(f"substring(signature, {2 * ROWS * k + 1}, {2 * ROWS})")) for k in range(BANDS)])).alias("band", "value"))
     leaders = banded.groupBy("value").agg(
         F.min(F.struct(F.xxhash64("node").alias("turn"), "node")).alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = work.save(banded.join(leaders.select("value", F.col("first.node").alias("leader"), "size"), "value"), "shared")
@@ -199,11 +243,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, miss: f
     links = work.save(_verify(_prune(first, signatures, bounds), texts, threshold, work), "links")
     roots = work.save(connected_components(links.unionByName(same_id), work), "roots")
 
-    crossing = work.save(_prune_across(shared, roots, signatures, bounds), "crossing")
-    if crossing.take(1):
-        more = work.save(_verify(crossing, texts, threshold, work), "links")
-        if more.take(1):
-            roots = work.save(connected_components(links.unionByName(same_id).unionByName(more), work), "roots")
+    more = _links_across(shared, roots, signatures, texts, threshold, bounds, work)
+    if more is not None:
+        roots = work.save(connected_components(links.unionByName(same_id).unionByName(more), work), "roots")
 
     found = sketches.select("doc_id", "n_shingles").join(roots, F.col("doc_id") == F.col("node"), "left")
     return found.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
@@ -215,28 +257,42 @@ def _prune(pairs: DataFrame, signatures: DataFrame, bounds) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_survivors(bounds), "a bigint, b bigint")
 
 
-def _prune_across(shared: DataFrame, roots: DataFrame, signatures: DataFrame, bounds) -> DataFrame:
-    """Candidate pairs between different groups that share a band value."""
-    labelled = shared.select("value", "node", "size").join(roots, "node", "left").select(
-        "value", "node", "size", F.coalesce("root", "node").alias("root"))
+def _links_across(shared: DataFrame, roots: DataFrame, signatures: DataFrame, texts: DataFrame, threshold: float, bounds,
+                  work: Workspace) -> DataFrame | None:
+    """Links between groups that share a band value; None if there is nothing to look at."""
+    labelled = shared.select("value", "band", "node", "size").join(roots, "node", "left").select(
+        "value", "band", "node", "size", F.coalesce("root", "node").alias("root"))
     open_values = labelled.groupBy("value").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
     blocks = F.expr(f"cast(ceil(size / {BLOCK}) as int)")
     rows = (
         labelled.join(open_values.select("value"), "value").join(signatures, "node")
         .withColumn("own", F.pmod(F.xxhash64("node", F.lit(7)), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        .select("value", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                 F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
                 "node", "root", "signature"))
-    return (rows.repartition("value", "i", "j").sortWithinPartitions("value", "i", "j")
-            .mapInPandas(_across_blocks(bounds), "a bigint, b bigint").where("a <> b").distinct())
+
+    def compared(rows: DataFrame, compare, schema: str) -> DataFrame:
+        return rows.repartition("value", "i", "j").sortWithinPartitions("value", "i", "j").mapInPandas(_by_block(compare), schema)
+
+    suspects = work.save(compared(rows, _suspects(bounds), "value bigint, i int, j int, node bigint"), "suspects")
+    if not suspects.take(1):
+        return None
+    sets = _shingles_of(suspects.select(F.col("node").alias("doc_id")), texts, work)
+    rows = rows.join(suspects, ["value", "i", "j", "node"]).join(sets, "node")
+    return work.save(compared(rows, _joining_links(bounds, threshold), "a bigint, b bigint"), "links")
+
+
+def _shingles_of(ids: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """(node, shingles) of the documents in ``ids`` (doc_id)."""
+    nodes = small_side(work.save(ids.distinct(), "nodes"))
+    return texts.join(nodes, "doc_id").select("doc_id", "text").mapInArrow(_sets, "node bigint, shingles binary")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float, work: Workspace) -> DataFrame:
     """The pairs whose full shingle sets reach the threshold."""
     pairs = work.save(pairs, "survivors")
-    nodes = work.save(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "nodes")
-    sets = texts.join(small_side(nodes), "doc_id").select("doc_id", "text").mapInArrow(_sets, "node bigint, shingles binary")
+    sets = _shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), texts, work)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .mapInArrow(_verified(threshold), "a bigint, b bigint").distinct())
