@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stayspark.functions import money, nights
 from stayspark.functions.numbering import number_rows
+from stayspark.functions.sequences import SLICE as SEQ_SLICE
 from stayspark.functions.sequences import last_valid_before
 from stayspark.schema import BOOKING_COLUMNS, BOOKING_STATUSES, DEFAULTS, PASSPORT_LENGTH
 from stayspark.tables import Tables, once_per_key
@@ -77,7 +78,8 @@ def assign_ids(t: Tables, inserts: DataFrame | None = None, largest_supplied: Co
     m = F.greatest(F.coalesce(largest_existing, F.lit(0).cast("long")),
                    F.coalesce(largest_supplied, F.lit(0).cast("long")))
     missing = ins.where(F.col("bookingid").isNull()).select("change_id", "seq")
-    numbered = number_rows(missing, [F.col("seq").asc(), F.col("change_id").asc()], "_new_id", start=m + 1)
+    numbered = number_rows(missing, [F.floor(F.col("seq") / SEQ_SLICE)], [F.col("seq").asc(), F.col("change_id").asc()],
+                           "_new_id", start=m + 1)
     return ins.select("change_id", "bookingid").join(numbered.select("change_id", "_new_id"), "change_id", "left").select(
         "change_id",
         F.coalesce("bookingid", "_new_id").alias("bookingid"),

@@ -68,14 +68,11 @@ def average_booking_amount(t: Tables, start: DateLike = dt.date(2025, 6, 1), end
 def number_bookings(t: Tables) -> DataFrame:
     """Number every booking 1..n by check-in, then check-out, then id; NULL dates last.
 
-    A single global window would pull the whole table into one task, so the
-    numbering is distributed (see ``number_rows``); the id ends the sort key,
-    which lets a busy check-in day spread over several partitions.
+    A single global window would pull the whole table into one task, so rows are
+    numbered per pair of dates, of which there are few (see ``number_rows``).
     """
-    order = [F.col("datecheckin").asc_nulls_last(), F.col("datecheckout").asc_nulls_last(),
-             F.col("bookingid").asc()]
     b = t.bookings_with("datecheckin", "datecheckout", "amount")
-    return number_rows(b, order).withColumn("row_num", F.col("row_num").cast("int"))
+    return number_rows(b, [F.col("datecheckin"), F.col("datecheckout")], [F.col("bookingid").asc()]).withColumn("row_num", F.col("row_num").cast("int"))
 
 
 def hotel_room_types(t: Tables, sep: str = ", ") -> DataFrame:

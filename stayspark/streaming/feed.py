@@ -73,14 +73,18 @@ class StreamRun:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def read(self, name: str, except_batch: int | str | None = None) -> DataFrame | None:
-        """All written batches of output ``name`` (but ``except_batch``), or None before the first one."""
+    def read(self, name: str, but: tuple[int | str, ...] = ()) -> DataFrame | None:
+        """All written batches of output ``name`` except those in ``but``, or None before the first one.
+
+        The final batch is provisional: a later run over more input decides its
+        changes again, so numbered batches must not build on it.
+        """
         path = os.path.join(self.root, name)
         if not _is_dir(self.spark, path):
             return None
         df = self.spark.read.option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
-        if except_batch is not None:
-            df = df.where(F.col("batch_id").cast("string") != str(except_batch))
+        if but:
+            df = df.where(~F.col("batch_id").cast("string").isin([str(b) for b in but]))
         return df.drop("batch_id")
 
     def write_all(self, batch_id: int | str, outputs: dict[str, DataFrame]) -> None:
@@ -261,7 +265,7 @@ def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root
     run_stream(run, stream, decide)
     if finish:
         decide(None, FINAL_BATCH)
-    audit = run.read("room_price_audit")
+    audit = run.read("room_price_audit", but=() if finish else (FINAL_BATCH,))
     if audit is None:
         return spark.createDataFrame([], "change_id bigint, roomid bigint, old_price decimal(10,2), "
                                          "new_price decimal(10,2), accepted boolean")
@@ -297,7 +301,7 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
             ready = _ready(pending, clock, allowed_lateness)
         if ready is None:
             return
-        admitted = run.read("admissions", except_batch=batch_id)
+        admitted = run.read("admissions", but=(batch_id, FINAL_BATCH))
         taken = t.booking.select("bookingid")
         if admitted is not None:
             taken = taken.unionByName(admitted.where("accepted").select("bookingid"))
@@ -319,7 +323,7 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
     run_stream(run, stream, decide)
     if finish:
         decide(None, FINAL_BATCH)
-    admissions = run.read("admissions")
+    admissions = run.read("admissions", but=() if finish else (FINAL_BATCH,))
     if admissions is None:
         return spark.createDataFrame([], changes.admit_bookings(t, t.change_feed.limit(0)).schema)
     return admissions.select(*changes.ADMIT_COLUMNS)
