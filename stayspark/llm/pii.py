@@ -196,7 +196,8 @@ def with_surrogates(documents: DataFrame, key: str = KEY) -> DataFrame:
     rows = documents.select("doc_id", "text", text_key(F.col("text")).alias("key")).join(per_text, F.col("key") == F.col("of"), "left")
     done: Column = _replacer(key)(F.when(suspect, F.col("text")), F.col("redrawn"))
     return rows.select("doc_id", "text", suspect.alias("suspect"), done.alias("done")).select(
-        "doc_id", F.when(F.col("suspect"), F.col("done.text")).otherwise(F.col("text")).alias("text"), "done.entities")
+        "doc_id", F.when(F.col("suspect"), F.col("done.text")).otherwise(F.col("text")).alias("text"),
+        F.coalesce("done.entities", F.lit(0)).alias("entities"))
 
 
 def documents_with_surrogates(spark, folder: str) -> DataFrame:

@@ -90,10 +90,11 @@ def _reachable(candidates: DataFrame, work: Workspace) -> DataFrame:
         F.when(~F.col("joined") | F.col("landed"), F.col("offset"))).over(order.rowsBetween(Window.unboundedPreceding, 0)))
     rows = work.save(rows.drop("joined", "landed"), "candidates")
     jump = work.save(rows.groupBy("file", "head").agg(F.max_by("next", "offset").alias("to")), "runs")
+    heads = jump.select("file", "head")
     reached = work.save(jump.where("head = 0").select("file", "head"), "reached")
     count = reached.count()
     while True:
-        further = reached.join(jump, ["file", "head"]).select("file", F.col("to").alias("head")).join(jump.select("file", "head"), ["file", "head"])
+        further = reached.join(jump, ["file", "head"]).select("file", F.col("to").alias("head")).join(heads, ["file", "head"])
         grown = work.save(reached.unionByName(further).distinct(), "reached")
         now = grown.count()
         if now == count:
@@ -133,7 +134,7 @@ def read_archives(spark, path: str, work: Workspace) -> DataFrame:
     # Payloads that hold a magic line themselves were cut there; put their parts together again.
     cut = work.save(records.where("digest is null").select("file", F.col("offset").alias("begin"), "to_payload", "end"), "cut")
     if cut.take(1):
-        parts = _with_offsets(segments).join(small_side(cut), "file").where("offset >= begin and offset < begin + end")
+        parts = _with_offsets(segments).join(small_side(cut), "file").where(F.col("offset").between(F.col("begin"), F.col("begin") + F.col("end") + len(MAGIC) - 1))
         joined = parts.groupBy("file", "begin", "to_payload", "end").agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("parts"))
         text = F.encode(F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC), "UTF-8")
         mended = joined.select("file", F.col("begin").alias("offset"), payload_digest(
