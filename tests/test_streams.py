@@ -72,6 +72,18 @@ def test_stream_stopped_and_resumed_equals_batch(spark, feed_parts, name):
         assert early.count() > 0
 
 
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_stream_continued_after_a_finished_run_equals_batch(spark, feed_parts, name):
+    t, parts = feed_parts
+    stream_job, batch_job = CASES[name]
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    source, root = os.path.join(work, "source"), os.path.join(work, "out")
+    for part_count in (2, 4):
+        _source_with(parts, part_count, source)
+        continued = stream_job(spark, t, source, root, max_files_per_trigger=1)
+    _same(continued, batch_job(t))
+
+
 def test_booking_change_stream_resumed_equals_batch(spark, feed_parts):
     t, parts = feed_parts
     work = tempfile.mkdtemp(prefix="stream-run-")
