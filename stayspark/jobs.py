@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.operators import changes, lookups, pricing, quality, reports, views
-from stayspark.plans import publish, repricing, sql_surface
+from stayspark.plans import history, publish, repricing, sql_surface
 from stayspark.session import new_run_dir
 from stayspark.streaming import feed as streams
 from stayspark.tables import Tables
@@ -152,6 +152,10 @@ def hotel_cancellations(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hotel_cancellations(_t(spark, folder))
 
 
+def guest_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.guest_retention(_t(spark, folder))
+
+
 def frequent_discount_guests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.frequent_discount_guests(_t(spark, folder))
 
@@ -290,6 +294,10 @@ def apply_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return publish.publish_change_feed(spark, _t(spark, folder), new_run_dir(spark, "apply_change_feed"))
 
 
+def booking_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.publish_status_history(spark, _t(spark, folder), new_run_dir(spark, "booking_status_history"))
+
+
 # Streaming over the change feed
 def _feed(folder: str) -> str:
     return f"{folder.rstrip('/')}/change_feed.parquet"

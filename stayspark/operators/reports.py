@@ -257,6 +257,37 @@ def hotel_cancellations(t: Tables) -> DataFrame:
 
 _B = "(SELECT DISTINCT * FROM booking)"
 
+def guest_retention(t: Tables) -> DataFrame:
+    """How many guests of each month of first stay come back in each later month.
+
+    A stay is a CheckedIn or CheckedOut booking of a known guest. Stays shrink
+    to one row per guest and month before anything is compared, so a guest with
+    very many bookings weighs no more than one with a stay a month.
+    """
+    stays = t.booking.where(F.col("status").isin("CheckedIn", "CheckedOut") & F.col("datecheckin").isNotNull())
+    months = stays.select("guestid", F.trunc("datecheckin", "month").alias("month")).distinct().join(
+        t.guest.select("guestid"), "guestid", "left_semi")
+    cohorts = months.groupBy("guestid").agg(F.min("month").alias("cohort"))
+    later = F.months_between("month", "cohort").cast("int")
+    seen = months.join(cohorts, "guestid").groupBy("cohort", later.alias("months_later")).agg(
+        F.count(F.lit(1)).alias("guests"))
+    sizes = seen.where("months_later = 0").select("cohort", F.col("guests").alias("cohort_guests"))
+    return seen.join(sizes, "cohort").select(
+        "cohort", "months_later", "guests", "cohort_guests", (F.col("guests") / F.col("cohort_guests")).alias("retention"))
+
+
+GUEST_RETENTION_SQL = """
+WITH stay AS (
+  SELECT DISTINCT guestid, date_trunc('month', datecheckin) AS month FROM booking
+  WHERE status IN ('CheckedIn', 'CheckedOut') AND datecheckin IS NOT NULL AND guestid IN (SELECT guestid FROM guest)),
+own AS (SELECT guestid, min(month) AS cohort FROM stay GROUP BY guestid),
+size AS (SELECT cohort, count(*) AS n FROM own GROUP BY cohort)
+SELECT CAST(o.cohort AS DATE) AS cohort, CAST(date_diff('month', o.cohort, s.month) AS INTEGER) AS months_later,
+  count(*) AS guests, z.n AS cohort_guests, count(*) / z.n AS retention
+FROM stay s JOIN own o ON o.guestid = s.guestid JOIN size z ON z.cohort = o.cohort
+GROUP BY o.cohort, s.month, z.n
+"""
+
 PERIOD_TOTALS_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS total_bookings, CAST(sum(amount) AS DECIMAL(20,2)) AS total_revenue
 FROM {_B} b WHERE datecheckin >= DATE '2025-11-01' AND datecheckout <= DATE '2025-11-30'

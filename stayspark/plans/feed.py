@@ -36,10 +36,14 @@ class FeedOutcome:
     guest: DataFrame
 
 
-def _since(t: Tables, admissions: DataFrame, col: str) -> DataFrame:
-    """Per value of ``col``: the seq from which a booking with it exists (-1 for stored bookings)."""
-    stored = t.booking.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_since", F.lit(-1).cast("long"))
-    admitted = admissions.where("accepted").groupBy(col).agg(F.min("seq").alias("_since"))
+def _since(t: Tables, admissions: DataFrame, col: str, asked: DataFrame) -> DataFrame:
+    """Per value of ``col`` in ``asked``: the seq from which a booking with it exists (-1 for stored bookings).
+
+    Stored bookings are filtered by the few values asked for as they are scanned, before any grouping.
+    """
+    keys = asked.select(col).where(F.col(col).isNotNull()).distinct()
+    stored = t.booking.select(col).join(keys, col, "left_semi").distinct().withColumn("_since", F.lit(-1).cast("long"))
+    admitted = admissions.where("accepted").join(keys, col, "left_semi").groupBy(col).agg(F.min("seq").alias("_since"))
     return stored.unionByName(admitted).groupBy(col).agg(F.min("_since").alias("_since"))
 
 
@@ -53,7 +57,7 @@ def decide_statuses(t: Tables, feed: DataFrame, admissions: DataFrame) -> DataFr
     tz = feed.sparkSession.conf.get("spark.sql.session.timeZone")
     accepted = F.coalesce(F.col("_since") < F.col("seq"), F.lit(False)) & F.coalesce(
         F.col("status").isin(*BOOKING_STATUSES), F.lit(False))
-    return status_changes.join(_since(t, admissions, "bookingid"), "bookingid", "left").select(
+    return status_changes.join(_since(t, admissions, "bookingid", status_changes), "bookingid", "left").select(
         "change_id", "seq", "bookingid", "status", "event_time", accepted.alias("accepted"),
         F.when(accepted, changes.status_notice(F.col("bookingid"), F.col("status"),
                                                changes.utc_text("event_time", tz))).alias("message"),
@@ -67,7 +71,7 @@ def decide_deletions(t: Tables, feed: DataFrame, admissions: DataFrame) -> DataF
         .groupBy("guestid").agg(F.min("seq").alias("seq"))
     )
     requested = t.guest.select("guestid", "firstname", "surname").join(requests, "guestid")
-    booked_from = _since(t, admissions.select("guestid", "seq", "accepted"), "guestid")
+    booked_from = _since(t, admissions.select("guestid", "seq", "accepted"), "guestid", requests)
     refused = F.coalesce(F.col("_since") < F.col("seq"), F.lit(False))
     return requested.join(booked_from, "guestid", "left").select(
         "guestid", "firstname", "surname",

@@ -4,7 +4,7 @@ Decisions are written first and read back, so the new table version, the
 audit table and the rejected table all come from the same computed rows
 (lineage is cut at a durable table, which also lets a lost executor's work be
 redone from files rather than from the whole plan). In strict mode a job
-checks the written decisions and fails before publishing any output.
+decides once before that and fails if a row is rejected, leaving no files.
 """
 
 from __future__ import annotations
@@ -50,17 +50,16 @@ def _write_all(root: str, outputs: dict[str, DataFrame]) -> dict[str, str]:
     return write_side_by_side({name: partial(write_version, df, root, name) for name, df in outputs.items()})
 
 
-def _fail_if_rejected(decisions: DataFrame, accepted_col: str, what: str) -> None:
-    bad = decisions.where(~F.col(accepted_col)).limit(1).count()
-    if bad:
-        raise RejectedRows(f"{what}: rejected rows present; nothing was written")
+def _decide(spark: SparkSession, decisions: DataFrame, root: str, name: str, strict: bool) -> DataFrame:
+    """Stage ``decisions``; in strict mode fail before anything is written if one of them is a rejection."""
+    if strict and decisions.where(~F.col("accepted")).limit(1).count():
+        raise RejectedRows(f"{name}: rejected rows present; nothing was written")
+    return _stage(spark, decisions, root, name)
 
 
 def publish_admissions(spark: SparkSession, t: Tables, root: str, strict: bool = False) -> DataFrame:
     """Admit the feed's new bookings: a booking version with them appended, notices, rejections."""
-    decisions = _stage(spark, changes.admit_decisions(t), root, "admissions")
-    if strict:
-        _fail_if_rejected(decisions, "accepted", "admit_bookings")
+    decisions = _decide(spark, changes.admit_decisions(t), root, "admissions", strict)
     booking = t.bookings.select(*BOOKING_COLUMNS).unionByName(changes.admitted_booking_rows(decisions))
     _write_all(root, {
         "booking": booking,
@@ -72,9 +71,7 @@ def publish_admissions(spark: SparkSession, t: Tables, root: str, strict: bool =
 
 def publish_status_changes(spark: SparkSession, t: Tables, root: str, strict: bool = False) -> DataFrame:
     """Apply status changes: a booking version with the latest statuses, notices, rejections."""
-    decisions = _stage(spark, changes.status_decisions(t), root, "status_changes")
-    if strict:
-        _fail_if_rejected(decisions, "accepted", "update_booking_status")
+    decisions = _decide(spark, changes.status_decisions(t), root, "status_changes", strict)
     _write_all(root, {
         "booking": changes.with_statuses(t.bookings, changes.latest_statuses(decisions)),
         "booking_status_audit": decisions.where("accepted").select(*changes.STATUS_COLUMNS),
@@ -85,9 +82,7 @@ def publish_status_changes(spark: SparkSession, t: Tables, root: str, strict: bo
 
 def publish_price_changes(spark: SparkSession, t: Tables, root: str, strict: bool = False) -> DataFrame:
     """Apply room price changes: a room version, one audit row per change, refused changes."""
-    decisions = _stage(spark, changes.price_decisions(t), root, "price_changes")
-    if strict:
-        _fail_if_rejected(decisions, "accepted", "update_room_prices")
+    decisions = _decide(spark, changes.price_decisions(t), root, "price_changes", strict)
     _write_all(root, {
         "room": changes.repriced_rooms(t.room, decisions),
         "room_price_audit": decisions.select(*changes.PRICE_COLUMNS),
@@ -146,6 +141,12 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     tables are staged first; up to ``parallel_tables`` tables are written at a
     time.
     """
+    if strict:
+        distinct = Tables(**{name: getattr(t, name).distinct() for name in TABLE_NAMES})
+        broken = [name for name in TABLE_NAMES
+                  if quality.mark_rows(distinct, name, as_of).where(F.size("failed_rules") > 0).limit(1).count()]
+        if broken:
+            raise RejectedRows(f"load_hotel_tables: rejected rows in {', '.join(broken)}; nothing was written")
     # Copies are dropped once per table and staged: every rule reads the staged rows, so the
     # full-row shuffle of the de-duplication runs once, whatever filters each rule pushes down.
     staged = write_side_by_side({
@@ -153,11 +154,6 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     }, parallel_tables)
     deduped = Tables(**staged)
     marks = {name: quality.mark_rows(deduped, name, as_of) for name in TABLE_NAMES}
-    if strict:
-        broken = [name for name, marked in marks.items()
-                  if marked.where(F.size("failed_rules") > 0).limit(1).count()]
-        if broken:
-            raise RejectedRows(f"load_hotel_tables: rejected rows in {', '.join(broken)}; nothing was written")
 
     def publish_table(name: str) -> dict[str, str]:
         # Both outputs come from one marking; keeping it (memory, then disk) saves recomputing the
@@ -194,6 +190,18 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     )
 
 
+def load_csv_folder(spark: SparkSession, folder: str, root: str, strict: bool = False, **load) -> DataFrame:
+    """Load a folder of the source system's CSV files as ``load_hotel_tables`` loads the tables.
+
+    All files are parsed once before anything is written, so a missing file, an
+    unreadable value or a wrong number of columns leaves no output.
+    """
+    t = Tables(**{name: source_csv.read_source_csv(spark, os.path.join(folder, file), name)
+                  for name, file in source_csv.SOURCE_FILES.items()})
+    write_side_by_side({name: df.write.format("noop").mode("overwrite").save for name, df in t.as_dict().items()})
+    return load_hotel_tables(spark, t, root, strict, **load)
+
+
 # --- round trips ----------------------------------------------------------------------------------
 
 def table_roundtrip(spark: SparkSession, t: Tables, root: str) -> DataFrame:

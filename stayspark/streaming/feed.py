@@ -37,8 +37,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.operators import changes
-from stayspark.plans.feed import apply_change_feed
-from stayspark.schema import CHANGE_FEED_SCHEMA
+from stayspark.plans.feed import decide_deletions, decide_statuses
+from stayspark.schema import BOOKING_COLUMNS, CHANGE_FEED_SCHEMA
 from stayspark.sources.parquet import write_side_by_side
 from stayspark.tables import Tables
 
@@ -116,10 +116,6 @@ class StreamRun:
         ids = [i for i in self.batches(name) if batch_id == FINAL_BATCH or i < int(batch_id)]
         return self.spark.read.parquet(self.batch_path(name, ids[-1])) if ids else None
 
-    def log(self) -> DataFrame:
-        log = self.read("change_log")
-        return log if log is not None else self.spark.createDataFrame([], CHANGE_FEED_SCHEMA)
-
 
 def run_stream(run: StreamRun, stream: DataFrame, handle: Callable[[DataFrame, int], None],
                available_now: bool = True) -> None:
@@ -223,6 +219,25 @@ def stream_guest_deletions(spark: SparkSession, t: Tables, feed_path: str, root:
 
 # --- order-dependent streams ----------------------------------------------------------------------
 
+def _decide_prices(run: StreamRun, t: Tables, ready: DataFrame, batch_id: int | str) -> None:
+    """Audit the price changes ``ready`` and leave each room's last accepted price to the next batch."""
+    state = run.previous("price_state", batch_id)
+    rooms = t.room
+    if state is not None:
+        rooms = rooms.join(state.select("roomid", "_price"), "roomid", "left").withColumn(
+            "pricepernight", F.coalesce("_price", "pricepernight")).select(*t.room.columns)
+    decided = run.write(changes.price_decisions(t.with_(room=rooms), ready.select(
+        "change_id", "seq", "roomid", "new_price")), "room_price_audit", batch_id)
+    latest = decided.where(F.col("accepted") & F.col("known_room")).select(
+        "roomid", F.col("new_price").alias("_price"), F.col("seq").alias("_seq"))
+    if state is not None:
+        latest = state.unionByName(latest)
+    run.write_all(batch_id, {
+        "price_state": latest.groupBy("roomid").agg(F.max_by("_price", "_seq").alias("_price"), F.max("_seq").alias("_seq")),
+        "room_price_rejected": decided.where(~F.col("accepted")).select(*changes.PRICE_COLUMNS),
+    })
+
+
 def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root: str,
                             max_files_per_trigger: int | None = None,
                             allowed_lateness: dt.timedelta = DEFAULT_LATENESS, finish: bool = True) -> DataFrame:
@@ -245,22 +260,8 @@ def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root
         if pending is None:
             return
         ready = pending if batch is None else _ready(pending, clock, allowed_lateness)
-        state = run.previous("price_state", batch_id)
-        rooms = t.room
-        if state is not None:
-            rooms = rooms.join(state.select("roomid", "_price"), "roomid", "left").withColumn(
-                "pricepernight", F.coalesce("_price", "pricepernight")).select(*t.room.columns)
-        decided = run.write(changes.price_decisions(t.with_(room=rooms), ready.select(
-            "change_id", "seq", "roomid", "new_price")), "room_price_audit", batch_id)
-        latest = decided.where(F.col("accepted") & F.col("known_room")).select(
-            "roomid", F.col("new_price").alias("_price"), F.col("seq").alias("_seq"))
-        if state is not None:
-            latest = state.unionByName(latest)
-        run.write_all(batch_id, {
-            "price_state": latest.groupBy("roomid").agg(F.max_by("_price", "_seq").alias("_price"),
-                                                        F.max("_seq").alias("_seq")),
-            "price_pending": pending.join(ready.select("change_id"), "change_id", "left_anti"),
-        })
+        _decide_prices(run, t, ready, batch_id)
+        run.write(pending.join(ready.select("change_id"), "change_id", "left_anti"), "price_pending", batch_id)
 
     run_stream(run, stream, decide)
     if finish:
@@ -330,28 +331,82 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
 
 
 def booking_change_stream(spark: SparkSession, t: Tables, feed_path: str, root: str,
-                          max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame | None:
+                          max_files_per_trigger: int | None = None,
+                          allowed_lateness: dt.timedelta = DEFAULT_LATENESS, finish: bool = True) -> DataFrame | None:
     """Keep booking, room and guest tables current from the whole feed, decided in seq order.
 
-    Micro-batches append the de-duplicated changes to the change log; when the
-    input is consumed, every change is decided in seq order and the accepted,
-    audit and rejected tables and the current booking, room and guest tables
-    are written. Returns the current booking table.
+    Each micro-batch decides the changes whose earlier changes have all arrived
+    and writes their accepted, audit and rejected rows. Inserts without an id,
+    and status changes that may name such an insert, wait until the feed is
+    finished (``finish``). Then the current tables are written, and the booking
+    table is returned.
     """
     run = StreamRun(spark, root)
     stream = feed_source(spark, feed_path, max_files_per_trigger).dropDuplicates(["change_id"])
-    run_stream(run, stream, lambda batch, batch_id: None)
+    is_insert, is_status = _kind("booking", "insert"), _kind("booking", "update")
+
+    def decide(batch: DataFrame | None, batch_id: int | str) -> None:
+        final = batch is None
+        pending = _carry(run, "pending", batch_id, batch)
+        if pending is None:
+            pending = spark.createDataFrame([], CHANGE_FEED_SCHEMA)
+        clock = _advance_clock(run, batch_id, None if final else batch.withColumn(
+            "supplied", F.when(is_insert, F.col("bookingid"))), max_supplied="supplied")
+        supplied = F.lit(None).cast("long") if clock is None else clock.select("max_supplied").scalar()
+        if final:
+            waiting = run.read("waiting", but=(FINAL_BATCH,))
+            ready = (pending if waiting is None else pending.unionByName(waiting)).withColumn("waits", F.lit(False))
+        else:
+            # Ids given out at the end lie above every stored and supplied id.
+            largest = F.greatest(t.booking.select(F.max("bookingid")).scalar(), supplied, F.lit(0).cast("long"))
+            waits = (is_insert & F.col("bookingid").isNull()) | (is_status & (F.col("bookingid") > largest))
+            ready = _ready(pending, clock, allowed_lateness).withColumn("waits", F.coalesce(waits, F.lit(False)))
+        ready = run.write(ready, "ready", batch_id)
+
+        # Inserts that wait are decided here too, as guests with a booking to come cannot be deleted.
+        inserts = ready.where(is_insert).drop("waits")
+        before = run.read("insert_decisions", but=(batch_id, FINAL_BATCH))
+        firm_before = None if before is None else before.where(~F.col("assigned"))
+        taken = t.booking.select("bookingid")
+        if before is not None:
+            taken = taken.unionByName(firm_before.where("accepted").select("bookingid"))
+        taken = taken.join(_keys(inserts, "bookingid"), "bookingid", "left_semi")
+        decided = run.write(changes.admit_decisions(t, inserts, existing_ids=taken, largest_supplied=supplied),
+                            "insert_decisions", batch_id)
+        firm = decided if final else decided.where(~F.col("assigned"))
+        known = firm if before is None else firm_before.unionByName(firm)
+        booked = decided if before is None else before.unionByName(decided)
+
+        deletions = ready.where(_kind("guest", "delete"))
+        gone = run.read("guest_decisions", but=(batch_id, FINAL_BATCH))
+        if gone is not None:
+            deletions = deletions.join(gone.select("guestid"), "guestid", "left_anti")
+        statuses = run.write(decide_statuses(t, ready.where(~F.col("waits")), known), "status_decisions", batch_id)
+        deleted = run.write(decide_deletions(t, deletions, booked), "guest_decisions", batch_id)
+        _decide_prices(run, t, ready.where(_kind("room", "update")), batch_id)
+        outputs = {
+            "booking_inserts": changes.admitted_booking_rows(firm),
+            "booking_insert_audit": changes.admission_notices(firm),
+            "booking_insert_rejected": changes.admission_rejections(firm),
+            "booking_status_audit": statuses.where("accepted").select(*changes.STATUS_COLUMNS),
+            "booking_status_rejected": statuses.where(~F.col("accepted")).select(*changes.STATUS_COLUMNS),
+            "guest_deletion_audit": deleted.where(F.col("outcome") == "deleted"),
+            "guest_deletion_rejected": deleted.where(F.col("outcome") == "refused"),
+        }
+        if not final:
+            outputs["waiting"] = ready.where("waits").drop("waits")
+            outputs["pending"] = pending.join(ready.select("change_id"), "change_id", "left_anti")
+        run.write_all(batch_id, outputs)
+
+    run_stream(run, stream, decide)
     if not finish:
         return None
-    outcome = apply_change_feed(t, run.log(), stage=lambda df, name: run.write_table(df, name))
+    decide(None, FINAL_BATCH)
+    bookings = t.bookings.select(*BOOKING_COLUMNS).unionByName(run.read("booking_inserts"))
     tables = write_side_by_side({name: partial(run.write_table, df, name) for name, df in {
-        "booking_insert_audit": changes.admission_notices(outcome.admissions),
-        "booking_insert_rejected": changes.admission_rejections(outcome.admissions),
-        "booking_status_audit": outcome.statuses.where("accepted"),
-        "booking_status_rejected": outcome.statuses.where(~F.col("accepted")),
-        "room": outcome.room,
-        "guest": outcome.guest,
-        "booking": outcome.booking,
+        "room": changes.repriced_rooms(t.room, run.read("room_price_audit")),
+        "guest": changes.remaining_guests(t.guest, run.read("guest_decisions")),
+        "booking": changes.with_statuses(bookings, changes.latest_statuses(run.read("status_decisions"))),
     }.items()})
     return tables["booking"]
 

@@ -125,7 +125,7 @@ def test_strict_mode_fails_before_writing(spark):
     root = tempfile.mkdtemp(prefix="strict-")
     with pytest.raises(publish.RejectedRows):
         publish.publish_admissions(spark, t, root, strict=True)
-    assert not os.path.exists(os.path.join(root, "booking"))
+    assert os.listdir(root) == []
     out = publish.publish_admissions(spark, t, os.path.join(root, "lenient")).collect()
     assert out[0].reason == "dates"
 
@@ -176,4 +176,30 @@ def test_strict_load_fails_before_publishing(spark):
     root = tempfile.mkdtemp(prefix="strict-load-")
     with pytest.raises(publish.RejectedRows):
         publish.load_hotel_tables(spark, t, root, strict=True)
-    assert not os.path.exists(os.path.join(root, "accepted")) and not os.path.exists(os.path.join(root, "quarantine"))
+    assert os.listdir(root) == []
+
+
+def test_folder_of_source_files_loads_like_the_tables(spark, odd_dir):
+    t = Tables.read(spark, odd_dir)
+    folder, root = tempfile.mkdtemp(prefix="csv-folder-"), tempfile.mkdtemp(prefix="csv-load-")
+    for name, file in source_csv.SOURCE_FILES.items():
+        source_csv.write_source_csv(getattr(t, name), os.path.join(folder, file), name)
+    loaded = publish.load_csv_folder(spark, folder, os.path.join(root, "csv"))
+    assert loaded.collect() == publish.load_hotel_tables(spark, t, os.path.join(root, "tables")).collect()
+    for part in ("accepted", "quarantine"):
+        got, want = (spark.read.parquet(os.path.join(root, kind, part, "booking")) for kind in ("csv", "tables"))
+        assert publish.compare_rows(want, got).first().identical
+
+
+@pytest.mark.parametrize("hotels", [None, "HotelID,AdminID\n1,1\n",
+                                    "HotelID,AdminID,Title,NumberOfStars,Address,PhoneNumber,Email\nx,1,Inn,3,Kyiv,1,a\n"])
+def test_unreadable_source_folder_leaves_no_output(spark, hotels):
+    folder, root = tempfile.mkdtemp(prefix="csv-folder-"), tempfile.mkdtemp(prefix="csv-load-")
+    for name, file in source_csv.SOURCE_FILES.items():
+        text = ",".join(source_csv.SOURCE_HEADERS[name]) + "\n" if name != "hotel" else hotels
+        if text:
+            with open(os.path.join(folder, file), "w", encoding="utf-8") as f:
+                f.write(text)
+    with pytest.raises(Exception, match="Hotels|MALFORMED|header|schema"):
+        publish.load_csv_folder(spark, folder, root)
+    assert os.listdir(root) == []

@@ -4,7 +4,7 @@ import pytest
 
 from compare import assert_same
 from stayspark.operators import changes, lookups, pricing, quality, reports, views
-from stayspark.plans import repricing
+from stayspark.plans import history, repricing
 from stayspark.tables import Tables
 
 CASES = {
@@ -39,6 +39,7 @@ CASES = {
     "bookings_by_hotel": (reports.bookings_by_hotel, reports.BOOKINGS_BY_HOTEL_SQL),
     "most_booked_room": (reports.most_booked_room, reports.MOST_BOOKED_ROOM_SQL),
     "frequent_discount_guests": (reports.frequent_discount_guests, reports.FREQUENT_DISCOUNT_GUESTS_SQL),
+    "guest_retention": (reports.guest_retention, reports.GUEST_RETENTION_SQL),
     "hotel_occupancy": (reports.hotel_occupancy, reports.HOTEL_OCCUPANCY_SQL),
     "hotel_cancellations": (reports.hotel_cancellations, reports.HOTEL_CANCELLATIONS_SQL),
     "booking_info": (views.booking_info, views.BOOKING_INFO_SQL),
@@ -66,6 +67,8 @@ CASES = {
     "update_booking_status": (changes.update_booking_status, changes.UPDATE_BOOKING_STATUS_SQL),
     "update_room_prices": (changes.update_room_prices, changes.UPDATE_ROOM_PRICES_SQL),
     "delete_guests": (changes.delete_guests, changes.DELETE_GUESTS_SQL),
+    "booking_status_history": (lambda t: history.status_periods(t, changes.admit_decisions(t)),
+                               history.BOOKING_STATUS_HISTORY_SQL),
     "conform_types": (changes.conform_types, changes.CONFORM_TYPES_SQL),
     "derive_nights": (lambda t: changes.derive_nights(t.booking), changes.DERIVE_NIGHTS_SQL),
 }

@@ -84,13 +84,36 @@ def test_stream_continued_after_a_finished_run_equals_batch(spark, feed_parts, n
     _same(continued, batch_job(t))
 
 
-def test_booking_change_stream_resumed_equals_batch(spark, feed_parts):
+def test_booking_change_stream_continued_equals_batch(spark, feed_parts):
     t, parts = feed_parts
     work = tempfile.mkdtemp(prefix="stream-run-")
     source, root = os.path.join(work, "source"), os.path.join(work, "out")
-    _source_with(parts, 1, source)
-    assert streams.booking_change_stream(spark, t, source, root, max_files_per_trigger=1, finish=False) is None
+    _source_with(parts, 2, source)
+    streams.booking_change_stream(spark, t, source, root)  # finished, then continued with more input
     _source_with(parts, 4, source)
-    final = streams.booking_change_stream(spark, t, source, root, max_files_per_trigger=1)
-    _same(final, apply_change_feed(t, t.change_feed).booking)
-    assert final.count() == final.select("bookingid").distinct().count()
+    final = streams.booking_change_stream(spark, t, source, root)
+
+    def stage(df, name):
+        df.write.parquet(os.path.join(work, "batch", name))
+        return spark.read.parquet(os.path.join(work, "batch", name))
+
+    batch = apply_change_feed(t, t.change_feed, stage)
+    _same(final, batch.booking)
+    _same(spark.read.parquet(os.path.join(root, "tables", "room")), batch.room)
+    _same(spark.read.parquet(os.path.join(root, "tables", "guest")), batch.guest)
+
+    decided = {
+        "booking_insert_audit": changes.admission_notices(batch.admissions),
+        "booking_insert_rejected": changes.admission_rejections(batch.admissions),
+        "booking_status_audit": batch.statuses.where("accepted").select(*changes.STATUS_COLUMNS),
+        "booking_status_rejected": batch.statuses.where(~F.col("accepted")).select(*changes.STATUS_COLUMNS),
+        "room_price_audit": batch.prices,
+        "room_price_rejected": batch.prices.where(~F.col("accepted")).select(*changes.PRICE_COLUMNS),
+        "guest_deletion_audit": batch.deletions.where(F.col("outcome") == "deleted"),
+        "guest_deletion_rejected": batch.deletions.where(F.col("outcome") == "refused"),
+    }
+    for name, want in decided.items():
+        written = spark.read.parquet(os.path.join(root, name))
+        _same(written.drop("batch_id"), want)
+        if name.endswith("_audit") and want.count() > 20:  # most changes are decided before the feed ends
+            assert written.where(F.col("batch_id") != "final").count() > 0, name
