@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayspark.operators import changes, lookups, pricing, quality, reports, views
-from stayspark.plans import history, publish, repricing, sql_surface
+from stayspark.plans import guests, history, payments, publish, rehousing, repricing, sql_surface
 from stayspark.session import new_run_dir
 from stayspark.streaming import feed as streams
 from stayspark.tables import Tables
@@ -298,6 +298,25 @@ def booking_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.publish_status_history(spark, _t(spark, folder), new_run_dir(spark, "booking_status_history"))
 
 
+def reprice_chosen_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish new room prices and reprice the bookings of those rooms."""
+    return repricing.reprice_chosen_bookings(spark, _t(spark, folder), new_run_dir(spark, "reprice_chosen_bookings"))
+
+
+def merge_duplicate_guests(spark: SparkSession, folder: str) -> DataFrame:
+    return guests.merge_duplicate_guests(spark, _t(spark, folder), new_run_dir(spark, "merge_duplicate_guests"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments against booking amounts, at the rates of ``exchange_rate.parquet``."""
+    rates = spark.read.schema(payments.EXCHANGE_RATE_SCHEMA).parquet(f"{folder}/exchange_rate.parquet")
+    return payments.publish_reconciliation(spark, _t(spark, folder), rates, new_run_dir(spark, "payment_reconciliation"))
+
+
+def rehouse_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return rehousing.publish_rehoused(spark, _t(spark, folder), new_run_dir(spark, "rehouse_double_bookings"))
+
+
 # Streaming over the change feed
 def _feed(folder: str) -> str:
     return f"{folder.rstrip('/')}/change_feed.parquet"

@@ -146,23 +146,20 @@ def reprice_bookings(t: Tables, ids: Ids = None) -> DataFrame:
     shuffled once.
     """
     b = once_per_key(t.booking, "bookingid")
-    quotes = _quotes(t, b.select("bookingid", "guestid", "roomid", "datecheckin", "datecheckout")).select(
-        "bookingid", "quote")
-    if ids is None:
-        b = b.withColumn("_chosen", F.lit(True))
-    elif isinstance(ids, DataFrame):
-        marks = ids.select(F.col(ids.columns[0]).cast("long").alias("bookingid")).distinct()
-        b = b.join(marks.withColumn("_mark", F.lit(True)), "bookingid", "left").withColumn(
-            "_chosen", F.coalesce("_mark", F.lit(False)))
-    else:
-        b = b.withColumn("_chosen", F.col("bookingid").isin([int(i) for i in ids]))
-    q = b.join(quotes, "bookingid", "left")
-    new_amount = (
-        F.when(~F.col("_chosen"), F.col("amount"))
-        .when(F.col("quote") < 0, F.col("amount"))
-        .otherwise(F.col("quote"))
-    )
-    return q.withColumn("amount", new_amount).select(*BOOKING_COLUMNS)
+    chosen = pick_ids(b.select("bookingid", "guestid", "roomid", "datecheckin", "datecheckout"), "bookingid", ids)
+    quotes = _quotes(t, chosen).select("bookingid", "quote", F.lit(True).alias("_chosen"))
+    kept = F.col("_chosen").isNull() | (F.col("quote") < 0)
+    return b.join(quotes, "bookingid", "left").withColumn(
+        "amount", F.when(kept, F.col("amount")).otherwise(F.col("quote"))).select(*BOOKING_COLUMNS)
+
+
+def at_quoted_amounts(t: Tables, bookings: DataFrame) -> DataFrame:
+    """``bookings`` with the amounts that ``reprice_bookings`` gives them.
+
+    For reports on few columns: filters on the result reach the scan of ``bookings``.
+    """
+    quoted = _quotes(t, bookings)
+    return quoted.withColumn("amount", F.when(F.col("quote") < 0, F.col("amount")).otherwise(F.col("quote"))).select(*bookings.columns)
 
 
 def apply_seasonal_discount(t: Tables, percent: int | str = 10, start: DateLike = dt.date(2025, 6, 1),
@@ -263,6 +260,17 @@ SELECT bookingid, guestid, managerid, roomid, discountid, datecheckin, datecheck
 FROM ({_QUOTES_SQL}) q
 """
 
+# Only bookings of rooms with an accepted price change are priced anew, at the new prices.
+REPRICE_CHOSEN_BOOKINGS_SQL = f"""
+WITH latest AS (SELECT roomid, arg_max(new_price, seq) AS new_price FROM change_feed
+  WHERE entity = 'room' AND op = 'update' AND new_price >= 0 AND roomid IN (SELECT roomid FROM room) GROUP BY roomid),
+new_room AS (SELECT r.roomid, coalesce(l.new_price, r.pricepernight) AS pricepernight
+  FROM room r LEFT JOIN latest l ON l.roomid = r.roomid)
+SELECT bookingid, guestid, managerid, roomid, discountid, datecheckin, datecheckout, status, promocode,
+  CASE WHEN quote < 0 OR roomid NOT IN (SELECT roomid FROM latest) THEN amount ELSE quote END AS amount
+FROM ({_QUOTES_SQL.replace("JOIN room r", "JOIN new_room r")}) q
+"""
+
 APPLY_SEASONAL_DISCOUNT_SQL = f"""
 SELECT bookingid, guestid, managerid, roomid, discountid, datecheckin, datecheckout, status, promocode,
   CASE WHEN datecheckin BETWEEN DATE '2025-06-01' AND DATE '2025-08-31'

@@ -13,7 +13,6 @@ import datetime as dt
 import os
 from functools import partial, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,9 +155,9 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     marks = {name: quality.mark_rows(deduped, name, as_of) for name in TABLE_NAMES}
 
     def publish_table(name: str) -> dict[str, str]:
-        # Both outputs come from one marking; keeping it (memory, then disk) saves recomputing the
-        # de-duplication and the joins for the second write, and a lost block is recomputed.
-        marked = marks[name].persist(StorageLevel.MEMORY_AND_DISK)
+        # The marks cost a join on few key columns; marking again for the second output is cheaper
+        # than keeping a second copy of the whole table.
+        marked = marks[name]
         accepted = marked.where(F.size("failed_rules") == 0).drop("failed_rules")
         if name == "guest":
             accepted = accepted.withColumn("passport", F.rpad("passport", PASSPORT_LENGTH, " "))
@@ -166,13 +165,10 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
             accepted = changes.derive_nights(accepted)
         rejected = marked.where(F.size("failed_rules") > 0).select(
             key_text(*PRIMARY_KEYS[name]).alias("row_key"), *marked.columns)
-        try:
-            return {
-                "accepted": write_version(accepted, os.path.join(root, "accepted"), name),
-                "rejected": write_version(rejected, os.path.join(root, "quarantine"), name),
-            }
-        finally:
-            marked.unpersist()
+        return {
+            "accepted": write_version(accepted, os.path.join(root, "accepted"), name),
+            "rejected": write_version(rejected, os.path.join(root, "quarantine"), name),
+        }
 
     written = write_side_by_side({name: partial(publish_table, name) for name in TABLE_NAMES}, parallel_tables)
     tallies = []

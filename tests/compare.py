@@ -11,7 +11,7 @@ import duckdb
 
 from stayspark.schema import TABLE_NAMES
 
-_TABLES = (*TABLE_NAMES, "change_feed")
+_TABLES = (*TABLE_NAMES, "change_feed", "exchange_rate")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
