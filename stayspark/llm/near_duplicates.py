@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.llm.components import connected_components
+from stayspark.functions.components import connected_components
 from stayspark.llm.shingles import mix, shingle_set, text_bytes, word_hashes
 from stayspark.llm.storage import Workspace, small_side
 
@@ -241,11 +241,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, miss: f
     first = shared.where("node <> leader").select(
         F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct()
     links = work.save(_verify(_prune(first, signatures, bounds), texts, threshold, work), "links")
-    roots = work.save(connected_components(links.unionByName(same_id), work), "roots")
+    roots = work.save(connected_components(links.unionByName(same_id), work.save), "roots")
 
     more = _links_across(shared, roots, signatures, texts, threshold, bounds, work)
     if more is not None:
-        roots = work.save(connected_components(links.unionByName(same_id).unionByName(more), work), "roots")
+        roots = work.save(connected_components(links.unionByName(same_id).unionByName(more), work.save), "roots")
 
     found = sketches.select("doc_id", "n_shingles").join(roots, F.col("doc_id") == F.col("node"), "left")
     return found.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayspark.llm.components import connected_components
+from stayspark.functions.components import connected_components
 from stayspark.llm.storage import Workspace
 
 COSINE = 0.98
@@ -126,7 +126,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     found = work.save(tasks.groupBy("space", "cell", "i", "j").applyInPandas(_compare(cosine), "node bigint, links bigint, root bigint"), "links")
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), work)
+    roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")), work.save)
     judged = classes.select("space", "h1", "h2", "node", "copies").join(counts, "node", "left").join(roots, "node", "left").select(
         "space", "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("root"),
         F.lit(True).alias("usable"))
