@@ -6,10 +6,9 @@ with its most widespread line in most positions share that line's template, so
 variable words do not hide a recurring line; other lines are their own template.
 
 A template recurs if it stands in at least ``FAMILIES`` unrelated documents.
-Copies of one document agree in most lines, and so mostly in the smallest hash
-of their lines: documents with the same smallest hash count as one family. So a
-document with many copies keeps its lines, and whole copies are left to
-document-level de-duplication.
+Copies of one document, edited ones included, count as one family. So a document
+with many copies keeps its lines, and whole copies are left to document-level
+de-duplication. Pages that share a header or footer are not copies.
 
 Defined cases: NULL and empty texts stay as they are. Lines of one word are
 kept. A text with nothing but recurring lines stays whole: only a comparison of
@@ -21,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayspark.llm.copies import copy_families
 from stayspark.llm.storage import Workspace, small_side
 from stayspark.llm.words import text_key
 
@@ -49,8 +49,10 @@ def recurring_lines(documents: DataFrame, families: int = FAMILIES, agreement: f
     """(key, lines): per text of ``documents`` (text), the hashes of its lines whose template recurs."""
     work = work or Workspace(documents.sparkSession, "line_templates")
     hashed = documents.select(text_key(F.col("text")).alias("key"), F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("lines"))
-    family = F.array_min(F.transform("lines", lambda x: x["line"]))
-    placed = work.save(hashed.select("key", family.alias("family"), F.inline("lines")), "lines")
+    copies = small_side(copy_families(documents, work))
+    family = F.coalesce("root", "key.hash")
+    placed = hashed.join(copies, F.col("key.hash") == F.col("node"), "left").select("key", family.alias("family"), F.inline("lines"))
+    placed = work.save(placed, "lines")
 
     # Only a leaf that many families share can hold a recurring template.
     leaves = placed.select("leaf", "family").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= families)
