@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayspark.llm.decontamination import drop_contaminated
 from stayspark.llm.languages import keep_identified, learn_languages
 from stayspark.llm.line_templates import without_recurring_lines
-from stayspark.llm.mixing import mixed_documents
+from stayspark.llm.mixing import labelled_quality, mixed_documents
 from stayspark.llm.near_duplicates import drop_near_duplicates
 from stayspark.llm.storage import Workspace
 
@@ -38,8 +38,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and select documents so that sources reach their target weights."""
-    return mixed_documents(docs)
+    """Repeat and select documents so that sources reach their target weights, those labelled as good first."""
+    return mixed_documents(docs, quality=labelled_quality(spark, folder))
 
 
 STAGES = [

@@ -110,17 +110,30 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: f
         "doc_id", "size", "source_size", "target", (F.col("passes") * F.col("size") + _partial(F.col("key"))).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = 1.5, most: float = 2.0) -> DataFrame:
+def labelled_quality(spark, folder: str) -> DataFrame:
+    """(labelled, quality): a row per document id in ``<folder>/labels.parquet``; good documents weigh 2, poor ones 0.5."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where("doc_id is not null").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.max("quality").alias("label"))
+    return labels.select("labelled", F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0).alias("quality"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volume: float = 1.5, most: float = 2.0,
+                    quality: DataFrame | None = None) -> DataFrame:
     """The mix itself: a row of ``docs`` for every pass that takes it, with ``mix_pass`` numbering the passes.
 
+    ``quality`` (labelled, quality) weighs documents by id, with at most one row for each; all others weigh 1.
     The document at a source's cut is shortened to the words that fit.
     """
     work = Workspace(docs.sparkSession, "mixing")
-    measured = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.lit(1.0).alias("quality"))
+    rated = docs.withColumn("_quality", F.lit(1.0))
+    if quality is not None:
+        weighed = work.save(quality.select(F.col("labelled").alias("_labelled"), F.col("quality").alias("_quality")), "quality")
+        rated = docs.join(small_side(weighed), F.col("doc_id") == F.col("_labelled"), "left")
+    measured = rated.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.col("_quality").alias("quality"))
     _, plan = mixing_plan(measured, work, weights, volume, most)
-    columns = [docs[c] for c in docs.columns if c not in ("text", "mix_pass")]
-    key = _order(F.lit(1.0), word_count(docs["text"]))
-    rows = docs.join(small_side(plan), docs["source"].eqNullSafe(F.col("of_source"))).select(
+    columns = [rated[c] for c in docs.columns if c not in ("text", "mix_pass")]
+    key = _order(F.col("_quality"), word_count(F.col("text")))
+    rows = rated.join(small_side(plan), rated["source"].eqNullSafe(F.col("of_source"))).select(
         *columns, "text", key.alias("_key"), "cut", "part", F.col("passes").alias("_passes")).withColumn("_partial", _partial(F.col("_key")))
     rows = rows.where("_key.size > 0").withColumn(
         "mix_pass", F.explode(F.filter(F.sequence(F.lit(1), F.col("_passes") + 1), lambda k: (k <= F.col("_passes")) | (F.col("_partial") > 0))))
@@ -135,9 +148,6 @@ def document_mix(spark, folder: str) -> DataFrame:
     Documents labelled as good weigh 2 in the order of a partial pass, those labelled as poor 0.5.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where("doc_id is not null").groupBy(F.col("doc_id").alias("labelled")).agg(
-        F.max("quality").alias("label"))
     measured = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    quality = F.when(F.col("label") == 1, 2.0).when(F.col("label") == 0, 0.5).otherwise(1.0)
-    return mix_sources(measured.join(labels, F.col("doc_id") == F.col("labelled"), "left").select(
-        "doc_id", "source", "size", quality.alias("quality")))
+    return mix_sources(measured.join(labelled_quality(spark, folder), F.col("doc_id") == F.col("labelled"), "left").select(
+        "doc_id", "source", "size", "quality"))
