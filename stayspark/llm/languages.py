@@ -4,7 +4,8 @@ A text becomes a vector of hashed byte pairs and triples of its letters,
 weighted by TF-IDF and scaled to length one. Each language has several
 centroids, clustered from a bounded sample of labelled texts. A text takes the
 language of the centroid with the highest cosine. It is rejected if that
-cosine is far below what sample texts of similar length reach.
+cosine is nearer to what texts of other languages reach against the language's
+centroids than to what its own texts of similar length reach.
 
 Defined cases: NULL texts and texts without a letter get ``und`` with score 0
 and are rejected, and so is every text if there is nothing to learn from.
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.llm.shingles import text_bytes
+from stayspark.llm.storage import Workspace
 
 DIMENSIONS = 4096
 SAMPLE_PER_LANGUAGE = 1000  # labelled texts that centroids are clustered from
 CENTROIDS = 6
-SLACK = 0.25  # share of the usual cosine under which a text is rejected
+SLACK = 0.25  # share of the usual cosine under which a text is rejected if there is no other language to compare with
 PIECE_BYTES = 1 << 19
 UNKNOWN = "und"
 
@@ -43,7 +45,7 @@ class LanguageModel:
     languages: list[str]  # one per centroid
     centroids: np.ndarray  # (centroids, dimensions)
     weights: np.ndarray  # inverse document frequencies
-    floors: np.ndarray  # lowest accepted cosine by the text's binary order of magnitude
+    floors: np.ndarray  # per centroid, the lowest accepted cosine by the text's binary order of magnitude
 
 
 def ngram_counts(texts: list[np.ndarray]) -> np.ndarray:
@@ -104,7 +106,7 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _cluster(weights: np.ndarray, centroids: int):
-    """Spherical k-means over one language's sample; also each text's cosine to its centroid."""
+    """Spherical k-means over one language's sample."""
 
     def fit(sample: pd.DataFrame) -> pd.DataFrame:
         texts = [np.frombuffer(t.encode(), dtype=np.uint8) for t in sample.sort_values("turn")["text"]]
@@ -117,13 +119,45 @@ def _cluster(weights: np.ndarray, centroids: int):
             nearest = np.argmax(v @ centres.T, axis=1)
             sums = np.stack([v[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
             centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        best, size = (v @ centres.T).max(axis=1), _magnitude(counts)
-        floors = [float(np.quantile(best[size == k], 0.01)) if (size == k).any() else np.nan for k in range(32)]
-        return pd.DataFrame({"lang": sample["lang"].iat[0], "centroid": [c.astype(np.float32).tobytes() for c in centres],
-                             "floors": [floors] * len(centres)})
+        return pd.DataFrame({"lang": sample["lang"].iat[0], "centroid": [c.astype(np.float32).tobytes() for c in centres]})
     return fit
 
 
+def _cosines(languages: list[str], centroids: np.ndarray, weights: np.ndarray):
+    """Each sample text's highest cosine to every language's centroids."""
+    names = sorted(set(languages))
+    of = [np.flatnonzero(np.array(languages) == name) for name in names]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, langs = list(text_bytes(batch.column(0))), np.array(batch.column(1).to_pylist(), dtype=object)
+            for at in range(0, len(texts), 256):
+                counts = ngram_counts(texts[at:at + 256])
+                cosine = _vectors(counts, weights).astype(np.float32) @ centroids.T
+                for name, columns in zip(names, of, strict=True):
+                    yield pa.record_batch([pa.array([name] * len(counts), pa.string()), pa.array(langs[at:at + 256] == name, pa.bool_()),
+                                           pa.array(_magnitude(counts), pa.int64()), pa.array(cosine[:, columns].max(axis=1).astype(float))],
+                                          names=["lang", "own", "size", "cosine"])
+    return measure
+
+
+def _floors(reached: pd.DataFrame, slack: float) -> dict[str, np.ndarray]:
+    """Per language, the lowest accepted cosine for each size, from (lang, own, size, low, high).
+
+    It lies halfway between the language's own texts and those of other
+    languages, and never above its own. Sizes not seen take the nearest seen.
+    """
+    out = {}
+    for lang, rows in reached.groupby("lang"):
+        own, other = (rows[rows["own"] == side].set_index("size") for side in (True, False))
+        low = own["low"]
+        high = other["high"].reindex(low.index).fillna(other["high"].max())
+        floor = np.minimum(low, (low + high) / 2).to_numpy() if len(other) else (low * slack).to_numpy()
+        known = low.index.to_numpy()
+        out[lang] = floor[np.abs(np.arange(32)[:, None] - known).argmin(axis=1)].astype(np.float32)
+    return out
+
+
 def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
                     centroids: int = CENTROIDS, slack: float = SLACK) -> LanguageModel | None:
     """Fit a model to ``labelled`` (doc_id, text, lang); None if it holds no usable row.
@@ -141,17 +175,17 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     fitted = (rows.select("doc_id", "lang", turn.alias("turn")).join(F.broadcast(share), "lang").where("turn < share")
               .select("doc_id", "turn"))
-    sample = rows.join(F.broadcast(fitted), "doc_id")  # about sample_per_language ids of each language
-    model = sample.groupBy("lang").applyInPandas(_cluster(weights, centroids), "lang string, centroid binary, floors array<double>")
+    work = Workspace(labelled.sparkSession, "languages")
+    sample = work.save(rows.join(F.broadcast(fitted), "doc_id"), "sample")  # about sample_per_language ids of each language
+    model = sample.groupBy("lang").applyInPandas(_cluster(weights, centroids), "lang string, centroid binary")
     parts = model.toPandas().sort_values("lang", kind="stable")
     if not len(parts):
         return None
-    floors = np.array(parts["floors"].tolist(), dtype=float)
-    usual = np.array([np.nanmin(column) if np.isfinite(column).any() else np.nan for column in floors.T])
-    known = np.flatnonzero(np.isfinite(usual))
-    usual = usual[known[np.abs(np.arange(32)[:, None] - known).argmin(axis=1)]]  # sizes not seen take the nearest seen
-    return LanguageModel(parts["lang"].tolist(), np.stack([np.frombuffer(c, dtype=np.float32) for c in parts["centroid"]]),
-                         weights, (usual * slack).astype(np.float32))
+    languages, centres = parts["lang"].tolist(), np.stack([np.frombuffer(c, dtype=np.float32) for c in parts["centroid"]])
+    reached = sample.select("text", "lang").mapInArrow(_cosines(languages, centres, weights), "lang string, own boolean, size bigint, cosine double")
+    floors = _floors(reached.groupBy("lang", "own", "size").agg(
+        F.percentile_approx("cosine", 0.01).alias("low"), F.percentile_approx("cosine", 0.99).alias("high")).toPandas(), slack)
+    return LanguageModel(languages, centres, weights, np.stack([floors[lang] for lang in languages]))
 
 
 def language_of(text: Column, model: LanguageModel | None) -> Column:
@@ -171,7 +205,7 @@ def language_of(text: Column, model: LanguageModel | None) -> Column:
             score = cosine[np.arange(len(best)), best]
             langs += [model.languages[k] for k in best]
             scores += score.clip(0, 1).astype(float).tolist()
-            rejected += (score < model.floors[_magnitude(counts)]).tolist()
+            rejected += (score < model.floors[best, _magnitude(counts)]).tolist()
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                                            pa.array(rejected, pa.bool_())], ["lang", "score", "rejected"])
 
