@@ -3,8 +3,11 @@
 A surrogate depends on a secret key and on the value, so the same person or
 address gets the same surrogate in every document. It keeps the format: digits
 stay digits, letters keep their case and script, separators stay. Card numbers
-keep a valid check digit, IP addresses valid parts, and names after a title
-follow the title's gender and the name's script.
+keep a valid check digit, IP addresses valid parts, and names
+follow the gender of the title before them, if any, and their script.
+
+Names are found after a title or another cue, such as "my name is", and then
+wherever the same text repeats them.
 
 All distinct values of the corpus are checked for collisions: where two values
 would share a surrogate, or a surrogate equals a real value, all but one draw
@@ -32,8 +35,14 @@ MAX_DRAWS = 50
 KEY = "corpus surrogates"  # the default for trials; production runs pass a secret
 
 # Titles by the gender they tell.
-TITLES = {"m": "Mr|Herr|Monsieur|Señor|Sr|Господин|Пан", "f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Пані"}
-_NAME = r"(?:[A-ZÀ-ÞА-ЯІЇЄ][a-zà-ÿа-яіїє'’-]+)"
+TITLES = {"m": "Mr|Herrn?|Monsieur|Señor|Sr|Господин|Пан", "f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Пані"}
+_WORD = r"(?:[A-ZÀ-ÞА-ЯІЇЄ][a-zß-ÿа-яіїє]*(?:['’-][A-ZÀ-ÞА-ЯІЇЄ]?[a-zß-ÿа-яіїє]+)*)"
+_NAME = rf"{_WORD}(?: (?:(?:von|van|de|der|la|del|di) ){{0,2}}{_WORD}){{0,2}}"
+# Words before a name that tell no gender.
+CUES = ("Dr|Prof|Professor|Doctor|Docteur|Доктор|Профессор|[Mm]y name is|[Nn]ame:|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo"
+        "|[Мм]еня зовут|Dear|Lieber?|Cher|Chère|Querid[oa]|Estimad[oa]")
+_NO_NAME = rf"(?!(?:{TITLES['m']}|{TITLES['f']}|Dr|Prof|Professor|Sir|Madam|All|Customers?|Friends?|Team|Colleagues?|Guests?)\b)"
+_ACADEMIC = r"\b\.? (?:(?:Dr|Prof)\b\.? )*"
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -42,29 +51,52 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\w+])\+\d{8,15}(?!\w)",
+    "phone": r"(?<![\w+])\+(?=\d(?:[ ./()-]{0,3}\d){7,14}(?!\w))\d{1,3}[ .-](?:\(\d{1,4}\)[ .-]?)?\d{1,8}(?:[ ./-]\d{2,8}){1,6}(?!\w)"
+             r"|(?<![\w+])0[1-9](?:[ .-]\d{2}){4}(?!\w)|(?<![\w+])(?:0[1-9]\d{1,3}[ /-]|\(0[1-9]\d{1,3}\) ?)\d{5,8}(?!\w)"
+             r"|(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\w+])\+\d{8,15}(?!\w)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name_m": rf"\b(?:{TITLES['m']})\b\.? (?P<m>{_NAME}(?: {_NAME})?)",
-    "name_f": rf"\b(?:{TITLES['f']})\b\.? (?P<f>{_NAME}(?: {_NAME})?)",
+    "name_m": rf"\b(?:{TITLES['m']}){_ACADEMIC}(?P<m>{_NAME})",
+    "name_f": rf"\b(?:{TITLES['f']}){_ACADEMIC}(?P<f>{_NAME})",
+    "name_n": rf"\b(?:{CUES})(?:\b|(?<=:))\.? {_NO_NAME}(?P<n>{_NAME})",
 }
 _FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-_HINT = r"[0-9@]|\b(?:" + "|".join(TITLES.values()) + r"|(?i:token|password|passwd|secret|api_?key))\b"
-_PART = {"secret": "value", "name_m": "m", "name_f": "f"}  # groups that leave the words before a value alone
+_CAPITALISED = re.compile(r"\b[A-ZÀ-ÞА-ЯІЇЄ]\w*(?:['’-](?!s\b)\w+)*")
+_HINT = r"[0-9@]|\b(?:" + "|".join([*TITLES.values(), CUES]) + r"|(?i:token|password|passwd|secret|api_?key))\b"
+_PART = {"secret": "value", "name_m": "m", "name_f": "f", "name_n": "n"}  # groups that leave the words before a value alone
 
 _SYLLABLES = {"latin": ("ba", "den", "ka", "lor", "mi", "nel", "ro", "sal", "tu", "ver", "wi", "zan", "fe", "gil", "ha", "jo"),
               "cyrillic": ("ба", "ден", "ка", "лор", "ми", "нел", "ро", "сал", "ту", "вер", "ви", "зан", "фе", "гил", "ха", "йо")}
-_ENDINGS = {("latin", "m"): "on", ("latin", "f"): "a", ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова"}
-
-
-def entities(text: str) -> Iterator[tuple[str, int, int]]:
-    """(kind, start, end) of every entity, from left to right."""
+_ENDINGS = {("latin", "m"): "on", ("latin", "f"): "a", ("latin", "n"): "is",
+            ("cyrillic", "m"): "ов", ("cyrillic", "f"): "ова", ("cyrillic", "n"): "ко"}
+
+
+def entities(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every entity, from left to right; a name found once is found wherever the text repeats it."""
+    found = list(_cued_entities(text))
+    names = {}
+    for kind, start, end in found:
+        if kind.startswith("name") and end - start > 1:
+            names.setdefault(text[start:end], kind)
+    if not names:
+        return found
+    for name, kind in list(names.items()):
+        names.setdefault(name.upper(), kind)
+    out, at = [], 0
+    for kind, start, end in [*found, (None, len(text), len(text))]:
+        out += [(names[word[0]], word.start(), word.end()) for word in _CAPITALISED.finditer(text, at, start) if word[0] in names]
+        out += [(kind, start, end)] if kind else []
+        at = end
+    return out
+
+
+def _cued_entities(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _FOUND.finditer(text):
         kind = match.lastgroup if match.lastgroup in PATTERNS else next(k for k in PATTERNS if match.group(k) is not None)
         part = _PART.get(kind)
         start, end = match.span(part) if part and match.group(part) is not None else match.span(kind)
         if kind.startswith("name"):  # each name on its own, so a surname alone gets the same surrogate
-            for word in re.finditer(r"\S+", text[start:end]):
-                yield kind, start + word.start(), start + word.end()
+            for word in _CAPITALISED.finditer(text, start, end):
+                yield kind, word.start(), word.end()
         else:
             yield kind, start, end
 
@@ -100,7 +132,7 @@ def surrogate(kind: str, value: str, key: str, draw: int = 0) -> str:
     else:
         keep_from = len(value)
         prefix = re.match(r"AKIA|gh[pousr]_|\+\d{1,3}(?=\D)|[A-Z]{2}(?=\d{2})" if kind in ("secret", "phone", "iban") else "$^", value)
-        keep = prefix.end() if prefix else 0
+        keep = prefix.end() if prefix else int(kind == "phone" and value.startswith("0"))
     out = []
     for k, c in enumerate(value):
         if k < keep or k >= keep_from or not c.isascii() or not c.isalnum():
