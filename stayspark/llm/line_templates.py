@@ -5,7 +5,11 @@ a leaf by its number of words and its first words. In a leaf, lines that agree
 with its most widespread line in most positions share that line's template, so
 variable words do not hide a recurring line; other lines are their own template.
 
-A template recurs if it stands in at least ``FAMILIES`` unrelated documents.
+Long lines are read sentence by sentence, short sentences together with the next
+long one, so a passage inside a line is found wherever it stands.
+
+A template recurs if it stands in at least ``FAMILIES`` unrelated documents, or
+in two if it has at least ``LONG`` words, as those do not agree by chance.
 Copies of one document, edited ones included, count as one family. So a document
 with many copies keeps its lines, and whole copies are left to document-level
 de-duplication. Pages that share a header or footer are not copies.
@@ -25,6 +29,8 @@ from stayspark.llm.storage import Workspace, small_side
 from stayspark.llm.words import text_key
 
 FAMILIES = 5
+LONG = 8  # words from which two unrelated documents are enough
+SENTENCE = r"(?<=[.!?] )(?<=[^.!?\n]{40}[.!?] )"  # after a sentence of at least 40 characters
 DEPTH = 3  # leading words that a leaf is chosen by
 AGREEMENT = 0.7  # share of equal positions for a line to take its leaf's template
 
@@ -37,12 +43,13 @@ def _line_key(line: Column) -> Column:
     """(leaf, line) hashes of a masked line."""
     line = F.trim(line)
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.struct(F.xxhash64(F.substring_index(line, " ", DEPTH), blanks).alias("leaf"), F.xxhash64(line).alias("line"))
+    return F.struct(F.xxhash64(F.substring_index(line, " ", DEPTH), blanks).alias("leaf"), F.xxhash64(line).alias("line"),
+                    (blanks >= LONG - 1).alias("long"))
 
 
 def _lines(text: Column) -> Column:
-    """The masked lines of more than one word."""
-    return F.filter(F.split(_masked(text), "\n"), lambda line: F.trim(line).contains(" "))
+    """The masked lines, or sentences of long lines, of more than one word."""
+    return F.transform(F.filter(F.split(text, rf"\n|{SENTENCE}"), lambda line: F.trim(line).contains(" ")), _masked)
 
 
 def recurring_lines(documents: DataFrame, families: int = FAMILIES, agreement: float = AGREEMENT, work: Workspace | None = None) -> DataFrame:
@@ -54,8 +61,9 @@ def recurring_lines(documents: DataFrame, families: int = FAMILIES, agreement: f
     placed = hashed.join(copies, F.col("key.hash") == F.col("node"), "left").select("key", family.alias("family"), F.inline("lines"))
     placed = work.save(placed, "lines")
 
-    # Only a leaf that many families share can hold a recurring template.
-    leaves = placed.select("leaf", "family").distinct().groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= families)
+    enough = F.when(F.col("long"), min(families, 2)).otherwise(families)
+    # Only a leaf that enough families share can hold a recurring template.
+    leaves = placed.select("leaf", "long", "family").distinct().groupBy("leaf", "long").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
     leaves = work.save(leaves.select("leaf"), "leaves")
     spread = placed.join(small_side(leaves), "leaf").select("leaf", "line", "family").distinct().groupBy("leaf", "line").agg(
         F.count(F.lit(1)).alias("families"))
@@ -72,29 +80,36 @@ def recurring_lines(documents: DataFrame, families: int = FAMILIES, agreement: f
     template = work.save(template, "templates")
 
     of_template = placed.join(small_side(template), ["leaf", "line"])
-    recurring = of_template.select("leaf", "template", "family").distinct().groupBy("leaf", "template").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= families)
+    recurring = of_template.select("leaf", "template", "long", "family").distinct().groupBy("leaf", "template", "long").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough).select("leaf", "template")
     dropped = work.save(template.join(recurring, ["leaf", "template"]).select("leaf", "line"), "recurring")
     found = placed.join(small_side(dropped), ["leaf", "line"]).select("key", "line").distinct()
     return found.groupBy("key").agg(F.collect_list("line").alias("lines"))  # at most one text's own lines
 
 
 def without_recurring_lines(documents: DataFrame, families: int = FAMILIES, agreement: float = AGREEMENT) -> DataFrame:
-    """``documents`` with recurring lines cut from ``text``, and ``lines_dropped``, their number.
+    """``documents`` with recurring lines cut from ``text``, and ``lines_dropped``, the number of lines and sentences cut.
 
     ``n_chars``, if there is such a column, follows the text.
     """
     work = Workspace(documents.sparkSession, "line_templates")
     found = work.save(recurring_lines(documents, families, agreement, work).select(F.col("key").alias("_of"), F.col("lines").alias("_drop")), "found")
     joined = documents.drop("lines_dropped").join(small_side(found), text_key(documents["text"]) == F.col("_of"), "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~(F.trim(line).contains(" ") & F.array_contains("_drop", _line_key(_masked(line))["line"])))
-    cut = F.col("_drop").isNotNull() & (F.trim(F.array_join(kept, "")) != "")
-    out = joined.withColumn("_cut", cut).withColumn("lines_dropped", F.when(F.col("_cut"), F.size(lines) - F.size(kept)).otherwise(0).cast("bigint"))
-    out = out.withColumn("text", F.when(F.col("_cut"), F.array_join(kept, "\n")).otherwise(F.col("text")))
+
+    def remains(line: Column) -> Column:
+        return F.filter(F.split(line, SENTENCE), lambda part: ~(F.trim(part).contains(" ") & F.array_contains("_drop", _line_key(_masked(part))["line"])))
+
+    parts = F.transform(F.split("text", "\n"), lambda line: F.struct(remains(line).alias("kept"), F.size(F.split(line, SENTENCE)).alias("n")))
+    joined = joined.withColumn("_parts", F.when(F.col("_drop").isNotNull(), parts))
+    kept = F.transform(F.filter("_parts", lambda line: F.size(line["kept"]) > 0), lambda line: F.when(
+        F.size(line["kept"]) < line["n"], F.rtrim(F.array_join(line["kept"], ""))).otherwise(F.array_join(line["kept"], "")))
+    dropped = F.aggregate("_parts", F.lit(0), lambda total, line: total + line["n"] - F.size(line["kept"]))
+    out = joined.withColumn("_kept", F.array_join(kept, "\n")).withColumn("_cut", F.coalesce(F.trim(F.replace("_kept", F.lit("\n"), F.lit(""))) != "", F.lit(False)))
+    out = out.withColumn("lines_dropped", F.when(F.col("_cut"), dropped).otherwise(0).cast("bigint"))
+    out = out.withColumn("text", F.when(F.col("_cut"), F.col("_kept")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.drop("_of", "_drop", "_cut")
+    return out.drop("_of", "_drop", "_cut", "_parts", "_kept")
 
 
 def documents_without_recurring_lines(spark, folder: str) -> DataFrame:
