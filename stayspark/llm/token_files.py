@@ -40,7 +40,7 @@ from tokenizers import Tokenizer
 
 from stayspark.llm.storage import Workspace, small_side
 
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 16 << 20  # one task holds a whole shard, a few times over
 DICTIONARY_BYTES = 112_640
 SAMPLE_DOCUMENTS = 2_000  # the dictionary is trained on this many documents, picked by hash
 SAMPLE_IDS = 2_048  # longer documents compress well without a dictionary and are not sampled
@@ -53,7 +53,7 @@ INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_t
 
 SEGMENT = re.compile(r"\s*\S+|\s+")
 NOT_ALWAYS_BLANK = re.compile("[\x1c-\x1f\u180e]")  # white space to some libraries only
-KEPT_SEGMENTS = 300_000
+KEPT_SEGMENTS = 600_000
 
 
 class _Encoder:
@@ -174,7 +174,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, work: Wor
             yield pa.RecordBatch.from_arrays([pa.array([rows.tobytes(), footer], pa.binary())], ["value"])
 
     stored = encoded.agg(F.sum(F.length("ids"))).first()[0] or 0
-    in_order = encoded.withColumn("tie", F.xxhash64("ids")).repartitionByRange(1 + stored // (2 * shard_bytes), "doc_id", "tie")
+    in_order = encoded.withColumn("tie", F.xxhash64("ids")).repartitionByRange(1 + stored // shard_bytes, "doc_id", "tie")
     # The text writer puts the bytes of a row into the file as they are, through whatever file system the folder is on.
     in_order.sortWithinPartitions("doc_id", "tie").mapInArrow(pack, "value binary").select(F.col("value").cast("string")).write.option(
         "lineSep", "\n").text(os.path.join(path, "shards"))
