@@ -8,6 +8,10 @@ all tasks are then dealt to partitions by phrase prefix, and each partition
 merges its own. Ranges are cut by the number of rows, so a frequent first word spreads over
 several partitions.
 
+Phrases are counted by length, as a phrase can't be more frequent than its parts:
+a Bloom filter of the frequent phrases with one word less tells tasks what not to count. It never
+rejects a frequent phrase, so its fixed size costs work on huge corpora, not results.
+
 Texts are lower-cased (A-Z only) and split into pieces at punctuation and line
 ends, and pieces into words at blanks and tabs. Phrases don't cross pieces.
 
@@ -17,10 +21,13 @@ rows count each time. An empty table gives an empty result.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +44,9 @@ BURST = 50_000  # phrases in a container
 HELD = 1_500_000  # phrases in a task's tries
 CHUNK = 500_000  # words counted at a time
 
+FILTER_BITS = 1 << 26
+FILTER_HASHES = 4
+
 PIECE_END = 0  # word id of what separates pieces
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9 + b" ")
 
@@ -90,36 +100,76 @@ class PhraseTrie:
         return out
 
 
-def _keys(ids: np.ndarray):
-    """The keys of all phrases of 1 to ``LONGEST`` words within pieces that start in the first ``CHUNK`` words."""
-    key, inside = np.zeros(min(len(ids), CHUNK), np.int64), np.ones(min(len(ids), CHUNK), bool)
-    for k in range(LONGEST):
-        word = ids[k:k + CHUNK]
-        inside = inside[:len(word)] & (word != PIECE_END)
-        key = key[:len(word)] | word << (WORD_BITS * (LONGEST - 1 - k))
-        yield key[inside]
-
-
-def _runs(batches):
-    """Count a task's phrases; yields sorted runs of (lang, n_words, phrase, n)."""
+def _extend(phrase, word):
+    """The hash of a phrase and one more word; for whole arrays or single numbers."""
+    return (phrase * np.uint64(0x9E3779B97F4A7C15) ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
+
+
+def _places(hashes: np.ndarray):
+    """The filter's bits for each hash."""
+    for k in range(FILTER_HASHES):
+        yield (hashes >> np.uint64(9 * k)) % np.uint64(FILTER_BITS - k)
+
+
+def _word_hash(word: bytes) -> np.uint64:
+    return np.uint64(xxhash.xxh3_64_intdigest(word))
+
+
+def _phrase_filter(phrases: DataFrame) -> np.ndarray:
+    """A Bloom filter of ``phrases`` (lang, phrase), as packed bits."""
+    def fill(batches):
+        bits = np.zeros(FILTER_BITS, bool)
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                hashes = np.zeros(batch.num_rows, np.uint64)
+                for i, (lang, phrase) in enumerate(zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist(), strict=True)):
+                    h = _word_hash(lang.encode())
+                    for word in phrase.encode().split(b" "):
+                        h = _extend(h, _word_hash(word))
+                    hashes[i] = h
+                for places in _places(hashes):
+                    bits[places] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], ["bits"])
+
+    merged = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in phrases.coalesce(8).mapInArrow(fill, "bits binary").toLocalIterator():
+        merged |= np.frombuffer(row.bits, np.uint8)
+    return merged
+
+
+def _keys(ids: np.ndarray, length: int, lang: str, hashes: np.ndarray, frequent: np.ndarray | None) -> np.ndarray:
+    """The keys of all phrases of ``length`` words within pieces that start in the first ``CHUNK`` words and whose parts are frequent."""
+    count_of = max(0, min(len(ids) - length + 1, CHUNK))
+    key, inside = np.zeros(count_of, np.int64), np.ones(count_of, bool)
+    for k in range(length):
+        word = ids[k:k + count_of]
+        inside &= word != PIECE_END
+        key |= word << (WORD_BITS * (LONGEST - 1 - k))
+    if frequent is not None:
+        with np.errstate(over="ignore"):
+            part = np.full(count_of + 1, _word_hash(lang.encode()))
+            for k in range(length - 1):
+                part = _extend(part, hashes[ids[k:k + count_of + 1]])
+        known = np.ones(len(part), bool)
+        for places in _places(part):
+            known &= frequent[places >> np.uint64(3)] >> (np.uint8(7) - (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        inside &= known[:-1] & known[1:]
+    return key[inside]
+
+
+def _runs(batches, length: int, frequent: np.ndarray | None = None):
+    """Count a task's phrases of ``length`` words; yields sorted runs of (lang, phrase, n)."""
     tries: dict[str, PhraseTrie] = {}
-    ids: dict[bytes, int] = {}
+    ids: dict[bytes, int] = {b".": PIECE_END}
+    hashes = np.zeros(1, np.uint64)
 
     def run(lang: str, spilled) -> list[pa.RecordBatch]:
         keys, counts = (np.concatenate(part) for part in zip(*spilled, strict=True))
-        parts = [keys >> (WORD_BITS * (LONGEST - 1 - k)) & ((1 << WORD_BITS) - 1) for k in range(LONGEST)]
         vocabulary = pa.array([w.decode() for w in ids], pa.string())
-        words = [pa.array(p, mask=p == PIECE_END) for p in parts]
-        phrases = pa.compute.binary_join_element_wise(*[vocabulary.take(w) for w in words], " ", null_handling="skip")
-        table = pa.table({"lang": pa.array([lang] * len(keys)), "n_words": sum((p != PIECE_END).astype(np.int32) for p in parts),
-                          "phrase": phrases, "n": counts})
+        words = [vocabulary.take(pa.array(keys >> (WORD_BITS * (LONGEST - 1 - k)) & ((1 << WORD_BITS) - 1))) for k in range(length)]
+        table = pa.table({"lang": pa.array([lang] * len(keys)), "phrase": pc.binary_join_element_wise(*words, " "), "n": counts})
         return table.sort_by("phrase").to_batches(max_chunksize=50_000)
 
-    def restart() -> None:
-        ids.clear()
-        ids[b"."] = PIECE_END
-
-    restart()
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500).to_pydict()
@@ -129,27 +179,41 @@ def _runs(batches):
             for lang, texts in by_lang.items():
                 words = b".".join(texts).replace(b".", b" . ").split()
                 for at in range(0, len(words), CHUNK):
-                    chunk = words[at:at + CHUNK + LONGEST - 1]
-                    ids.update(zip(set(chunk).difference(ids), count(len(ids))))
+                    chunk = words[at:at + CHUNK + length - 1]
+                    fresh = list(set(chunk).difference(ids))
+                    ids.update(zip(fresh, count(len(ids))))
+                    if frequent is not None:
+                        hashes = np.concatenate([hashes, np.array([_word_hash(w) for w in fresh], np.uint64)])
                     codes = np.fromiter(map(ids.__getitem__, chunk), np.int64, len(chunk))
-                    tries.setdefault(lang, PhraseTrie()).add(*np.unique(np.concatenate(list(_keys(codes))), return_counts=True))
+                    tries.setdefault(lang, PhraseTrie()).add(*np.unique(_keys(codes, length, lang, hashes, frequent), return_counts=True))
                     # Without ids left for new words, everything goes out.
                     full = len(ids) > 1 << (WORD_BITS - 1)
                     while any(t.size for t in tries.values()) and (full or sum(t.size for t in tries.values()) > HELD):
                         largest = max(tries, key=lambda k: tries[k].size)
                         yield from run(largest, tries[largest].spill(0 if full else tries[largest].size // 2))
                     if full:
-                        restart()
+                        ids, hashes = {b".": PIECE_END}, np.zeros(1, np.uint64)
     for lang, trie in tries.items():
         if trie.size:
             yield from run(lang, trie.spill(0))
 
 
-def count_phrases(docs: DataFrame, work: Workspace) -> DataFrame:
-    """(lang, n_words, phrase, n): how often each phrase of 1 to ``LONGEST`` words occurs in ``docs`` (text, lang)."""
+def count_phrases(docs: DataFrame, work: Workspace, least: int) -> tuple[DataFrame, DataFrame]:
+    """How often phrases of 1 to ``LONGEST`` words occur in ``docs`` (text, lang).
+
+    Returns those of at least ``least`` occurrences as (lang, n_words, phrase, n), and the number of all words as (lang, n).
+    """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    runs = work.save(texts.mapInArrow(_runs, "lang string, n_words int, phrase string, n bigint"), "runs")
-    return runs.repartitionByRange("phrase", "lang").groupBy("phrase", "lang").agg(F.max("n_words").alias("n_words"), F.sum("n").alias("n"))
+    levels, frequent, totals = [], None, None
+    for length in range(1, LONGEST + 1):
+        count_level = lambda batches, length=length, frequent=frequent: _runs(batches, length, frequent)
+        runs = work.save(texts.mapInArrow(count_level, "lang string, phrase string, n bigint"), f"runs_{length}")
+        totals = totals or runs.groupBy("lang").agg(F.sum("n").alias("n"))
+        merged = runs.repartitionByRange("phrase", "lang").groupBy("phrase", "lang").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        levels.append(work.save(merged.select("lang", F.lit(length).alias("n_words"), "phrase", "n"), f"phrases_{length}"))
+        if length < LONGEST:
+            frequent = _phrase_filter(levels[-1])
+    return reduce(DataFrame.unionByName, levels), totals
 
 
 def mine_collocations(docs: DataFrame, work: Workspace, least: int = LEAST_COUNT, cover_percent: int = COVER_PERCENT,
@@ -160,11 +224,7 @@ def mine_collocations(docs: DataFrame, work: Workspace, least: int = LEAST_COUNT
     a * a / (l * r) is smallest; score is that ratio in millionths. Phrases mostly found
     inside one longer phrase are left out.
     """
-    counts = count_phrases(docs, work)
-    # Rare phrases are only needed for the number of words, so their counts are added up.
-    counted = work.save(counts.groupBy("lang", "n_words", F.when(F.col("n") >= least, F.col("phrase")).alias("phrase")).agg(F.sum("n").alias("n")), "counts")
-    totals = counted.where("n_words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counted.where("phrase is not null")
+    frequent, totals = count_phrases(docs, work, least)
     candidates = frequent.where("n_words > 1").select("lang", "phrase", "n_words", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
 
     joined = lambda start, length: F.array_join(F.slice("words", start, length), " ")

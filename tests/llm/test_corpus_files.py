@@ -111,23 +111,25 @@ def test_collocations_match_plain_counting(spark, monkeypatch, burst, held, chun
         rows.append((i % 50, text, rng.choice([None, "und", "en", "de"]), None))
     for name, value in (("BURST", burst), ("HELD", held), ("CHUNK", chunk), ("WORD_BITS", bits)):
         monkeypatch.setattr(collocations, name, value)
-    # Tasks read the module's settings where it is imported, so the trie is also run here.
+    # Tasks read the settings from the module on their side, so the tries are also run here.
     batches = _documents(spark, rows).select("lang", "text").na.fill("und", ["lang"]).toArrow().to_batches()
-    direct = Counter()
-    for run in collocations._runs(iter(batches)):
-        phrases = run["phrase"].to_pylist()
-        assert phrases == sorted(phrases, key=str.encode)
-        for lang, phrase, n in zip(run["lang"].to_pylist(), phrases, run["n"].to_pylist(), strict=True):
-            direct[lang, phrase] += n
-    counted = collocations.count_phrases(_documents(spark, rows), Workspace(spark, "collocations")).collect()
-    assert {(r.lang, r.phrase): r.n for r in counted} == direct
+    frequent, _ = collocations.count_phrases(_documents(spark, rows), Workspace(spark, "collocations"), 1)
+    for length in (1, 2, 3):
+        direct = Counter()
+        for run in collocations._runs(iter(batches), length):
+            phrases = run["phrase"].to_pylist()
+            assert phrases == sorted(phrases, key=str.encode)
+            for lang, phrase, n in zip(run["lang"].to_pylist(), phrases, run["n"].to_pylist(), strict=True):
+                direct[lang, phrase] += n
+        assert {(r.lang, r.phrase): r.n for r in frequent.where(f"n_words = {length}").collect()} == direct
     got = collocations.mine_collocations(_documents(spark, rows), Workspace(spark, "collocations"), least=4, cover_percent=60, top=50)
     assert sorted(map(tuple, got.collect())) == _collocations(rows, 4, 60, 50)
 
 
 def test_collocation_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     counts = [("en", 1, "a", 9_000_000_019), ("en", 1, "b", 9_000_000_011), ("en", 2, "a b", 8_999_999_999)]
-    monkeypatch.setattr(collocations, "count_phrases", lambda docs, work: spark.createDataFrame(counts, "lang string, n_words int, phrase string, n long"))
+    monkeypatch.setattr(collocations, "count_phrases", lambda docs, work, least: (
+        spark.createDataFrame(counts, "lang string, n_words int, phrase string, n long"), spark.createDataFrame([("en", 5)], "lang string, n long")))
     (row,) = collocations.mine_collocations(None, Workspace(spark, "collocations")).collect()
     assert row.score == 1_000_000 * 8_999_999_999 ** 2 // (9_000_000_019 * 9_000_000_011)
 
