@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -76,10 +77,37 @@ def test_export_round_trip_keeps_every_value(spark):
     source_csv.write_source_csv(t.guest, path, "guest")
     back = source_csv.read_source_csv(spark, path, "guest")
     assert sorted(spark_rows(back)[1], key=repr) == sorted(spark_rows(t.guest)[1], key=repr)
-    with open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0], newline="") as f:
+    with open([os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")][0], newline="") as f:
         assert f.readline().endswith("\r\n")
 
 
+def test_one_file_is_read_by_many_tasks(spark):
+    """Borders of byte ranges fall before, in and after quoted line breaks; some fields span several ranges."""
+    rng = random.Random(5)
+    pieces = ["a", "é", ",", '"', "\n", "\r\n", " ", "漢字", '""', "1,2\n3,4"]
+    guests = [guest(i, firstname="".join(rng.choice(pieces) for _ in range(rng.randrange(20 if i % 40 else 900))), surname=rng.choice(["", "Stone", "x\ny"]))
+              for i in range(1500)]
+    t = make_tables(spark, guest=guests)
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "guest")
+    source_csv.write_source_csv(t.guest.coalesce(1), path, "guest")
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in ("997", "4099"):
+            for key in before:
+                spark.conf.set(key, size)
+            back = source_csv.read_source_csv(spark, path, "guest")
+            assert spark.read.text(path).rdd.getNumPartitions() > 40
+            assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, t.guest.collect()), key=repr)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_a_quote_that_never_closes_fails_the_read(spark):
+    with pytest.raises(Exception, match="MALFORMED"):
+        source_csv.read_source_csv(spark, _write(HOTELS + '3,2,"Open Inn,5,Kyiv,1,x\n4,2,Inn,5,Kyiv,1,x\n', "\n"), "hotel").collect()
+
+
 def test_round_trip_by_month_prunes_partitions(spark):
     t = make_tables(spark, booking=[booking(1, checkin="2025-07-01"), booking(1, checkin="2025-07-01"),
                                     booking(2, checkin=None, checkout=None),
