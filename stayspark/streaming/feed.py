@@ -19,6 +19,9 @@ each micro-batch in ``foreachBatch``:
   arrival, largest supplied id) and, for prices, the last accepted price per
   room. A batch reads those of the batch before it, never the whole log, so
   its work does not grow with the length of the stream;
+* a change that arrives later than ``allowed_lateness`` is still decided, but changes
+  after it may have been decided already; such changes are listed in the output
+  ``late_changes``, one row each;
 * what only the whole feed can decide (ids for inserts without one, which
   continue after the largest id anywhere in the feed) is written when the
   stream has consumed its input, as the final batch.
@@ -33,7 +36,7 @@ import os
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.operators import changes
@@ -44,6 +47,8 @@ from stayspark.tables import Tables
 
 FINAL_BATCH = "final"
 DEFAULT_LATENESS = dt.timedelta(hours=48)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,6 +102,11 @@ class StreamRun:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def is_written(self, name: str, batch_id: int) -> bool:
+        """Whether output ``name`` has a committed folder of this batch."""
+        fs, p = _fs(self.spark, os.path.join(self.batch_path(name, batch_id), "_SUCCESS"))
+        return fs.exists(p)
+
     def batches(self, name: str) -> list[int]:
         """Numeric batch ids with a committed folder of output ``name``."""
         fs, p = _fs(self.spark, os.path.join(self.root, name))
@@ -112,7 +122,11 @@ class StreamRun:
 
     def previous(self, name: str, batch_id: int | str) -> DataFrame | None:
         """Output ``name`` of the latest numeric batch before ``batch_id`` (before the final batch: the
-        latest of all), or None. A re-run batch therefore reads what the batch before it left."""
+        latest of all), or None. A re-run batch therefore reads what the batch before it left.
+
+        Nearly always that is the batch just before, so the folders of all earlier ones need no listing."""
+        if batch_id != FINAL_BATCH and self.is_written(name, int(batch_id) - 1):
+            return self.spark.read.parquet(self.batch_path(name, int(batch_id) - 1))
         ids = [i for i in self.batches(name) if batch_id == FINAL_BATCH or i < int(batch_id)]
         return self.spark.read.parquet(self.batch_path(name, ids[-1])) if ids else None
 
@@ -126,7 +140,14 @@ def run_stream(run: StreamRun, stream: DataFrame, handle: Callable[[DataFrame, i
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", run.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    writer.start().awaitTermination()
+    # The ids seen so far outgrow an executor's memory, so they are kept on its disk. A checkpoint keeps the store it began with.
+    before = run.spark.conf.get(STATE_STORE, None)
+    run.spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        query = writer.start()
+    finally:
+        run.spark.conf.unset(STATE_STORE) if before is None else run.spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
 
 def _kind(entity: str, op: str):
@@ -158,11 +179,22 @@ def _advance_clock(run: StreamRun, batch_id: int | str, arrived: DataFrame | Non
     return clock if arrived is None else run.write(clock, "clock", batch_id)
 
 
+def _horizon(clock: DataFrame, lateness: dt.timedelta) -> Column:
+    return clock.select(F.col("max_arrival") - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")).scalar()
+
+
+def _list_late(run: StreamRun, batch_id: int | str, arrived: DataFrame | None, lateness: dt.timedelta) -> None:
+    """Write the changes of this batch that are older than what earlier batches took as complete."""
+    before = run.previous("clock", batch_id)
+    if arrived is not None and before is not None:
+        late = arrived.where(F.col("event_time") < _horizon(before, lateness))
+        run.write(late.select("change_id", "event_time", "arrival_time"), "late_changes", batch_id)
+
+
 def _ready(pending: DataFrame, clock: DataFrame, lateness: dt.timedelta) -> DataFrame:
     """Changes older than the newest arrival minus ``lateness``: every change of a smaller seq has
     arrived, since no change arrives later than ``lateness`` after its event time."""
-    horizon = clock.select(F.col("max_arrival") - F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS"))
-    return pending.where(F.col("event_time") < horizon.scalar())
+    return pending.where(F.col("event_time") < _horizon(clock, lateness))
 
 
 # --- order-free streams ---------------------------------------------------------------------------
@@ -256,6 +288,7 @@ def stream_room_price_audit(spark: SparkSession, t: Tables, feed_path: str, root
     def decide(batch: DataFrame | None, batch_id: int | str) -> None:
         arrived = None if batch is None else batch.select(*cols)
         pending = _carry(run, "price_pending", batch_id, arrived)
+        _list_late(run, batch_id, arrived, allowed_lateness)
         clock = _advance_clock(run, batch_id, arrived)
         if pending is None:
             return
@@ -294,6 +327,7 @@ def stream_admit_bookings(spark: SparkSession, t: Tables, feed_path: str, root:
             run.write(batch.where(F.col("bookingid").isNull()), "idless_inserts", batch_id)
         arrived = None if batch is None else batch.where(F.col("bookingid").isNotNull())
         pending = _carry(run, "insert_pending", batch_id, arrived)
+        _list_late(run, batch_id, arrived, allowed_lateness)
         clock = _advance_clock(run, batch_id, arrived, max_supplied="bookingid")
         if batch is None:
             idless = run.read("idless_inserts")
@@ -348,6 +382,7 @@ def booking_change_stream(spark: SparkSession, t: Tables, feed_path: str, root:
     def decide(batch: DataFrame | None, batch_id: int | str) -> None:
         final = batch is None
         pending = _carry(run, "pending", batch_id, batch)
+        _list_late(run, batch_id, batch, allowed_lateness)
         if pending is None:
             pending = spark.createDataFrame([], CHANGE_FEED_SCHEMA)
         clock = _advance_clock(run, batch_id, None if final else batch.withColumn(

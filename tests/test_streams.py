@@ -4,12 +4,14 @@ import os
 import tempfile
 
 import pytest
+from builders import change, make_tables, room
 from compare import spark_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayspark.operators import changes
 from stayspark.plans.feed import apply_change_feed
+from stayspark.schema import CHANGE_FEED_SCHEMA
 from stayspark.streaming import feed as streams
 from stayspark.tables import Tables
 
@@ -117,3 +119,25 @@ def test_booking_change_stream_continued_equals_batch(spark, feed_parts):
         _same(written.drop("batch_id"), want)
         if name.endswith("_audit") and want.count() > 20:  # most changes are decided before the feed ends
             assert written.where(F.col("batch_id") != "final").count() > 0, name
+
+
+def test_changes_later_than_allowed_are_listed(spark):
+    """Made-up price changes: the third file's first change is three days old when it arrives, its second one is not."""
+    source, root = tempfile.mkdtemp(prefix="late-source-"), tempfile.mkdtemp(prefix="late-run-")
+    days = [[("2025-03-01", "2025-03-01")], [("2025-03-05", "2025-03-05")], [("2025-03-02", "2025-03-05"), ("2025-03-04", "2025-03-05")]]
+    number = 0
+    for i, batch in enumerate(days):
+        rows = []
+        for event, arrival in batch:
+            number += 1
+            rows.append(change(number, number, "room", "update", f"{event} 10:00:00", f"{arrival} 11:00:00", roomid=1, new_price="5"))
+        out = tempfile.mkdtemp(prefix="late-part-")
+        spark.createDataFrame(rows, CHANGE_FEED_SCHEMA).coalesce(1).write.mode("overwrite").parquet(out)
+        (name,) = [f for f in os.listdir(out) if f.endswith(".parquet")]
+        os.link(os.path.join(out, name), os.path.join(source, f"part{i}.parquet"))
+        os.utime(os.path.join(source, f"part{i}.parquet"), (1000 + i, 1000 + i))
+    t = make_tables(spark, room=[room(1)])
+    assert streams.stream_room_price_audit(spark, t, source, root, max_files_per_trigger=1).count() == 4
+    assert [r.change_id for r in spark.read.parquet(os.path.join(root, "late_changes")).collect()] == [3]
+    state = [name for _, _, names in os.walk(os.path.join(root, "_checkpoint", "state")) for name in names]
+    assert any(name.endswith((".zip", ".changelog")) for name in state)  # written by the disk-backed store
