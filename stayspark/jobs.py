@@ -10,10 +10,12 @@ root (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayspark.operators import changes, lookups, pricing, quality, reports, views
-from stayspark.plans import guests, history, payments, publish, rehousing, repricing, sql_surface
+from stayspark.operators import changes, demand, lookups, pricing, quality, reports, views
+from stayspark.plans import guests, history, notices, payments, publish, rehousing, repricing, sql_surface
 from stayspark.session import new_run_dir
+from stayspark.sources.parquet import read_version, write_version
 from stayspark.streaming import feed as streams
 from stayspark.tables import Tables
 
@@ -317,6 +319,36 @@ def rehouse_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return rehousing.publish_rehoused(spark, _t(spark, folder), new_run_dir(spark, "rehouse_double_bookings"))
 
 
+def notice_log(spark: SparkSession, folder: str) -> DataFrame:
+    return notices.publish_notices(spark, _t(spark, folder), new_run_dir(spark, "notice_log"))
+
+
+# Demand
+def hotel_peak_nights(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.hotel_peak_nights(_t(spark, folder))
+
+
+def cancellation_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival of the bookings admitted from the feed; open ones are seen until its newest change."""
+    t = _t(spark, folder)
+    periods = history.publish_status_history(spark, t, new_run_dir(spark, "cancellation_curve"))
+    return demand.cancellation_curve(periods, t.change_feed.select(F.max("event_time")).scalar())
+
+
+def distinct_guests(spark: SparkSession, folder: str) -> DataFrame:
+    """Different guests per month, hotel and city, from summaries written under a fresh folder."""
+    t = _t(spark, folder)
+    path = f"{new_run_dir(spark, 'distinct_guests')}/guest_summaries"
+    return demand.distinct_guests(demand.update_guest_summaries(spark, t, path), t.hotel)
+
+
+def occupancy_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast for 2026; the booked nights per month are written first, as several steps read them."""
+    t = _t(spark, folder)
+    path = write_version(demand.hotel_month_nights(t), new_run_dir(spark, "occupancy_forecast"), "hotel_month_nights")
+    return demand.occupancy_forecast(t, read_version(spark, path))
+
+
 # Streaming over the change feed
 def _feed(folder: str) -> str:
     return f"{folder.rstrip('/')}/change_feed.parquet"

@@ -38,7 +38,7 @@ class Tables:
         feed_path = os.path.join(folder, f"change_feed.{fmt}")
         feed = (
             spark.read.schema(CHANGE_FEED_SCHEMA).format(fmt).load(feed_path)
-            if _exists(spark, feed_path)
+            if exists(spark, feed_path)
             else None
         )
         return cls(change_feed=feed, **frames)
@@ -92,7 +92,7 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
