@@ -32,6 +32,7 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,59 +52,81 @@ FOOTER = ">QQQQQQ32s"
 FOOTER_BYTES = struct.calcsize(FOOTER)
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_tokens", "<u4")])
 
-SEGMENT = re.compile(r"\s*\S+|\s+")
-NOT_ALWAYS_BLANK = re.compile("[\x1c-\x1f\u180e]")  # white space to some libraries only
-KEPT_SEGMENTS = 600_000
+BATCH_BYTES = 32 << 20  # texts encoded together
+WORDS_AT_ONCE = 20_000
+BLANK = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 class _Encoder:
-    """Texts to serialized ids, remembering the ids of segments (blanks and the word after them).
+    """Texts to serialized ids, encoding each different word of a batch once.
 
-    Byte-level vocabularies never join a word to the blank after it, so a text's
-    ids are those of its segments. Other tokenizers get whole texts.
+    Byte-level vocabularies never join a word to the space after it. So a text can
+    be cut before every space that no other blank precedes, and its ids are those of its
+    parts. Other texts, and the texts of other tokenizers, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.kind = f"<u{id_bytes(self.tokenizer)}"
-        self.end = np.array([end_id], self.kind).tobytes()
+        self.end = np.array([end_id], self.kind)
         config = json.loads(tokenizer_json)
         before = config["pre_tokenizer"] or {}
-        self.by_segment = (
+        self.by_word = (
             before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
             and not config["normalizer"] and not config["truncation"] and not config["padding"]
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in config["added_tokens"]))
-        self.known: dict[str, bytes] = {}
-        if self.by_segment:
+        if self.by_word:
             special = {t["id"]: len(t["content"].encode()) for t in config["added_tokens"]}
             size = self.tokenizer.get_vocab_size()
             self.bytes_of = np.array([special.get(i) or len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, segments: set[str]) -> None:
-        """Encode new segments. Those that start blank and end with a word can be encoded as one text and cut by their lengths."""
-        joined = [s for s in segments if s[0].isspace() and not s[-1].isspace()]
-        if joined:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, self.kind)
-            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(s.encode()) for s in joined])) + 1
-            raw, width, begin = ids.tobytes(), ids.itemsize, 0
-            for segment, end in zip(joined, (ends * width).tolist(), strict=True):
-                self.known[segment] = raw[begin:end]
-                begin = end
-        rest = [s for s in segments if s not in self.known]
-        self.known.update(zip(rest, self._ids(rest), strict=True))
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if not self.by_segment:
-            return [ids + self.end for ids in self._ids(texts)]
-        if len(self.known) > KEPT_SEGMENTS:
-            self.known.clear()
-        cut = [None if NOT_ALWAYS_BLANK.search(t) else SEGMENT.findall(t) for t in texts]
-        self._learn(set().union(*[c for c in cut if c]).difference(self.known))
-        known = self.known.__getitem__
-        return [(self._ids([t])[0] if c is None else b"".join(map(known, c))) + self.end for t, c in zip(texts, cut, strict=True)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each word after a space, one after the other, and how many each has.
+
+        Words are encoded as one text, and its ids are dealt out by the bytes they stand for.
+        """
+        ids, counts = [np.zeros(0, self.kind)], [np.zeros(0, np.int64)]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = words.slice(start, WORDS_AT_ONCE)
+            ids += self._ids([" " + " ".join(part.to_pylist())])
+            ends = np.searchsorted(np.cumsum(self.bytes_of[ids[-1]]), np.cumsum(pc.binary_length(part).to_numpy() + 1)) + 1
+            counts.append(np.diff(ends, prepend=0))
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        whole = np.ones(len(texts), bool)
+        if self.by_word:
+            whole = pc.match_substring_regex(texts, f"{BLANK} | $").to_numpy(zero_copy_only=False)
+        out = np.empty(len(texts), object)
+        out[whole] = [np.concatenate([ids, self.end]).tobytes() for ids in self._ids(texts.filter(pa.array(whole)).to_pylist())]
+        cut = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
+        if not len(cut):
+            return out.tolist()
+
+        words, starts = cut.flatten(), np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))
+        is_first = np.zeros(len(words), bool)
+        is_first[starts[:-1]] = True
+        others = words.filter(pa.array(~is_first)).dictionary_encode()
+        ids, counts = self._of_words(others.dictionary)
+        first = self._ids(words.take(pa.array(starts[:-1])).to_pylist())
+        pool = np.concatenate([ids, *first, self.end])
+        # Every word's place in the pool and number of ids, and after each text its end id.
+        places = np.append(0, np.cumsum(np.concatenate([counts, [len(f) for f in first]])))
+        index = np.empty(len(words), np.int64)
+        index[~is_first], index[is_first] = others.indices.to_numpy(), len(counts) + np.arange(len(first))
+        index = np.insert(index, starts[1:], len(places) - 1)
+        borders = (starts + np.arange(len(starts))).tolist()
+        sizes_of = np.diff(np.append(places, len(pool)))
+        done = []
+        for begin, end in zip(borders, borders[1:], strict=False):
+            sizes = sizes_of[index[begin:end]]
+            ends = np.cumsum(sizes)
+            done.append(pool[np.repeat(places[index[begin:end]] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes())
+        out[~whole] = done
+        return out.tolist()
 
 
 def id_bytes(tokenizer: Tokenizer) -> int:
@@ -118,13 +141,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> D
 
     def encode(batches):
         encoder = _Encoder(tokenizer_json, end_id)
-        width = len(encoder.end)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = encoder([t or "" for t in part["text"].to_pylist()])
+            texts = pc.fill_null(batch["text"], "")
+            group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BATCH_BYTES
+            borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(borders, borders[1:], strict=False):
+                ids = encoder(texts.slice(start, end - start))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([len(i) // width for i in ids], pa.int64()), pa.array(ids, pa.binary())],
+                    [batch["doc_id"].slice(start, end - start), pa.array([len(i) // encoder.end.itemsize for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "n_tokens", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
