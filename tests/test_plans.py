@@ -37,9 +37,11 @@ def test_plan_is_distributed(spark, sf001, name):
     plan = _plan(QUERIES[name](Tables.read(spark, sf001)))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan, banned
-    for line in plan.splitlines():
-        if "Window [" in line and "SinglePartition" in line:
-            pytest.fail(f"single-partition window: {line}")
+    # A window may gather rows in one task only if they were aggregated just before.
+    below = plan.splitlines()
+    for i, line in enumerate(below):
+        if "Exchange SinglePartition" in line and any("Window [" in above for above in below[max(0, i - 3):i]):
+            assert any("Aggregate" in under for under in below[i + 1:i + 4]), below[i - 3:i + 4]
 
 
 def _formatted(df) -> str:

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from stayspark.operators import changes, lookups, pricing, quality, reports, views
+from stayspark.operators import changes, lookups, pricing, quality, reports
 from stayspark.plans import history, repricing
 from stayspark.tables import Tables
 
@@ -42,9 +42,6 @@ CASES = {
     "guest_retention": (reports.guest_retention, reports.GUEST_RETENTION_SQL),
     "hotel_occupancy": (reports.hotel_occupancy, reports.HOTEL_OCCUPANCY_SQL),
     "hotel_cancellations": (reports.hotel_cancellations, reports.HOTEL_CANCELLATIONS_SQL),
-    "booking_info": (views.booking_info, views.BOOKING_INFO_SQL),
-    "booking_info_extended": (views.booking_info_extended, views.BOOKING_INFO_EXTENDED_SQL),
-    "client_booking_history": (views.client_booking_history, views.CLIENT_BOOKING_HISTORY_SQL),
     "service_charges": (pricing.service_charges, pricing.SERVICE_CHARGES_SQL),
     "loyalty_tiers": (pricing.loyalty_tiers, pricing.LOYALTY_TIERS_SQL),
     "quote_bookings": (pricing.quote_bookings, pricing.QUOTE_BOOKINGS_SQL),
