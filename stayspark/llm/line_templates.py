@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayspark.llm.copies import copy_families
-from stayspark.llm.storage import Workspace, small_side
+from stayspark.llm.storage import Workspace, set_apart, small_side
 from stayspark.llm.words import text_key
 
 FAMILIES = 5
@@ -93,8 +93,9 @@ def without_recurring_lines(documents: DataFrame, families: int = FAMILIES, agre
     ``n_chars``, if there is such a column, follows the text.
     """
     work = Workspace(documents.sparkSession, "line_templates")
+    documents, restore = set_apart(documents, "text", "n_chars")
     found = work.save(recurring_lines(documents, families, agreement, work).select(F.col("key").alias("_of"), F.col("lines").alias("_drop")), "found")
-    joined = documents.drop("lines_dropped").join(small_side(found), text_key(documents["text"]) == F.col("_of"), "left")
+    joined = documents.join(small_side(found), text_key(documents["text"]) == F.col("_of"), "left")
 
     def remains(line: Column) -> Column:
         return F.filter(F.split(line, SENTENCE), lambda part: ~(F.trim(part).contains(" ") & F.array_contains("_drop", _line_key(_masked(part))["line"])))
@@ -109,7 +110,7 @@ def without_recurring_lines(documents: DataFrame, families: int = FAMILIES, agre
     out = out.withColumn("text", F.when(F.col("_cut"), F.col("_kept")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.drop("_of", "_drop", "_cut", "_parts", "_kept")
+    return restore(out, "lines_dropped")
 
 
 def documents_without_recurring_lines(spark, folder: str) -> DataFrame:

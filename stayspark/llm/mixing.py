@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayspark.llm.storage import Workspace, small_side
+from stayspark.llm.storage import Workspace, set_apart, small_side
 from stayspark.llm.words import BLANKS, split_words
 
 FIRST_WORDS = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
@@ -125,21 +125,23 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, volum
     The document at a source's cut is shortened to the words that fit.
     """
     work = Workspace(docs.sparkSession, "mixing")
+    columns = docs.columns
+    docs, restore = set_apart(docs, "doc_id", "source", "text")
     rated = docs.withColumn("_quality", F.lit(1.0))
     if quality is not None:
         weighed = work.save(quality.select(F.col("labelled").alias("_labelled"), F.col("quality").alias("_quality")), "quality")
         rated = docs.join(small_side(weighed), F.col("doc_id") == F.col("_labelled"), "left")
     measured = rated.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.col("_quality").alias("quality"))
     _, plan = mixing_plan(measured, work, weights, volume, most)
-    columns = [rated[c] for c in docs.columns if c not in ("text", "mix_pass")]
     key = _order(F.col("_quality"), word_count(F.col("text")))
     rows = rated.join(small_side(plan), rated["source"].eqNullSafe(F.col("of_source"))).select(
-        *columns, "text", key.alias("_key"), "cut", "part", F.col("passes").alias("_passes")).withColumn("_partial", _partial(F.col("_key")))
+        *docs.columns, key.alias("_key"), "cut", "part", F.col("passes").alias("_passes")).withColumn("_partial", _partial(F.col("_key")))
     rows = rows.where("_key.size > 0").withColumn(
         "mix_pass", F.explode(F.filter(F.sequence(F.lit(1), F.col("_passes") + 1), lambda k: (k <= F.col("_passes")) | (F.col("_partial") > 0))))
     shortened = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(FIRST_WORDS), F.lit(0)), 1, F.greatest(F.col("_partial"), F.lit(1)).cast("int")), "")
     cut_here = (F.col("mix_pass") > F.col("_passes")) & (F.col("_partial") < F.col("_key.size"))
-    return rows.withColumn("text", F.when(cut_here, shortened).otherwise(F.col("text"))).select(*docs.columns, *([] if "mix_pass" in docs.columns else ["mix_pass"]))
+    rows = rows.withColumn("text", F.when(cut_here, shortened).otherwise(F.col("text")))
+    return restore(rows, "mix_pass").select(*columns, *([] if "mix_pass" in columns else ["mix_pass"]))
 
 
 def document_mix(spark, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,3 +37,19 @@ def small_side(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
     Meant for narrow written tables: the count reads only Parquet footers.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def set_apart(df: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``df`` with all columns but ``used`` in a single one, and a function that restores them.
+
+    An operator that names columns of its own then clashes with none of its caller's. The function takes the
+    operator's result and any columns to add, which replace those of the same name.
+    """
+    others = [c for c in df.columns if c not in used]
+    packed = df.select(*[c for c in df.columns if c in used], F.struct(F.lit(0).alias("_"), *[df[f"`{c}`"].alias(f"{i}") for i, c in enumerate(others)]).alias("_others"))
+
+    def restore(result: DataFrame, *added: str) -> DataFrame:
+        kept = [F.col(c) if c in used else F.col("_others")[f"{others.index(c)}"].alias(c) for c in df.columns if c not in added]
+        return result.select(*kept, *added)
+
+    return packed, restore

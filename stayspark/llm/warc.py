@@ -8,7 +8,7 @@ run. Runs are few, and pointer jumping doubles the distance covered over them
 in each round, so a long file needs few rounds.
 
 Defined cases: a NULL page has an empty payload. Line breaks in URLs are
-percent-encoded. A page without id has no record id and reads back as NULL.
+percent-encoded. A page without id has its row's number as record id and reads back as NULL.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ MAGIC = "WARC/1.1\r\n"
 GAP = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8"
 RECORDS_PER_FILE = 100_000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -33,8 +34,8 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, work: Workspace, least_bytes: int = 0) -> None:
-    """Write a record per row of ``pages`` (page_id, url, html) under ``path``.
+def write_archives(pages: DataFrame, path: str, work: Workspace, least_bytes: int = 0, date: str = "2025-01-01T00:00:00Z") -> None:
+    """Write a record per row of ``pages`` (page_id, url, html) under ``path``, all dated ``date`` so that reruns agree.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with
     the smallest page_id is a response and the others revisit it.
@@ -49,9 +50,11 @@ def write_archives(pages: DataFrame, path: str, work: Workspace, least_bytes: in
     url = F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     block = F.when(revisit, F.lit(HTTP_HEAD + GAP)).otherwise(F.concat(F.lit(HTTP_HEAD + GAP), "html"))
     none = F.lit("")
+    nameless = F.concat(F.lit("row:"), F.monotonically_increasing_id().cast("string"))
     record = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.coalesce(F.concat(F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">")), none),
+        F.lit("\r\nWARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), F.col("page_id").cast("string")), nameless),
+        F.lit(f">\r\nWARC-Date: {date}"), F.when(revisit, F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}")).otherwise(none),
         F.coalesce(F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">")), none),
         F.lit("\r\nWARC-Target-URI: "), url, F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length(block).cast("string"), F.lit(GAP), block)

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from stayspark.llm.storage import Workspace
@@ -40,6 +41,29 @@ def test_archives_survive_magic_lines_and_small_splits(spark):
                        None if first[h or ""] == i else first[h or ""]) for i, h in enumerate(html)}
 
 
+def test_archives_have_every_required_header(spark):
+    pages = spark.createDataFrame([(1, "http://h/1", "same"), (2, "http://h/2", "same"), (None, "http://h/3", "x"), (None, "http://h/4", "y")], "page_id long, url string, html string")
+    work = Workspace(spark, "warc")
+    path = os.path.join(work.path, "archives")
+    write_archives(pages, path, work)
+    heads = [r.value.split(GAP)[0] for r in spark.read.option("lineSep", MAGIC).text(path).collect() if r.value]
+    fields = [dict(line.split(": ", 1) for line in head.split("\r\n")) for head in heads]
+    assert len({f["WARC-Record-ID"] for f in fields}) == 4
+    assert all({"WARC-Date", "WARC-Type", "Content-Length"} <= f.keys() for f in fields)
+    assert ["WARC-Profile" in f for f in fields] == [f["WARC-Type"] == "revisit" for f in fields]
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, sf0001):
+    names = ["part", "cut", "passes", "_key", "_of", "_drop", "_cut", "_kept", "_parts", "_others", "_copy", "_found", "_quality", "size", "rows", "a b", "hash", "key"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    named = docs.select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    for _, stage in corpus_pipeline.STAGES:
+        out = stage(spark, named, sf0001)
+        assert out.columns[:len(named.columns)] == named.columns
+        rows = out.select("doc_id", *[F.col(f"`{name}`") for name in names]).collect()
+        assert rows and all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names)
+
+
 def test_url_rules_and_exact_host_list(spark):
     hosts = [f"h{i}.example.org" for i in range(3000)]
     urls = [None, "", "no-scheme.net/", "http://A.NET/x", "http://a.net", "https://x.example.net/en/1?q=/de/", "http://example.com/de/", "http://b.org/fr/1#x"]
