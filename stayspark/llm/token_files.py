@@ -52,8 +52,8 @@ FOOTER = ">QQQQQQ32s"
 FOOTER_BYTES = struct.calcsize(FOOTER)
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_tokens", "<u4")])
 
-BATCH_BYTES = 32 << 20  # texts encoded together
-WORDS_AT_ONCE = 20_000
+BATCH_BYTES = 8 << 20  # texts encoded together
+WORDS_AT_ONCE = 5_000
 BLANK = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
