@@ -53,12 +53,13 @@ FOOTER_BYTES = struct.calcsize(FOOTER)
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_tokens", "<u4")])
 
 BATCH_BYTES = 8 << 20  # texts encoded together
-WORDS_AT_ONCE = 5_000
+WORDS_AT_ONCE = 20_000
+KEPT_WORDS = 400_000  # between batches
 BLANK = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
 class _Encoder:
-    """Texts to serialized ids, encoding each different word of a batch once.
+    """Texts to serialized ids, encoding each different word once as long as it is remembered.
 
     Byte-level vocabularies never join a word to the space after it. So a text can
     be cut before every space that no other blank precedes, and its ids are those of its
@@ -75,11 +76,16 @@ class _Encoder:
             before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
             and not config["normalizer"] and not config["truncation"] and not config["padding"]
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in config["added_tokens"]))
+        self._forget()
         if self.by_word:
             special = {t["id"]: len(t["content"].encode()) for t in config["added_tokens"]}
             size = self.tokenizer.get_vocab_size()
             self.bytes_of = np.array([special.get(i) or len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
 
+    def _forget(self) -> None:
+        self.words, self.pool = pa.array([], pa.string()), np.zeros(0, self.kind)
+        self.starts = self.counts = np.zeros(0, np.int64)
+
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -96,6 +102,20 @@ class _Encoder:
             counts.append(np.diff(ends, prepend=0))
         return np.concatenate(ids), np.concatenate(counts)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The numbers of ``words`` (all different) among the remembered ones, after encoding those that are new."""
+        if len(self.words) > KEPT_WORDS:
+            self._forget()
+        number = pc.index_in(words, value_set=self.words)
+        new = number.is_null().to_numpy(zero_copy_only=False)
+        numbers = np.where(new, len(self.words) + np.cumsum(new) - 1, number.fill_null(0).to_numpy())
+        fresh = words.filter(pa.array(new))
+        ids, counts = self._of_words(fresh)
+        self.starts = np.append(self.starts, len(self.pool) + np.cumsum(counts) - counts)
+        self.counts, self.pool = np.append(self.counts, counts), np.append(self.pool, ids)
+        self.words = pa.concat_arrays([self.words, fresh])
+        return numbers
+
     def __call__(self, texts: pa.Array) -> list[bytes]:
         whole = np.ones(len(texts), bool)
         if self.by_word:
@@ -110,16 +130,17 @@ class _Encoder:
         is_first = np.zeros(len(words), bool)
         is_first[starts[:-1]] = True
         others = words.filter(pa.array(~is_first)).dictionary_encode()
-        ids, counts = self._of_words(others.dictionary)
+        numbers = self._learn(others.dictionary)
         first = self._ids(words.take(pa.array(starts[:-1])).to_pylist())
-        pool = np.concatenate([ids, *first, self.end])
-        # Every word's place in the pool and number of ids, and after each text its end id.
-        places = np.append(0, np.cumsum(np.concatenate([counts, [len(f) for f in first]])))
+        pool = np.concatenate([self.pool, *first, self.end])
+        # Place in the pool and number of ids of every different word, every text's first word, and the end id.
+        sizes_of = np.concatenate([self.counts[numbers], [len(f) for f in first], [1]]).astype(np.int64)
+        later = len(self.pool) + np.cumsum(sizes_of[len(numbers):]) - sizes_of[len(numbers):]
+        places = np.append(self.starts[numbers], later)
         index = np.empty(len(words), np.int64)
-        index[~is_first], index[is_first] = others.indices.to_numpy(), len(counts) + np.arange(len(first))
+        index[~is_first], index[is_first] = others.indices.to_numpy(), len(numbers) + np.arange(len(first))
         index = np.insert(index, starts[1:], len(places) - 1)
         borders = (starts + np.arange(len(starts))).tolist()
-        sizes_of = np.diff(np.append(places, len(pool)))
         done = []
         for begin, end in zip(borders, borders[1:], strict=False):
             sizes = sizes_of[index[begin:end]]
@@ -157,7 +178,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> D
 
 def _train(encoded: DataFrame) -> bytes:
     """A dictionary from a bounded sample of id arrays; the arrays themselves if they are too few to train on."""
-    picked = encoded.where(F.col("n_tokens").between(2, SAMPLE_IDS)).orderBy(F.xxhash64("doc_id", "ids")).limit(SAMPLE_DOCUMENTS)
+    order = F.xxhash64("doc_id", "ids")
+    # Few enough rows go on that the tasks' own first rows don't add up on the driver.
+    share = min(1.0, 4 * SAMPLE_DOCUMENTS / max(1, encoded.count()))
+    short = encoded.where(F.col("n_tokens").between(2, SAMPLE_IDS) & (F.pmod(order, F.lit(1 << 40)) <= int(share * (1 << 40))))
+    picked = short.orderBy(order).limit(SAMPLE_DOCUMENTS)
     samples = [bytes(row.ids) for row in picked.select("ids").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
