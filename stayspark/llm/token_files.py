@@ -54,7 +54,7 @@ INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_t
 
 BATCH_BYTES = 8 << 20  # texts encoded together
 WORDS_AT_ONCE = 20_000
-KEPT_WORDS = 400_000  # between batches
+KEPT_WORDS = 600_000  # between batches
 BLANK = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
@@ -161,6 +161,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> D
         tokenizer_json = file.read()
 
     def encode(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         encoder = _Encoder(tokenizer_json, end_id)
         for batch in batches:
             texts = pc.fill_null(batch["text"], "")
