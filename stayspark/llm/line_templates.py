@@ -1,22 +1,25 @@
 """Removal of lines that recur across documents, found by a fixed-depth template tree.
 
 Lines are parsed like log messages. Numbers are masked. A line then falls into
-a leaf by its number of words and its first words. In a leaf, lines that agree
-with its most widespread line in most positions share that line's template, so
-variable words do not hide a recurring line; other lines are their own template.
+a leaf by its number of words and its first words. In a leaf, a template is a
+line in which the words at every fourth position may vary, so variable words do
+not hide a recurring line. A leaf can hold any number of templates, and each
+line belongs to one template per choice of positions and to its own wording.
 
 Long lines are read sentence by sentence, short sentences together with the next
 long one, so a passage inside a line is found wherever it stands.
 
-A template recurs if it stands in at least ``FAMILIES`` unrelated documents, or
-in two if it has at least ``LONG`` words, as those do not agree by chance.
-Copies of one document, edited ones included, count as one family. So a document
-with many copies keeps its lines, and whole copies are left to document-level
-de-duplication. Pages that share a header or footer are not copies.
+A template recurs if it stands in at least ``FAMILIES`` unrelated documents.
+For a line of at least ``LONG`` words in the same wording two are enough, as
+those do not agree by chance. Copies of one document, edited ones included,
+count as one family. So a document with many copies keeps its lines, and whole
+copies are left to document-level de-duplication. Pages that share a header or
+footer are not copies.
 
 Defined cases: NULL and empty texts stay as they are. Lines of one word are
-kept. A text with nothing but recurring lines stays whole: only a comparison of
-documents can tell which copy is the one to keep.
+kept, except in scripts written without blanks, where characters take the place
+of words. A text with nothing but recurring lines stays whole: only a comparison
+of documents can tell which copy is the one to keep.
 """
 
 from __future__ import annotations
@@ -30,80 +33,79 @@ from stayspark.llm.words import text_key
 
 FAMILIES = 5
 LONG = 8  # words from which two unrelated documents are enough
-SENTENCE = r"(?<=[.!?] )(?<=[^.!?\n]{40}[.!?] )"  # after a sentence of at least 40 characters
+SENTENCE = r" (?<=[.!?] )(?<=[^.!?\n]{40}[.!?] )"  # the blank after a sentence of at least 40 characters
 DEPTH = 3  # leading words that a leaf is chosen by
-AGREEMENT = 0.7  # share of equal positions for a line to take its leaf's template
+VARIED = 5  # words from which some may vary
+STRIDE = 4  # every fourth word may vary
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]{4}"  # Thai to Khmer, Japanese, Chinese
 
 
 def _masked(text: Column) -> Column:
-    return F.regexp_replace(text, "[0-9]+", "0")
+    return F.trim(F.regexp_replace(text, "[0-9]+", "0"))
 
 
-def _line_key(line: Column) -> Column:
-    """(leaf, line) hashes of a masked line."""
-    line = F.trim(line)
+def _counted(line: Column) -> Column:
+    """Whether a masked line takes part: it has several words, or is written without blanks."""
+    return line.contains(" ") | line.rlike(UNSPACED)
+
+
+def _words(line: Column) -> Column:
+    return F.when(line.contains(" "), F.split(line, " ")).otherwise(F.split(line, ""))
+
+
+def _leaf(line: Column) -> Column:
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.struct(F.xxhash64(F.substring_index(line, " ", DEPTH), blanks).alias("leaf"), F.xxhash64(line).alias("line"),
-                    (blanks >= LONG - 1).alias("long"))
+    return F.when(blanks > 0, F.xxhash64(F.substring_index(line, " ", DEPTH), blanks)).otherwise(
+        F.xxhash64(F.substring(line, 1, DEPTH), F.length(line)))
 
 
-def _lines(text: Column) -> Column:
-    """The masked lines, or sentences of long lines, of more than one word."""
-    return F.transform(F.filter(F.split(text, rf"\n|{SENTENCE}"), lambda line: F.trim(line).contains(" ")), _masked)
+def _templates(line: Column, families: int) -> Column:
+    """(template, enough): the line's own wording and, per choice of positions, the words at all others."""
+    words = _words(line)
+    own = F.struct(F.xxhash64(line, F.lit(-1)).alias("template"), F.when(F.size(words) >= LONG, min(families, 2)).otherwise(families).alias("enough"))
+    varied = F.transform(F.sequence(F.lit(0), F.lit(STRIDE - 1)), lambda k: F.struct(
+        F.xxhash64(F.filter(words, lambda _, i: i % STRIDE != k), k).alias("template"), F.lit(families).alias("enough")))
+    return F.when(F.size(words) >= VARIED, F.concat(F.array(own), varied)).otherwise(F.array(own))
 
 
-def recurring_lines(documents: DataFrame, families: int = FAMILIES, agreement: float = AGREEMENT, work: Workspace | None = None) -> DataFrame:
+def recurring_lines(documents: DataFrame, families: int = FAMILIES, work: Workspace | None = None) -> DataFrame:
     """(key, lines): per text of ``documents`` (text), the hashes of its lines whose template recurs."""
     work = work or Workspace(documents.sparkSession, "line_templates")
-    hashed = documents.select(text_key(F.col("text")).alias("key"), F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("lines"))
     copies = small_side(copy_families(documents, work))
-    family = F.coalesce("root", "key.hash")
-    placed = hashed.join(copies, F.col("key.hash") == F.col("node"), "left").select("key", family.alias("family"), F.inline("lines"))
-    placed = work.save(placed, "lines")
-
-    enough = F.when(F.col("long"), min(families, 2)).otherwise(families)
-    # Only a leaf that enough families share can hold a recurring template.
-    leaves = placed.select("leaf", "long", "family").distinct().groupBy("leaf", "long").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough)
-    leaves = work.save(leaves.select("leaf"), "leaves")
-    spread = placed.join(small_side(leaves), "leaf").select("leaf", "line", "family").distinct().groupBy("leaf", "line").agg(
-        F.count(F.lit(1)).alias("families"))
-    spread = work.save(spread, "spread")
-    lines = documents.select(F.explode(_lines(F.col("text"))).alias("words")).select(_line_key(F.col("words")).alias("k"), F.trim("words").alias("words"))
-    shared = lines.select("k.leaf", "k.line", "words").join(small_side(leaves.withColumnRenamed("leaf", "of")), F.col("leaf") == F.col("of"))
-    shared = work.save(shared.groupBy("leaf", "line").agg(F.first("words").alias("words")).join(spread, ["leaf", "line"]), "shared")
-
-    widest = shared.groupBy("leaf").agg(F.max(F.struct("families", "line", "words")).alias("widest"))
-    same = F.aggregate(F.zip_with(F.split("words", " "), F.split("widest.words", " "), lambda a, b: F.when(a == b, 1).otherwise(0)),
-                       F.lit(0), lambda total, x: total + x)
-    agrees = same >= F.size(F.split("words", " ")) * agreement
-    template = shared.join(widest, "leaf").select("leaf", "line", F.when(agrees, F.col("widest.line")).otherwise(F.col("line")).alias("template"))
-    template = work.save(template, "templates")
-
-    of_template = placed.join(small_side(template), ["leaf", "line"])
-    recurring = of_template.select("leaf", "template", "long", "family").distinct().groupBy("leaf", "template", "long").agg(
-        F.count(F.lit(1)).alias("n")).where(F.col("n") >= enough).select("leaf", "template")
-    dropped = work.save(template.join(recurring, ["leaf", "template"]).select("leaf", "line"), "recurring")
-    found = placed.join(small_side(dropped), ["leaf", "line"]).select("key", "line").distinct()
-    return found.groupBy("key").agg(F.collect_list("line").alias("lines"))  # at most one text's own lines
-
-
-def without_recurring_lines(documents: DataFrame, families: int = FAMILIES, agreement: float = AGREEMENT) -> DataFrame:
+    keyed = documents.select(text_key(F.col("text")).alias("key"), "text").join(copies, F.col("key.hash") == F.col("node"), "left")
+    parts = keyed.select("key", F.coalesce("root", "key.hash").alias("family"), F.explode(F.split("text", rf"\n|{SENTENCE}")).alias("part"))
+    lines = parts.select("key", "family", _masked(F.col("part")).alias("words")).where(_counted(F.col("words")))
+    lines = work.save(lines.select("key", "family", _leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("line"), "words"), "lines")
+
+    # Only a leaf that unrelated documents share can hold a recurring template.
+    shared = lines.groupBy("leaf").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").select("leaf")
+    in_shared = lines.join(small_side(work.save(shared, "leaves"), 2_000_000), "leaf")
+    placed = in_shared.select("leaf", "line", "family", F.inline(_templates(F.col("words"), families)))
+    placed = work.save(placed.distinct(), "templates")
+    recurring = placed.groupBy("leaf", "template").agg(F.count_distinct("family").alias("n"), F.min("enough").alias("enough")).where("n >= enough")
+    recurring = work.save(recurring.select("leaf", "template"), "recurring")
+    dropped = work.save(placed.join(small_side(recurring), ["leaf", "template"]).select("leaf", "line").distinct(), "dropped")
+    found = lines.join(small_side(dropped), ["leaf", "line"])
+    return found.groupBy("key").agg(F.collect_set("line").alias("lines"))  # at most one text's own lines
+
+
+def without_recurring_lines(documents: DataFrame, families: int = FAMILIES) -> DataFrame:
     """``documents`` with recurring lines cut from ``text``, and ``lines_dropped``, the number of lines and sentences cut.
 
     ``n_chars``, if there is such a column, follows the text.
     """
     work = Workspace(documents.sparkSession, "line_templates")
     documents, restore = set_apart(documents, "text", "n_chars")
-    found = work.save(recurring_lines(documents, families, agreement, work).select(F.col("key").alias("_of"), F.col("lines").alias("_drop")), "found")
+    found = work.save(recurring_lines(documents, families, work).select(F.col("key").alias("_of"), F.col("lines").alias("_drop")), "found")
     joined = documents.join(small_side(found), text_key(documents["text"]) == F.col("_of"), "left")
 
-    def remains(line: Column) -> Column:
-        return F.filter(F.split(line, SENTENCE), lambda part: ~(F.trim(part).contains(" ") & F.array_contains("_drop", _line_key(_masked(part))["line"])))
+    def remains(part: Column) -> Column:
+        return ~(_counted(_masked(part)) & F.array_contains("_drop", F.xxhash64(_masked(part))))
 
-    parts = F.transform(F.split("text", "\n"), lambda line: F.struct(remains(line).alias("kept"), F.size(F.split(line, SENTENCE)).alias("n")))
+    split = F.transform(F.split("text", "\n"), lambda line: F.split(line, SENTENCE))
+    parts = F.transform(split, lambda line: F.struct(F.filter(line, remains).alias("kept"), F.size(line).alias("n")))
     joined = joined.withColumn("_parts", F.when(F.col("_drop").isNotNull(), parts))
-    kept = F.transform(F.filter("_parts", lambda line: F.size(line["kept"]) > 0), lambda line: F.when(
-        F.size(line["kept"]) < line["n"], F.rtrim(F.array_join(line["kept"], ""))).otherwise(F.array_join(line["kept"], "")))
+    kept = F.transform(F.filter("_parts", lambda line: F.size(line["kept"]) > 0), lambda line: F.array_join(line["kept"], " "))
     dropped = F.aggregate("_parts", F.lit(0), lambda total, line: total + line["n"] - F.size(line["kept"]))
     out = joined.withColumn("_kept", F.array_join(kept, "\n")).withColumn("_cut", F.coalesce(F.trim(F.replace("_kept", F.lit("\n"), F.lit(""))) != "", F.lit(False)))
     out = out.withColumn("lines_dropped", F.when(F.col("_cut"), dropped).otherwise(0).cast("bigint"))
