@@ -6,8 +6,8 @@ line in which the words at every fourth position may vary, so variable words do
 not hide a recurring line. A leaf can hold any number of templates, and each
 line belongs to one template per choice of positions and to its own wording.
 
-Long lines are read sentence by sentence, short sentences together with the next
-long one, so a passage inside a line is found wherever it stands.
+Lines are read sentence by sentence, so a passage inside a line is found wherever
+it stands. A short sentence counts only together with its neighbour in the line.
 
 A template recurs if it stands in at least ``FAMILIES`` unrelated documents.
 For a line of at least ``LONG`` words in the same wording two are enough, as
@@ -33,7 +33,9 @@ from stayspark.llm.words import text_key
 
 FAMILIES = 5
 LONG = 8  # words from which two unrelated documents are enough
-SENTENCE = r" (?<=[.!?] )(?<=[^.!?\n]{40}[.!?] )"  # the blank after a sentence of at least 40 characters
+SHORT = 40  # characters below which a sentence is read with its neighbour
+GOES_ON = "\x01\x02\x01"  # ends a part whose line goes on with another sentence
+CUT = "\x01\x03\x01"  # stands for a part that was cut
 DEPTH = 3  # leading words that a leaf is chosen by
 VARIED = 5  # words from which some may vary
 STRIDE = 4  # every fourth word may vary
@@ -41,12 +43,33 @@ UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]
 
 
 def _masked(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, "[0-9]+", "0"))
+    return F.regexp_replace(text, "[0-9]+", "0")
 
 
-def _counted(line: Column) -> Column:
-    """Whether a masked line takes part: it has several words, or is written without blanks."""
-    return line.contains(" ") | line.rlike(UNSPACED)
+def _parts(text: Column) -> Column:
+    """The sentences of all lines. Plain replacements and a split at one character take a fraction of a pattern's time."""
+    for end in ".!?":
+        text = F.replace(text, F.lit(f"{end} "), F.lit(f"{end}{GOES_ON}\n"))
+    return F.split(text, "\n")
+
+
+def _lines(parts: Column) -> Column:
+    """What each of ``parts`` is compared as: itself, or a short sentence with the next one of its line, the last with the one before."""
+
+    def line(part: Column, i: Column) -> Column:
+        before = F.get(parts, i - 1)
+        return F.when(F.length(part) >= SHORT, part).when(part.endswith(GOES_ON), F.concat(part, F.get(parts, i + 1))).when(
+            before.endswith(GOES_ON), F.concat(before, part)).otherwise(part)
+
+    return F.transform(parts, lambda part, i: F.trim(F.replace(line(part, i), F.lit(GOES_ON), F.lit(" "))))
+
+
+def _joined(parts: Column) -> Column:
+    """The text of ``parts`` without those that were cut and without lines of which nothing is left."""
+    text = F.array_join(parts, "\n")
+    for gone in (f"{CUT}{GOES_ON}\n", f"{GOES_ON}\n{CUT}", f"{CUT}\n", f"\n{CUT}", CUT):
+        text = F.replace(text, F.lit(gone), F.lit(""))
+    return F.replace(text, F.lit(f"{GOES_ON}\n"), F.lit(" "))
 
 
 def _words(line: Column) -> Column:
@@ -54,13 +77,13 @@ def _words(line: Column) -> Column:
 
 
 def _leaf(line: Column) -> Column:
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    return F.when(blanks > 0, F.xxhash64(F.substring_index(line, " ", DEPTH), blanks)).otherwise(
-        F.xxhash64(F.substring(line, 1, DEPTH), F.length(line)))
+    return F.when(line.contains(" "), F.xxhash64(_masked(F.substring_index(line, " ", DEPTH)), F.size(F.split(line, " ")))).otherwise(
+        F.xxhash64(_masked(F.substring(line, 1, DEPTH)), F.length(line)))
 
 
 def _templates(line: Column, families: int) -> Column:
     """(template, enough): the line's own wording and, per choice of positions, the words at all others."""
+    line = _masked(line)
     words = _words(line)
     own = F.struct(F.xxhash64(line, F.lit(-1)).alias("template"), F.when(F.size(words) >= LONG, min(families, 2)).otherwise(families).alias("enough"))
     varied = F.transform(F.sequence(F.lit(0), F.lit(STRIDE - 1)), lambda k: F.struct(
@@ -73,8 +96,9 @@ def recurring_lines(documents: DataFrame, families: int = FAMILIES, work: Worksp
     work = work or Workspace(documents.sparkSession, "line_templates")
     copies = small_side(copy_families(documents, work))
     keyed = documents.select(text_key(F.col("text")).alias("key"), "text").join(copies, F.col("key.hash") == F.col("node"), "left")
-    parts = keyed.select("key", F.coalesce("root", "key.hash").alias("family"), F.explode(F.split("text", rf"\n|{SENTENCE}")).alias("part"))
-    lines = parts.select("key", "family", _masked(F.col("part")).alias("words")).where(_counted(F.col("words")))
+    lines = keyed.select("key", F.coalesce("root", "key.hash").alias("family"), _parts(F.col("text")).alias("parts"))
+    lines = lines.select("key", "family", F.explode(_lines(F.col("parts"))).alias("words"))
+    lines = lines.where(F.col("words").contains(" ") | F.col("words").rlike(UNSPACED))
     lines = work.save(lines.select("key", "family", _leaf(F.col("words")).alias("leaf"), F.xxhash64("words").alias("line"), "words"), "lines")
 
     # Only a leaf that unrelated documents share can hold a recurring template.
@@ -99,15 +123,14 @@ def without_recurring_lines(documents: DataFrame, families: int = FAMILIES) -> D
     found = work.save(recurring_lines(documents, families, work).select(F.col("key").alias("_of"), F.col("lines").alias("_drop")), "found")
     joined = documents.join(small_side(found), text_key(documents["text"]) == F.col("_of"), "left")
 
-    def remains(part: Column) -> Column:
-        return ~(_counted(_masked(part)) & F.array_contains("_drop", F.xxhash64(_masked(part))))
+    def left(part: Column, line: Column) -> Column:
+        cut = F.when(part.endswith(GOES_ON), CUT + GOES_ON).otherwise(CUT)
+        return F.when(F.array_contains("_drop", F.xxhash64(line)), cut).otherwise(part)
 
-    split = F.transform(F.split("text", "\n"), lambda line: F.split(line, SENTENCE))
-    parts = F.transform(split, lambda line: F.struct(F.filter(line, remains).alias("kept"), F.size(line).alias("n")))
-    joined = joined.withColumn("_parts", F.when(F.col("_drop").isNotNull(), parts))
-    kept = F.transform(F.filter("_parts", lambda line: F.size(line["kept"]) > 0), lambda line: F.array_join(line["kept"], " "))
-    dropped = F.aggregate("_parts", F.lit(0), lambda total, line: total + line["n"] - F.size(line["kept"]))
-    out = joined.withColumn("_kept", F.array_join(kept, "\n")).withColumn("_cut", F.coalesce(F.trim(F.replace("_kept", F.lit("\n"), F.lit(""))) != "", F.lit(False)))
+    joined = joined.withColumn("_parts", F.when(F.col("_drop").isNotNull(), _parts(F.col("text"))))
+    joined = joined.withColumn("_left", F.zip_with("_parts", _lines(F.col("_parts")), left))
+    dropped = F.size(F.filter("_left", lambda part: part.startswith(CUT)))
+    out = joined.withColumn("_kept", _joined(F.col("_left"))).withColumn("_cut", F.coalesce(F.trim(F.replace("_kept", F.lit("\n"), F.lit(""))) != "", F.lit(False)))
     out = out.withColumn("lines_dropped", F.when(F.col("_cut"), dropped).otherwise(0).cast("bigint"))
     out = out.withColumn("text", F.when(F.col("_cut"), F.col("_kept")).otherwise(F.col("text")))
     if "n_chars" in documents.columns:
