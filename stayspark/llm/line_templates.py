@@ -81,11 +81,9 @@ def _leaf(line: Column) -> Column:
         F.xxhash64(_masked(F.substring(line, 1, DEPTH)), F.length(line)))
 
 
-def _templates(line: Column, families: int) -> Column:
+def _templates(words: Column, families: int) -> Column:
     """(template, enough): the line's own wording and, per choice of positions, the words at all others."""
-    line = _masked(line)
-    words = _words(line)
-    own = F.struct(F.xxhash64(line, F.lit(-1)).alias("template"), F.when(F.size(words) >= LONG, min(families, 2)).otherwise(families).alias("enough"))
+    own = F.struct(F.xxhash64(words, F.lit(-1)).alias("template"), F.when(F.size(words) >= LONG, min(families, 2)).otherwise(families).alias("enough"))
     varied = F.transform(F.sequence(F.lit(0), F.lit(STRIDE - 1)), lambda k: F.struct(
         F.xxhash64(F.filter(words, lambda _, i: i % STRIDE != k), k).alias("template"), F.lit(families).alias("enough")))
     return F.when(F.size(words) >= VARIED, F.concat(F.array(own), varied)).otherwise(F.array(own))
@@ -104,6 +102,7 @@ def recurring_lines(documents: DataFrame, families: int = FAMILIES, work: Worksp
     # Only a leaf that unrelated documents share can hold a recurring template.
     shared = lines.groupBy("leaf").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").select("leaf")
     in_shared = lines.join(small_side(work.save(shared, "leaves"), 2_000_000), "leaf")
+    in_shared = in_shared.select("leaf", "line", "family", _words(_masked(F.col("words"))).alias("words"))
     placed = in_shared.select("leaf", "line", "family", F.inline(_templates(F.col("words"), families)))
     placed = work.save(placed.distinct(), "templates")
     recurring = placed.groupBy("leaf", "template").agg(F.count_distinct("family").alias("n"), F.min("enough").alias("enough")).where("n >= enough")
