@@ -4,15 +4,15 @@ Every check returns rows ``(table_name, rule, row_key)``; ``row_key`` is the
 row's primary-key values as text joined by ','. Row-local rules (not null,
 domains, ranges, stay dates, age, passport length) are evaluated in one pass
 per table: each row yields an array of its failed rules, which is exploded.
-Key rules use grouped counts with a partial step (a repeated value held by a
-third of the table still pre-aggregates in every task) and semi/anti joins.
+Key rules use grouped counts and semi/anti joins on the key columns; those of the
+large tables are spread over many partitions, so a task holds few keys.
 A rule that evaluates to NULL passes, as a CHECK constraint does.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from stayspark.schema import (
     BOUNDED_TABLES,
     DOMAINS,
     FOREIGN_KEYS,
+    LARGE_TABLES,
     NULLABLE,
     PASSPORT_LENGTH,
     PRIMARY_KEYS,
@@ -128,56 +129,75 @@ def check_adult(t: Tables, as_of: DateLike = AS_OF) -> DataFrame:
     return row_violations(t.guest, "guest", adult_rules("guest", as_of)).distinct()
 
 
-def key_violations(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
-    """Rows whose (all non-NULL) ``key`` value is held by two or more rows of ``df``."""
+def spread_by(df: DataFrame, key: Iterable[str]) -> DataFrame:
+    """``df`` partitioned by ``key`` over a number of partitions that adaptive execution keeps.
+
+    Adaptive execution merges partitions by their compressed size. Runs of ids compress so well that
+    it would leave millions of keys to one task. As the rows are short, a quarter of the
+    shuffle partitions is enough, but no core stays idle.
+    """
+    spark = df.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions // 4), *key)
+
+
+def repeated_keys(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
+    """Primary keys of the rows whose (all non-NULL) ``key`` value is held by two or more rows of ``df``.
+
+    The few repeated values are hashed and the rows stream past them, so a value that many rows hold
+    needs no memory.
+    """
     pk = PRIMARY_KEYS[table]
-    rule = "unique:" + "+".join(key)
-    present = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    repeated = present.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    rows = df.select(*dict.fromkeys((*key, *pk))).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
+    if table in LARGE_TABLES:
+        rows = spread_by(rows, key)
+    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
     if tuple(key) == tuple(pk):
-        rows = repeated.select(key_text(*pk).alias("row_key"))
-    else:
-        rows = present.select(*dict.fromkeys((*key, *pk))).join(
-            repeated.select(*key), list(key), "left_semi").select(key_text(*pk).alias("row_key"))
-    return rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "row_key")
+        return repeated
+    return rows.join(repeated.hint("shuffle_hash"), list(key), "left_semi").select(*pk)
 
 
-def check_unique(t: Tables) -> DataFrame:
-    """Rows whose primary or surviving unique key value is held by another row; exact copies give one row."""
-    frames = []
-    for table in TABLE_NAMES:
-        df = getattr(t, table)
-        for key in (PRIMARY_KEYS[table], *UNIQUE_KEYS.get(table, ())):
-            frames.append(key_violations(df, table, key))
-    return _union(frames).distinct()
+def orphan_keys(t: Tables, child: str, col: str, parent: str, pcol: str) -> DataFrame:
+    """Primary keys of ``child``'s rows whose ``col`` is no ``pcol`` of ``parent``; NULL passes.
 
+    Keys of a large parent are hashed per partition and the child's rows stream past them, so a parent
+    with very many children, such as a corporate guest, needs no memory for them.
+    """
+    rows = getattr(t, child).select(*dict.fromkeys((*PRIMARY_KEYS[child], col))).where(F.col(col).isNotNull())
+    keys = getattr(t, parent).select(F.col(pcol).alias(col))
+    if parent in BOUNDED_TABLES:
+        keys = F.broadcast(keys)
+    elif parent in LARGE_TABLES:
+        rows, keys = spread_by(rows, [col]), spread_by(keys, [col]).hint("shuffle_hash")
+    return rows.join(keys, col, "left_anti").select(*PRIMARY_KEYS[child])
 
-def with_parent_flags(t: Tables, child: str, rows: DataFrame) -> tuple[DataFrame, RuleList]:
-    """``rows`` of ``child`` with one existence flag per foreign key, and the rules testing them.
 
-    Each flag comes from a left join to the parent's distinct keys (broadcast
-    for the bounded reference tables), so the child is scanned once for all of
-    its foreign keys.
-    """
-    rules = []
-    for i, (c, col, parent, pcol) in enumerate(FOREIGN_KEYS):
-        if c != child:
-            continue
-        keys = getattr(t, parent).select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct()
-        keys = keys.withColumn(f"_has{i}", F.lit(True))
-        rows = rows.join(F.broadcast(keys) if parent in BOUNDED_TABLES else keys, col, "left")
-        rules.append((f"foreign_key:{col}", F.col(col).isNotNull() & F.col(f"_has{i}").isNull()))
-    return rows, rules
+def repeat_breaches(t: Tables, table: str) -> list[tuple[str, DataFrame]]:
+    """(rule, primary keys of the rows that break it) for each primary and unique key of ``table``."""
+    return [("unique:" + "+".join(key), repeated_keys(getattr(t, table), table, key))
+            for key in (PRIMARY_KEYS[table], *UNIQUE_KEYS.get(table, ()))]
+
+
+def reference_breaches(t: Tables, table: str) -> list[tuple[str, DataFrame]]:
+    """(rule, primary keys of the rows that break it) for each foreign key of ``table``."""
+    return [(f"foreign_key:{col}", orphan_keys(t, child, col, parent, pcol))
+            for child, col, parent, pcol in FOREIGN_KEYS if child == table]
+
+
+def _report(t: Tables, breaches: Callable[[Tables, str], list[tuple[str, DataFrame]]]) -> DataFrame:
+    return _union(
+        keys.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(*PRIMARY_KEYS[table]).alias("row_key"))
+        for table in TABLE_NAMES for rule, keys in breaches(t, table)).distinct()
+
+
+def check_unique(t: Tables) -> DataFrame:
+    """Rows whose primary or surviving unique key value is held by another row; exact copies give one row."""
+    return _report(t, repeat_breaches)
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
     """References to parent rows that do not exist, over the twelve foreign keys; NULL passes."""
-    frames = []
-    for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
-        cols = dict.fromkeys((*PRIMARY_KEYS[child], *[col for c, col, _, _ in FOREIGN_KEYS if c == child]))
-        rows, rules = with_parent_flags(t, child, getattr(t, child).select(*cols))
-        frames.append(row_violations(rows, child, rules))
-    return _union(frames).distinct()
+    return _report(t, reference_breaches)
 
 
 def row_rules(table: str, as_of: DateLike = AS_OF) -> RuleList:
@@ -186,50 +206,32 @@ def row_rules(table: str, as_of: DateLike = AS_OF) -> RuleList:
             + adult_rules(table, as_of) + length_rules(table))
 
 
-def with_repeat_flags(rows: DataFrame, table: str, base: DataFrame) -> tuple[DataFrame, RuleList]:
-    """``rows`` with one flag per primary or unique key whose value another row of ``base`` also holds.
+def broken_key_rules(t: Tables, table: str) -> DataFrame:
+    """The rows of ``table`` that break foreign-key or repeated-key rules: primary key (``_k_`` columns) and ``_joined``, the rules.
 
-    Each key's repeated values come from a grouped count over ``base`` (the
-    table's rows, before any other join) with a partial step, and are joined
-    back on the key; a NULL in the key never matches, so it passes, as in
-    ``key_violations``.
+    Only key columns are read and shuffled. Rules are collected as a set (partial
+    aggregation keeps a hot key to one set per task).
     """
-    rules = []
-    for i, key in enumerate((PRIMARY_KEYS[table], *UNIQUE_KEYS.get(table, ()))):
-        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        repeated = (base.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select(*key, F.lit(True).alias(f"_rep{i}")))
-        rows = rows.join(repeated, list(key), "left")
-        rules.append(("unique:" + "+".join(key), F.col(f"_rep{i}").isNotNull()))
-    return rows, rules
+    pk = PRIMARY_KEYS[table]
+    broken = _union(keys.select(*[F.col(c).alias(f"_k_{c}") for c in pk], F.lit(rule).alias("_rule"))
+                    for rule, keys in reference_breaches(t, table) + repeat_breaches(t, table))
+    return broken.groupBy(*[f"_k_{c}" for c in pk]).agg(F.collect_set("_rule").alias("_joined"))
 
 
-def mark_rows(t: Tables, table: str, as_of: DateLike = AS_OF) -> DataFrame:
+def mark_rows(t: Tables, table: str, as_of: DateLike = AS_OF, by_key: DataFrame | None = None) -> DataFrame:
     """Every row of ``table`` with ``failed_rules``, the sorted rules it breaks (empty if none).
 
     The rules are those of ``validate_hotel_tables``. Row-local predicates are
-    evaluated on the full row. Foreign-key and repeated-key flags need joins,
-    so they are computed on a narrow projection (primary, foreign and unique
-    key columns only), and their failed rules are collected per primary-key
-    value as a set (partial aggregation keeps a hot key to one set per task).
-    That rule table holds only the breaking keys and is joined back once on
-    the primary key (NULL-safe), so full rows are shuffled at most once and not
-    at all when the rule table is small enough to broadcast. Rows sharing a
-    primary-key value also share these rules, as they share a row key in the
-    violation report; such rows break ``unique`` on that key anyway.
+    evaluated on the full row. Foreign-key and repeated-key rules come from
+    ``by_key`` (by default ``broken_key_rules``), which holds only the breaking
+    keys and is joined back once on the primary key (NULL-safe), so full rows are
+    shuffled at most once and not at all when it is small enough to broadcast.
+    Rows sharing a primary-key value also share these rules, as they share a row
+    key in the violation report; such rows break ``unique`` on that key anyway.
     """
     base = getattr(t, table)
     pk = PRIMARY_KEYS[table]
-    key_cols = [c for key in UNIQUE_KEYS.get(table, ()) for c in key]
-    fk_cols = [col for c, col, _, _ in FOREIGN_KEYS if c == table]
-    narrow = base.select(*dict.fromkeys((*pk, *fk_cols, *key_cols)))
-    flagged, fk_rules = with_parent_flags(t, table, narrow)
-    flagged, key_rules = with_repeat_flags(flagged, table, narrow)
-    joined_rules = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in fk_rules + key_rules]))
-    by_key = (
-        flagged.select(*[F.col(c).alias(f"_k_{c}") for c in pk], F.explode(joined_rules).alias("_rule"))
-        .groupBy(*[f"_k_{c}" for c in pk]).agg(F.collect_set("_rule").alias("_joined"))
-    )
+    by_key = broken_key_rules(t, table) if by_key is None else by_key
     local = F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in row_rules(table, as_of)]))
     on = [base[c].eqNullSafe(by_key[f"_k_{c}"]) for c in pk]
     failed = F.sort_array(F.array_distinct(F.concat(local, F.coalesce("_joined", F.array().cast("array<string>")))))

@@ -239,3 +239,6 @@ ADULT_YEARS = 18
 # Reference tables whose size is bounded regardless of data volume, so joining
 # them by broadcast never grows with the fact tables.
 BOUNDED_TABLES = ("administrator", "manager", "discount", "additionalservice")
+
+# Tables that grow with guests and bookings: their keys are too many for one task or a broadcast.
+LARGE_TABLES = ("guest", "booking", "bookingservice", "payment")

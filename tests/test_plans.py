@@ -1,6 +1,7 @@
 """Physical plans stay distributed: no Python UDFs, no nested-loop or cartesian joins, no global windows."""
 
 import pytest
+from builders import make_tables
 
 from stayspark.operators import changes, lookups, pricing, quality, reports, views
 from stayspark.plans import repricing
@@ -55,3 +56,8 @@ def test_period_filters_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(datecheckin,2025-06-01)" in booking
     assert "EqualTo(status,Confirmed)" in booking
     assert "promocode" not in booking
+
+
+@pytest.mark.parametrize("check", [quality.check_foreign_keys])
+def test_checks_of_many_keys_keep_them_on_many_tasks(spark, check):
+    assert "REPARTITION_BY_NUM" in _plan(check(make_tables(spark)))  # adaptive execution merges other partitions, millions of ids to one task
