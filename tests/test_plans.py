@@ -58,6 +58,6 @@ def test_period_filters_reach_the_scan(spark, sf001):
     assert "promocode" not in booking
 
 
-@pytest.mark.parametrize("check", [quality.check_foreign_keys, quality.check_unique])
+@pytest.mark.parametrize("check", [quality.check_foreign_keys, quality.check_unique, quality.validate_hotel_tables])
 def test_checks_of_many_keys_keep_them_on_many_tasks(spark, check):
     assert "REPARTITION_BY_NUM" in _plan(check(make_tables(spark)))  # adaptive execution merges other partitions, millions of ids to one task
