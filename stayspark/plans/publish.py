@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stayspark.functions import DateLike, key_text
 from stayspark.operators import changes, quality
 from stayspark.plans.feed import apply_change_feed
-from stayspark.schema import BOOKING_COLUMNS, PASSPORT_LENGTH, PRIMARY_KEYS, TABLE_NAMES
+from stayspark.schema import BOOKING_COLUMNS, LARGE_TABLES, PASSPORT_LENGTH, PRIMARY_KEYS, TABLE_NAMES
 from stayspark.sources import csv as source_csv
 from stayspark.sources.parquet import (
     read_bookings_by_month,
@@ -127,6 +127,22 @@ def publish_change_feed(spark: SparkSession, t: Tables, root: str) -> DataFrame:
 
 # --- bulk load ------------------------------------------------------------------------------------
 
+def _stage_once(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """Stage the rows of table ``name`` without exact copies.
+
+    Copies share a primary key, so in a large table only rows whose key is repeated
+    or NULL are compared as a whole; the others are written without a shuffle.
+    """
+    if name not in LARGE_TABLES:
+        return _stage_table(spark, df.distinct(), root, name)
+    pk = PRIMARY_KEYS[name]
+    repeated = _stage(spark, quality.repeated_keys(df, name, pk), root, f"{name}_repeated_keys")
+    marked = df.join(repeated.withColumn("_repeated", F.lit(True)), list(pk), "left")
+    alone = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk]) & F.col("_repeated").isNull()
+    single, shared = (marked.where(rows).select(*df.columns) for rows in (alone, ~alone))
+    return _stage_table(spark, single.unionByName(shared.distinct()), root, name)
+
+
 def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool = False,
                       as_of: DateLike = dt.date(2025, 12, 31), parallel_tables: int = 4) -> DataFrame:
     """Load the eleven tables: drop exact copies, check every rule, write accepted and quarantined rows.
@@ -138,7 +154,7 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     ``numberofnights``. The quarantine keeps each rejected row, led by its
     ``row_key``, with the sorted list of rules it broke. The de-duplicated
     tables are staged first; up to ``parallel_tables`` tables are written at a
-    time.
+    time. ``t`` is read only during the call, not by the returned counts.
     """
     if strict:
         distinct = Tables(**{name: getattr(t, name).distinct() for name in TABLE_NAMES})
@@ -146,18 +162,16 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
                   if quality.mark_rows(distinct, name, as_of).where(F.size("failed_rules") > 0).limit(1).count()]
         if broken:
             raise RejectedRows(f"load_hotel_tables: rejected rows in {', '.join(broken)}; nothing was written")
-    # Copies are dropped once per table and staged: every rule reads the staged rows, so the
-    # full-row shuffle of the de-duplication runs once, whatever filters each rule pushes down.
-    staged = write_side_by_side({
-        name: partial(_stage_table, spark, getattr(t, name).distinct(), root, name) for name in TABLE_NAMES
-    }, parallel_tables)
-    deduped = Tables(**staged)
-    marks = {name: quality.mark_rows(deduped, name, as_of) for name in TABLE_NAMES}
+    rows_read = write_side_by_side({name: getattr(t, name).count for name in TABLE_NAMES}, parallel_tables)
+    # Copies are dropped once per table and staged: every rule reads the staged rows.
+    deduped = Tables(**write_side_by_side({
+        name: partial(_stage_once, spark, getattr(t, name), root, name) for name in TABLE_NAMES
+    }, parallel_tables))
 
     def publish_table(name: str) -> dict[str, str]:
-        # The marks cost a join on few key columns; marking again for the second output is cheaper
-        # than keeping a second copy of the whole table.
-        marked = marks[name]
+        # Both outputs mark the rows with the same few broken keys, found once.
+        broken = _stage(spark, quality.broken_key_rules(deduped, name), root, f"{name}_broken_keys")
+        marked = quality.mark_rows(deduped, name, as_of, broken)
         accepted = marked.where(F.size("failed_rules") == 0).drop("failed_rules")
         if name == "guest":
             accepted = accepted.withColumn("passport", F.rpad("passport", PASSPORT_LENGTH, " "))
@@ -171,13 +185,14 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
         }
 
     written = write_side_by_side({name: partial(publish_table, name) for name in TABLE_NAMES}, parallel_tables)
-    tallies = []
+    tallies = [spark.createDataFrame(list(rows_read.items()), "table_name string, read long").select(
+        "table_name", F.lit("read").alias("kind"), F.col("read").alias("n"))]
     for name in TABLE_NAMES:
-        tallies.append(getattr(t, name).select(F.lit(name).alias("table_name"), F.lit("read").alias("kind")))
         for kind, path in written[name].items():
-            tallies.append(spark.read.parquet(path).select(F.lit(name).alias("table_name"), F.lit(kind).alias("kind")))
-    counts = reduce(DataFrame.unionByName, tallies).groupBy("table_name").agg(
-        *[F.count_if(F.col("kind") == k).alias(k) for k in ("read", "accepted", "rejected")])
+            tallies.append(spark.read.parquet(path).select(
+                F.lit(name).alias("table_name"), F.lit(kind).alias("kind"), F.lit(1).cast("long").alias("n")))
+    total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0).cast("long")).alias(kind)
+    counts = reduce(DataFrame.unionByName, tallies).groupBy("table_name").agg(*map(total, ("read", "accepted", "rejected")))
     order = F.array_position(F.array(*[F.lit(n) for n in TABLE_NAMES]), F.col("table_name"))
     return counts.orderBy(order).select(
         "table_name", F.col("read").alias("rows_read"),

@@ -231,3 +231,13 @@ def test_unreadable_source_folder_leaves_no_output(spark, hotels):
     with pytest.raises(Exception, match="Hotels|MALFORMED|header|schema"):
         publish.load_csv_folder(spark, folder, root)
     assert os.listdir(root) == []
+
+
+def test_load_finds_broken_keys_once_and_drops_copies(spark, monkeypatch):
+    found, once = [], publish.quality.broken_key_rules
+    monkeypatch.setattr(publish.quality, "broken_key_rules", lambda t, name: found.append(name) or once(t, name))
+    nameless = (None, *booking(1)[1:])
+    t = make_tables(spark, booking=[booking(1), booking(1), booking(2), nameless, nameless, booking(3), booking(3, roomid=2)])
+    counts = publish.load_hotel_tables(spark, t, tempfile.mkdtemp(prefix="load-once-")).where("table_name = 'booking'").first()
+    assert (counts.rows_read, counts.copies_dropped, counts.accepted + counts.rejected) == (7, 2, 5)
+    assert sorted(found) == sorted(publish.TABLE_NAMES)  # not once more for the second output
