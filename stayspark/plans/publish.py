@@ -13,6 +13,7 @@ import datetime as dt
 import os
 from functools import partial, reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,13 +205,18 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
 def load_csv_folder(spark: SparkSession, folder: str, root: str, strict: bool = False, **load) -> DataFrame:
     """Load a folder of the source system's CSV files as ``load_hotel_tables`` loads the tables.
 
-    All files are parsed once before anything is written, so a missing file, an
-    unreadable value or a wrong number of columns leaves no output.
+    All files are parsed before anything is written, so a missing file, an
+    unreadable value or a wrong number of columns leaves no output. The parsed rows
+    are kept on the executors' disks during the load, so each file is parsed once.
     """
-    t = Tables(**{name: source_csv.read_source_csv(spark, os.path.join(folder, file), name)
+    t = Tables(**{name: source_csv.read_source_csv(spark, os.path.join(folder, file), name).persist(StorageLevel.DISK_ONLY)
                   for name, file in source_csv.SOURCE_FILES.items()})
-    write_side_by_side({name: df.write.format("noop").mode("overwrite").save for name, df in t.as_dict().items()})
-    return load_hotel_tables(spark, t, root, strict, **load)
+    try:
+        write_side_by_side({name: df.count for name, df in t.as_dict().items()})
+        return load_hotel_tables(spark, t, root, strict, **load)
+    finally:
+        for df in t.as_dict().values():
+            df.unpersist()
 
 
 # --- round trips ----------------------------------------------------------------------------------

@@ -241,3 +241,13 @@ def test_load_finds_broken_keys_once_and_drops_copies(spark, monkeypatch):
     counts = publish.load_hotel_tables(spark, t, tempfile.mkdtemp(prefix="load-once-")).where("table_name = 'booking'").first()
     assert (counts.rows_read, counts.copies_dropped, counts.accepted + counts.rejected) == (7, 2, 5)
     assert sorted(found) == sorted(publish.TABLE_NAMES)  # not once more for the second output
+
+
+def test_folder_load_parses_each_file_once(spark, monkeypatch):
+    folder, kept = tempfile.mkdtemp(prefix="csv-folder-"), []
+    for name, file in source_csv.SOURCE_FILES.items():
+        with open(os.path.join(folder, file), "w", encoding="utf-8") as f:
+            f.write(",".join(source_csv.SOURCE_HEADERS[name]) + "\n")
+    monkeypatch.setattr(publish, "load_hotel_tables", lambda spark, t, *rest, **load: kept.extend(df.is_cached for df in t.as_dict().values()))
+    publish.load_csv_folder(spark, folder, folder)
+    assert kept == [True] * 11
