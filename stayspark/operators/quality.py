@@ -33,7 +33,7 @@ from stayspark.schema import (
     TABLE_NAMES,
     UNIQUE_KEYS,
 )
-from stayspark.tables import Tables
+from stayspark.tables import ROWS_PER_TASK, Tables, spread_by
 
 VIOLATION_COLUMNS = ("table_name", "rule", "row_key")
 AS_OF = dt.date(2025, 12, 31)
@@ -129,20 +129,8 @@ def check_adult(t: Tables, as_of: DateLike = AS_OF) -> DataFrame:
     return row_violations(t.guest, "guest", adult_rules("guest", as_of)).distinct()
 
 
-def spread_by(df: DataFrame, key: Iterable[str]) -> DataFrame:
-    """``df`` partitioned by ``key`` over a number of partitions that adaptive execution keeps.
-
-    Adaptive execution merges partitions by their compressed size. Runs of ids compress so well that
-    it would leave millions of keys to one task. As the rows are short, a quarter of the
-    shuffle partitions is enough, but no core stays idle.
-    """
-    spark = df.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions // 4), *key)
-
-
-def repeated_keys(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
-    """Primary keys of the rows whose (all non-NULL) ``key`` value is held by two or more rows of ``df``.
+def repeated_keys(df: DataFrame, table: str, key: tuple[str, ...], n_rows: int) -> DataFrame:
+    """Primary keys of the rows whose (all non-NULL) ``key`` value is held by two or more of the ``n_rows`` rows of ``df``.
 
     The few repeated values are hashed and the rows stream past them, so a value that many rows hold
     needs no memory.
@@ -150,7 +138,7 @@ def repeated_keys(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     pk = PRIMARY_KEYS[table]
     rows = df.select(*dict.fromkeys((*key, *pk))).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
     if table in LARGE_TABLES:
-        rows = spread_by(rows, key)
+        rows = spread_by(rows, key, n_rows)
     repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
     if tuple(key) == tuple(pk):
         return repeated
@@ -167,14 +155,15 @@ def orphan_keys(t: Tables, child: str, col: str, parent: str, pcol: str) -> Data
     keys = getattr(t, parent).select(F.col(pcol).alias(col))
     if parent in BOUNDED_TABLES:
         keys = F.broadcast(keys)
-    elif parent in LARGE_TABLES:
-        rows, keys = spread_by(rows, [col]), spread_by(keys, [col]).hint("shuffle_hash")
+    elif parent in LARGE_TABLES or t.rows[parent] > ROWS_PER_TASK:
+        both = t.rows[child] + t.rows[parent]
+        rows, keys = spread_by(rows, [col], both), spread_by(keys, [col], both).hint("shuffle_hash")
     return rows.join(keys, col, "left_anti").select(*PRIMARY_KEYS[child])
 
 
 def repeat_breaches(t: Tables, table: str) -> list[tuple[str, DataFrame]]:
     """(rule, primary keys of the rows that break it) for each primary and unique key of ``table``."""
-    return [("unique:" + "+".join(key), repeated_keys(getattr(t, table), table, key))
+    return [("unique:" + "+".join(key), repeated_keys(getattr(t, table), table, key, t.rows.get(table, 0)))
             for key in (PRIMARY_KEYS[table], *UNIQUE_KEYS.get(table, ()))]
 
 
@@ -184,20 +173,25 @@ def reference_breaches(t: Tables, table: str) -> list[tuple[str, DataFrame]]:
             for child, col, parent, pcol in FOREIGN_KEYS if child == table]
 
 
-def _report(t: Tables, breaches: Callable[[Tables, str], list[tuple[str, DataFrame]]]) -> DataFrame:
+def _violations(t: Tables, breaches: Callable[[Tables, str], list[tuple[str, DataFrame]]]) -> DataFrame:
     return _union(
         keys.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), key_text(*PRIMARY_KEYS[table]).alias("row_key"))
-        for table in TABLE_NAMES for rule, keys in breaches(t, table)).distinct()
+        for table in TABLE_NAMES for rule, keys in breaches(t, table))
+
+
+def _once(t: Tables, violations: DataFrame) -> DataFrame:
+    """Each violation once. If a rule fails everywhere, there are as many as rows, so the tables' size sets the number of tasks."""
+    return spread_by(violations, VIOLATION_COLUMNS, sum(t.rows.values())).distinct()
 
 
 def check_unique(t: Tables) -> DataFrame:
     """Rows whose primary or surviving unique key value is held by another row; exact copies give one row."""
-    return _report(t, repeat_breaches)
+    return _once(t, _violations(t, repeat_breaches))
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
     """References to parent rows that do not exist, over the twelve foreign keys; NULL passes."""
-    return _report(t, reference_breaches)
+    return _once(t, _violations(t, reference_breaches))
 
 
 def row_rules(table: str, as_of: DateLike = AS_OF) -> RuleList:
@@ -248,7 +242,7 @@ def validate_hotel_tables(t: Tables, as_of: DateLike = AS_OF) -> DataFrame:
     exact copies.
     """
     local = [row_violations(getattr(t, name), name, row_rules(name, as_of)) for name in TABLE_NAMES]
-    return _union([*local, check_foreign_keys(t), check_unique(t)]).distinct()
+    return _once(t, _union([*local, _violations(t, reference_breaches), _violations(t, repeat_breaches)]))
 
 
 _NN = {

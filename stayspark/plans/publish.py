@@ -128,7 +128,7 @@ def publish_change_feed(spark: SparkSession, t: Tables, root: str) -> DataFrame:
 
 # --- bulk load ------------------------------------------------------------------------------------
 
-def _stage_once(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+def _stage_once(spark: SparkSession, df: DataFrame, root: str, name: str, n_rows: int) -> DataFrame:
     """Stage the rows of table ``name`` without exact copies.
 
     Copies share a primary key, so in a large table only rows whose key is repeated
@@ -137,7 +137,7 @@ def _stage_once(spark: SparkSession, df: DataFrame, root: str, name: str) -> Dat
     if name not in LARGE_TABLES:
         return _stage_table(spark, df.distinct(), root, name)
     pk = PRIMARY_KEYS[name]
-    repeated = _stage(spark, quality.repeated_keys(df, name, pk), root, f"{name}_repeated_keys")
+    repeated = _stage(spark, quality.repeated_keys(df, name, pk, n_rows), root, f"{name}_repeated_keys")
     marked = df.join(repeated.withColumn("_repeated", F.lit(True)), list(pk), "left")
     alone = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk]) & F.col("_repeated").isNull()
     single, shared = (marked.where(rows).select(*df.columns) for rows in (alone, ~alone))
@@ -166,7 +166,7 @@ def load_hotel_tables(spark: SparkSession, t: Tables, root: str, strict: bool =
     rows_read = write_side_by_side({name: getattr(t, name).count for name in TABLE_NAMES}, parallel_tables)
     # Copies are dropped once per table and staged: every rule reads the staged rows.
     deduped = Tables(**write_side_by_side({
-        name: partial(_stage_once, spark, getattr(t, name), root, name) for name in TABLE_NAMES
+        name: partial(_stage_once, spark, getattr(t, name), root, name, rows_read[name]) for name in TABLE_NAMES
     }, parallel_tables))
 
     def publish_table(name: str) -> dict[str, str]:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass, fields, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayspark.schema import BOUNDED_TABLES, CHANGE_FEED_SCHEMA, SCHEMAS
 
+ROWS_PER_TASK = 500_000  # short rows that one task sorts or hashes
+
 
 @dataclass(frozen=True)
 class Tables:
-    """Lazily scanned tables of one data set. Nothing here touches the data."""
+    """Lazily scanned tables of one data set. Only ``rows`` touches the data."""
 
     administrator: DataFrame
     manager: DataFrame
@@ -51,6 +55,12 @@ class Tables:
         out = {f.name: getattr(self, f.name) for f in fields(self)}
         return {k: v for k, v in out.items() if v is not None}
 
+    @cached_property
+    def rows(self) -> dict[str, int]:
+        """The number of rows of every table that grows with the data. For Parquet tables, Spark reads only footers."""
+        counts = [df.agg(F.lit(name).alias("name"), F.count(F.lit(1)).alias("n")) for name, df in self.as_dict().items() if name not in BOUNDED_TABLES]
+        return {row["name"]: row["n"] for row in reduce(DataFrame.unionByName, counts).collect()}
+
     @property
     def bookings(self) -> DataFrame:
         """Booking rows taken once per bookingid (rows sharing a bookingid are re-sent copies).
@@ -92,6 +102,18 @@ def once_per_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def spread_by(df: DataFrame, key: Iterable[str], rows: int) -> DataFrame:
+    """``df`` partitioned by ``key`` over a number of partitions that grows with ``rows`` and that adaptive execution keeps.
+
+    A fixed number of shuffle partitions gives each task more rows as tables grow, and adaptive
+    execution merges partitions by their compressed size. Runs of ids compress so well that it
+    would leave millions of keys to one task. No core stays idle on small tables.
+    """
+    spark = df.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions // 4, rows // ROWS_PER_TASK + 1), *key)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

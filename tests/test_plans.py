@@ -1,10 +1,13 @@
 """Physical plans stay distributed: no Python UDFs, no nested-loop or cartesian joins, no global windows."""
 
+import re
+
 import pytest
 from builders import make_tables
 
 from stayspark.operators import changes, lookups, pricing, quality, reports, views
 from stayspark.plans import repricing
+from stayspark.schema import SCHEMAS
 from stayspark.tables import Tables
 
 QUERIES = {
@@ -61,3 +64,15 @@ def test_period_filters_reach_the_scan(spark, sf001):
 @pytest.mark.parametrize("check", [quality.check_foreign_keys, quality.check_unique, quality.validate_hotel_tables])
 def test_checks_of_many_keys_keep_them_on_many_tasks(spark, check):
     assert "REPARTITION_BY_NUM" in _plan(check(make_tables(spark)))  # adaptive execution merges other partitions, millions of ids to one task
+
+
+def _tasks_of_large_tables(query, t) -> list[int]:
+    """The numbers of tasks that ``query`` spreads keys over if every table has 50 million rows."""
+    t.__dict__["rows"] = dict.fromkeys([*SCHEMAS, "change_feed"], 50_000_000)
+    return [int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", _plan(query(t)))]
+
+
+@pytest.mark.parametrize("query", [quality.check_unique])
+def test_tasks_grow_in_number_with_the_tables(spark, sf0001, query):
+    tasks = _tasks_of_large_tables(query, Tables.read(spark, sf0001))
+    assert tasks and min(tasks) > 100
