@@ -6,7 +6,7 @@ import pytest
 from builders import make_tables
 
 from stayspark.operators import changes, lookups, pricing, quality, reports, views
-from stayspark.plans import repricing
+from stayspark.plans import notices, repricing
 from stayspark.schema import SCHEMAS
 from stayspark.tables import Tables
 
@@ -72,7 +72,7 @@ def _tasks_of_large_tables(query, t) -> list[int]:
     return [int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", _plan(query(t)))]
 
 
-@pytest.mark.parametrize("query", [quality.check_unique, quality.validate_hotel_tables])
+@pytest.mark.parametrize("query", [quality.check_unique, quality.validate_hotel_tables, notices.notices])
 def test_tasks_grow_in_number_with_the_tables(spark, sf0001, query):
     tasks = _tasks_of_large_tables(query, Tables.read(spark, sf0001))
     assert tasks and min(tasks) > 100
