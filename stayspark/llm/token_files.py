@@ -53,7 +53,7 @@ FOOTER_BYTES = struct.calcsize(FOOTER)
 INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("length", "<u4"), ("n_tokens", "<u4")])
 
 BATCH_BYTES = 8 << 20  # texts encoded together
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 2_000
 KEPT_WORDS = 600_000  # between batches
 BLANK = r"[\t-\r\x1c- \x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -150,6 +150,11 @@ class _Encoder:
         return out.tolist()
 
 
+def _give_back() -> None:
+    """Return freed buffers to the system, as Python processes outlive their tasks and would hold them beside the next stage's."""
+    pa.default_memory_pool().release_unused()
+
+
 def id_bytes(tokenizer: Tokenizer) -> int:
     """Bytes that hold any id of the vocabulary."""
     return 2 if max(tokenizer.get_vocab().values()) < 1 << 16 else 4
@@ -172,6 +177,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0) -> D
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(start, end - start), pa.array([len(i) // encoder.end.itemsize for i in ids], pa.int64()), pa.array(ids, pa.binary())],
                     ["doc_id", "n_tokens", "ids"])
+                _give_back()
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         encode, "doc_id bigint, n_tokens bigint, ids binary")
@@ -218,6 +224,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, work: Wor
                 index.append((doc_id or 0, offset, len(frame), n_tokens))
                 offset += len(frame) + 1
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["value"])
+            _give_back()
         if index:
             rows = np.array(index, INDEX)
             footer = struct.pack(FOOTER, TaskContext.get().partitionId(), int(rows["n_tokens"].sum()), len(rows), nameless, offset, width, digest)
@@ -282,6 +289,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         pa.array(shard.index["n_tokens"][rows.start:rows.stop].astype("i8"), pa.int64()),
                         pa.array([shard.ids(k).tobytes() for k in rows], pa.binary()),
                     ], ["shard", "doc_id", "before", "n_tokens", "ids"])
+                _give_back()
 
     number = lambda field: F.conv(F.hex(F.substring("content", -FOOTER_BYTES - 1 + 8 * field, 8)), 16, 10).cast("bigint")
     earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
