@@ -77,7 +77,8 @@ def _words(line: Column) -> Column:
 
 
 def _leaf(line: Column) -> Column:
-    return F.when(line.contains(" "), F.xxhash64(_masked(F.substring_index(line, " ", DEPTH)), F.size(F.split(line, " ")))).otherwise(
+    blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit("")))  # cheaper than a split to count words
+    return F.when(line.contains(" "), F.xxhash64(_masked(F.substring_index(line, " ", DEPTH)), blanks + 1)).otherwise(
         F.xxhash64(_masked(F.substring(line, 1, DEPTH)), F.length(line)))
 
 
