@@ -137,7 +137,7 @@ def repeated_keys(df: DataFrame, table: str, key: tuple[str, ...], n_rows: int)
     """
     pk = PRIMARY_KEYS[table]
     rows = df.select(*dict.fromkeys((*key, *pk))).where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-    if table in LARGE_TABLES:
+    if table in LARGE_TABLES or n_rows > ROWS_PER_TASK:
         rows = spread_by(rows, key, n_rows)
     repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
     if tuple(key) == tuple(pk):
@@ -149,13 +149,14 @@ def orphan_keys(t: Tables, child: str, col: str, parent: str, pcol: str) -> Data
     """Primary keys of ``child``'s rows whose ``col`` is no ``pcol`` of ``parent``; NULL passes.
 
     Keys of a large parent are hashed per partition and the child's rows stream past them, so a parent
-    with very many children, such as a corporate guest, needs no memory for them.
+    with very many children, such as a corporate guest, needs no memory for them. Up to ``ROWS_PER_TASK`` keys
+    of another parent, such as the rooms, are broadcast, so its millions of children are neither shuffled nor sorted.
     """
     rows = getattr(t, child).select(*dict.fromkeys((*PRIMARY_KEYS[child], col))).where(F.col(col).isNotNull())
     keys = getattr(t, parent).select(F.col(pcol).alias(col))
-    if parent in BOUNDED_TABLES:
+    if parent in BOUNDED_TABLES or parent not in LARGE_TABLES and t.rows[parent] <= ROWS_PER_TASK:
         keys = F.broadcast(keys)
-    elif parent in LARGE_TABLES or t.rows[parent] > ROWS_PER_TASK:
+    else:
         both = t.rows[child] + t.rows[parent]
         rows, keys = spread_by(rows, [col], both), spread_by(keys, [col], both).hint("shuffle_hash")
     return rows.join(keys, col, "left_anti").select(*PRIMARY_KEYS[child])

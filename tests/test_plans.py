@@ -76,3 +76,15 @@ def _tasks_of_large_tables(query, t) -> list[int]:
 def test_tasks_grow_in_number_with_the_tables(spark, sf0001, query):
     tasks = _tasks_of_large_tables(query, Tables.read(spark, sf0001))
     assert tasks and min(tasks) > 100
+
+
+@pytest.mark.parametrize("rooms", [400_000, 2_400_000])
+def test_references_are_checked_without_sorting_the_children(spark, sf0001, rooms):
+    t = Tables.read(spark, sf0001)
+    t.__dict__["rows"] = dict.fromkeys([*SCHEMAS, "change_feed"], 50_000_000) | dict.fromkeys(["hotel", "room", "hotelservice"], rooms)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(quality.validate_hotel_tables(t))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
