@@ -78,6 +78,14 @@ def test_tasks_grow_in_number_with_the_tables(spark, sf0001, query):
     assert tasks and min(tasks) > 100
 
 
+def test_pairs_are_made_in_more_tasks_as_their_number_grows(spark, sf0001, monkeypatch):
+    t = Tables.read(spark, sf0001)
+    pairs = t.guest.count() * t.room.count()
+    monkeypatch.setattr(lookups, "_PAIRS_PER_TASK", pairs // 100, raising=False)
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", _plan(lookups.guest_room_pairs(t)))
+    assert tasks and int(tasks[0]) > 100
+
+
 @pytest.mark.parametrize("rooms", [400_000, 2_400_000])
 def test_references_are_checked_without_sorting_the_children(spark, sf0001, rooms):
     t = Tables.read(spark, sf0001)
